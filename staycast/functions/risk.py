@@ -12,6 +12,7 @@ CLASS_NAMES = ("No Churn", "Churn")
 
 PREDICTS_CHURN = f"(probability > {CHURN_CUTOFF}D)"
 PREDICTION = flag(PREDICTS_CHURN)
+RETENTION_SCORE = "(1 - probability)"
 IS_HIGH_RISK = f"(probability >= {HIGH_RISK_FROM}D)"
 
 

@@ -26,6 +26,16 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def name_at(names: Iterable[str], position: str) -> str:
+    """The name at a position, counted from 0."""
+    return f"array({texts(names)})[{position}]"
+
+
+def number_at(values: Iterable[float | None], position: str) -> str:
+    """The number at a position, counted from 0."""
+    return f"array({', '.join(map(double, values))})[{position}]"
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds, 0 where it is false or unknown."""
     return f"IF({condition}, 1, 0)"
@@ -45,6 +55,14 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
+def correlation(first: str, second: str) -> str:
+    """The aggregate for Pearson's coefficient over the rows that have both values; null if either is constant."""
+    a, b = f"IF({second} IS NULL, NULL, {first})", f"IF({first} IS NULL, NULL, {second})"
+    coefficient = f"try_divide(covar_pop({first}, {second}), stddev_pop({a}) * stddev_pop({b}))"
+    bounded = "1D" if first == second else f"greatest(least({coefficient}, 1D), -1D)"
+    return f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {bounded}, NULL)"
+
+
 def trimmed(value: str) -> str:
     """The text without leading and trailing spaces, tabs, CR and LF."""
     return f"btrim({value}, {text(_PADDING)})"

@@ -1,5 +1 @@
-"""Fitting classifiers as repeated Spark aggregates.
-
-Every learner alternates between one scan, in which tasks add up statistics of their own rows, and a small update
-of the parameters. All the fits of a job, such as five folds and a refit, share each scan.
-"""
+"""Fitting classifiers: MLlib for the logistic model and the forest, and Spark aggregates for boosted trees."""

@@ -1,24 +1,21 @@
-"""Training rows, cached across the cluster as NumPy blocks, and the fits that share them."""
+"""The training table that all fits of a job share."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from staycast.functions.scalars import double
 from staycast.learning.settings import Learner
-from staycast.operators.frames import aggregate
-from staycast.operators.vectors import map_to_objects, to_matrix, tree_merge
+from staycast.operators.frames import aggregate, project
+from staycast.runtime import checkpointed, concurrently
 
-# A task should have enough rows to be worth starting, and few enough to fit an executor's memory.
-_MIN_TASK_ROWS = 2_500
-_MAX_TASK_ROWS = 500_000
+ROWS_PER_PARTITION = 100_000
+
+# Weights are multiples of this, which makes their sums exact in whatever order the tasks finish.
+WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -28,36 +25,31 @@ class Fit:
     learner: Learner
     parts: frozenset[int]
 
-
-class Block(NamedTuple):
-    """Some rows of one part. ``draw`` is a random integer per row, from which all row sampling follows."""
-
-    part: int
-    features: np.ndarray
-    label: np.ndarray
-    draw: np.ndarray
+    @property
+    def condition(self) -> str:
+        return f"part IN ({', '.join(map(str, sorted(self.parts)))})"
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with ``features``, ``label``, ``draw`` and ``part``, a small number such as the row's fold."""
+    """Rows with ``features``, ``label``, a random integer ``draw``, and ``part``, a small number such as their fold."""
 
     rows: DataFrame
-    blocks: RDD
     counts: dict[tuple[int, int], int]
     width: int
+    partitions: int
 
     @classmethod
-    @contextmanager
-    def cached(cls, rows: DataFrame) -> Iterator["Examples"]:
-        """Cache the rows for the length of a block. A lost partition is rebuilt from them, with the same draws."""
+    def arrange(cls, rows: DataFrame) -> "Examples":
+        """Checkpoint the rows in a layout that follows from their content alone.
+
+        MLlib samples rows by their position, so this is what makes a fit repeat on other files or another cluster.
+        """
         summary = aggregate(rows, ["part", "label"], n="count(*)", width="max(size(features))").collect()
         counts = {(row.part, row.label): row.n for row in summary}
-        tasks = task_count(rows.sparkSession.sparkContext.defaultParallelism, sum(counts.values()))
-        arranged = rows.select("part", "features", "label", "draw").repartition(tasks, "draw")
-        blocks = map_to_objects(arranged.sortWithinPartitions("part", "draw"), _to_blocks)
-        with persisted(blocks):
-            yield cls(rows, blocks, counts, max(row.width for row in summary))
+        partitions = -(-sum(counts.values()) // ROWS_PER_PARTITION)
+        arranged = rows.repartition(partitions, "draw").sortWithinPartitions("part", "draw")
+        return cls(checkpointed(arranged), counts, max(row.width for row in summary), partitions)
 
     def label_counts(self, fit: Fit) -> np.ndarray:
         return np.array([sum(self.counts.get((part, label), 0) for part in fit.parts) for label in (0, 1)])
@@ -66,37 +58,19 @@ class Examples:
         """The weight of a row of label 0 and of label 1, from the fit's own rows."""
         counts = self.label_counts(fit)
         weights = counts.sum() / (2 * counts) if fit.learner.balanced else np.ones(2)
-        return weights * [1, fit.learner.churn_weight]
-
-
-def task_count(cores: int, rows: int) -> int:
-    return int(max(min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS, 1))
-
-
-@contextmanager
-def persisted(blocks: RDD) -> Iterator[RDD]:
-    try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        blocks.unpersist()
-
-
-def add_up(blocks: RDD, tally: Callable[[object], Iterable[tuple[Hashable, np.ndarray]]]) -> dict:
-    """One scan: the sum, per key, of the arrays that ``tally`` gives for each block."""
-
-    def tally_partition(partition):
-        yield reduce(_merge_sums, (dict(tally(block)) for block in partition), {})
-
-    return tree_merge(blocks.mapPartitions(tally_partition), {}, _merge_sums)
+        return in_weight_units(weights * [1, fit.learner.churn_weight])
 
+    def for_mllib(self, fit: Fit) -> DataFrame:
+        """A fit's rows as ``label``, a ``features`` vector and ``weight``."""
+        stayed, churned = map(double, self.class_weights(fit))
+        rows = project(self.rows.where(fit.condition), "label", "features", weight=f"IF(label = 1, {churned}, {stayed})")
+        return rows.withColumn("features", array_to_vector("features"))
 
-def _merge_sums(first: dict, second: dict) -> dict:
-    return first | {key: first[key] + value if key in first else value for key, value in second.items()}
+    def run_fits(self, fits: Iterable[Callable[[], object]]) -> list:
+        """Run as many MLlib fits at a time as keep the cores busy, and no more, since each caches its own rows."""
+        spark = self.rows.sparkSession
+        return concurrently(spark, *fits, at_once=spark.sparkContext.defaultParallelism // self.partitions + 2)
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        part, features = batch["part"].to_numpy(), to_matrix(batch["features"])
-        label, draw = batch["label"].to_numpy().astype(np.uint8), batch["draw"].to_numpy().view(np.uint64)
-        for start, end in pairwise([*np.unique(part, return_index=True)[1], len(part)]):
-            yield Block(int(part[start]), features[start:end], label[start:end], draw[start:end])
+def in_weight_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / WEIGHT_UNIT) * WEIGHT_UNIT

@@ -1,65 +1,30 @@
-"""Penalised logistic regression by Newton's method.
+"""Penalised logistic regression with MLlib."""
 
-With some dozens of features the Hessian is small, and the optimum takes about eight scans for all fits together,
-where a gradient method takes sixty or more for each.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
-
-from staycast.learning.examples import Block, Examples, Fit, add_up
-from staycast.models.classifiers import LinearModel, sigmoid
-
-# A fit is done when the next step promises to lower the objective by less than this share of it.
-TOLERANCE = 1e-10
-
+from pyspark.ml.classification import LogisticRegression
 
-class _Search:
-    """The state of one fit. Its last coefficient is the intercept, which is not penalised."""
+from staycast.learning.examples import Examples, Fit
+from staycast.models.classifiers import LinearModel
 
-    def __init__(self, width: int):
-        self.penalty = np.append(np.ones(width), 0)
-        self.accepted = self.trial = np.zeros(width + 1)
-        self.objective = np.inf
-        self.iterations = 0
-        self.converged = False
-
-    def update(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the trial point, or go halfway back if that point is worse than the last."""
-        self.iterations += 1
-        size = len(self.trial)
-        objective = sums[0] + self.penalty @ self.trial**2 / 2
-        if objective > self.objective:
-            self.trial = (self.trial + self.accepted) / 2
-            return
-        gradient = sums[1 : size + 1] + self.penalty * self.trial
-        step = np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.diag(self.penalty), gradient)
-        self.accepted, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.converged = gradient @ step / 2 < TOLERANCE * objective
+# MLlib's default stops while the weights of rare categories, which hardly move the objective, are still far off.
+TOLERANCE = 1e-9
 
 
 def fit_logistic_models(examples: Examples, fits: Sequence[Fit]) -> list[LinearModel]:
-    searches = [_Search(examples.width) for _ in fits]
-    while trials := {
-        number: (fit.parts, fit.learner.loss_weight * examples.class_weights(fit), search.trial)
-        for number, (fit, search) in enumerate(zip(fits, searches))
-        if not search.converged and search.iterations < fit.learner.max_iterations
-    }:
-        for number, sums in add_up(examples.blocks, partial(_loss_derivatives, trials=trials)).items():
-            searches[number].update(sums)
-    return [LinearModel(float(search.trial[-1]), search.trial[:-1]) for search in searches]
-
-
-def _loss_derivatives(block: Block, trials: dict) -> Iterator[tuple[int, np.ndarray]]:
-    """For each fit that uses the block: its weighted log loss, gradient and Hessian, end to end in one array."""
-    design = np.column_stack([block.features, np.ones(len(block.label))])
-    for number, (parts, class_weights, coefficients) in trials.items():
-        if block.part in parts:
-            weight, log_odds = class_weights[block.label], design @ coefficients
-            probability = sigmoid(log_odds)
-            loss = weight @ (np.logaddexp(0, log_odds) - block.label * log_odds)
-            gradient = (weight * (probability - block.label)) @ design
-            scaled = design * np.sqrt(weight * probability * (1 - probability))[:, None]
-            yield number, np.concatenate([[loss], gradient, (scaled.T @ scaled).ravel()])
+    return examples.run_fits(partial(_fit_one, examples, fit) for fit in fits)
+
+
+def _fit_one(examples: Examples, fit: Fit) -> LinearModel:
+    # MLlib averages the loss where the settings sum it, so its penalty shrinks with the total weight.
+    total_weight = float(examples.label_counts(fit) @ examples.class_weights(fit))
+    estimator = LogisticRegression(
+        regParam=1 / (fit.learner.loss_weight * total_weight),
+        standardization=False,
+        weightCol="weight",
+        maxIter=fit.learner.max_iterations,
+        tol=TOLERANCE,
+    )
+    model = estimator.fit(examples.for_mllib(fit))
+    return LinearModel(model.intercept, model.coefficients.toArray())

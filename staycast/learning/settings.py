@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from staycast.runtime import SEED
 
+# How much more a customer who left counts, where a model favours them.
+CHURN_WEIGHT = 3.0
+
 
 @dataclass(frozen=True, kw_only=True)
 class Learner:
@@ -51,6 +54,6 @@ class Boosting(Learner):
 MODELS: dict[str, Learner] = {
     "Logistic_Regression": Logistic(),
     "Random_Forest": Forest(),
-    "Boosted_Depthwise": Boosting(balanced=False, churn_weight=3.0, row_share=0.8),
+    "Boosted_Depthwise": Boosting(balanced=False, churn_weight=CHURN_WEIGHT, row_share=0.8),
     "Boosted_Leafwise": Boosting(max_leaves=63),
 }

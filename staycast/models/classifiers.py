@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 # Rows go through the trees in chunks of this many (tree, row) pairs, which stay in the processor's cache.
 _CHUNK_CELLS = 1 << 15
@@ -48,6 +49,35 @@ class TreeEnsemble:
     cover: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def from_nodes(cls, family: str, intercept: float, nodes: pa.Table) -> "TreeEnsemble":
+        """From one row per node: ``tree_id``, ``position`` in the tree, ``feature_no`` and a saved node's fields."""
+        nodes = nodes.sort_by([("tree_id", "ascending"), ("position", "ascending")])
+
+        def column(name: str) -> np.ndarray:
+            return nodes[name].fill_null(0).to_numpy()
+
+        own = np.arange(nodes.num_rows)
+        root_of, is_leaf = own - column("position"), nodes["left_child"].is_null().to_numpy()
+        return cls(
+            family=family,
+            intercept=intercept,
+            roots=np.unique(root_of),
+            feature=np.where(is_leaf, 0, column("feature_no")).astype(np.intp),
+            threshold=column("threshold"),
+            left=np.where(is_leaf, own, root_of + column("left_child")),
+            right=np.where(is_leaf, own, root_of + column("right_child")),
+            cover=column("cover"),
+            value=column("leaf_value"),
+        )
+
+    @property
+    def is_well_formed(self) -> bool:
+        """Whether there are trees, with every node covered, reached in one way only and on a known feature."""
+        reached = np.concatenate([self.roots, self.left[~self.is_leaf], self.right[~self.is_leaf]])
+        reached_once = np.array_equal(np.sort(reached), np.arange(len(self.left)))
+        return len(self.roots) > 0 and reached_once and (self.feature >= 0).all() and (self.cover > 0).all()
+
     @cached_property
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))

@@ -79,8 +79,8 @@ class Preprocessor:
         rows = collect_bounded(read_table(spark, folder, "saved_features"), limit, "saved features")
         return cls(tuple(Feature(**row) for row in rows.sort_by("feature_no").to_pylist()))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(self.to_frame(spark).coalesce(1), folder, "saved_features")
+    def save(self, spark: SparkSession, folder: str) -> DataFrame:
+        return write_table(self.to_frame(spark).coalesce(1), folder, "saved_features")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, map(astuple, self.features), TABLES["saved_features"])

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.risk import risk_tier
-from staycast.functions.scalars import double, text
+from staycast.functions.risk import risk_tier, stored_name
+from staycast.functions.scalars import double, text, texts
 from staycast.models.classifiers import Classifier, LinearModel
 from staycast.models.preprocessor import Preprocessor
 from staycast.models.store import SavedModels
@@ -97,15 +97,16 @@ def score_with_all(inputs: DataFrame, saved: SavedModels, keep: Sequence[str]) -
 
 
 def score_with_chosen(inputs: DataFrame, saved: SavedModels) -> DataFrame:
-    """Add the ``probability`` and ``risk_tier`` of the model in each row's ``model_name``; null if there is none."""
-    filled = saved.preprocessor.fill(inputs)
+    """Add the ``model_name`` that each row's ``model_choice`` displays, and its ``probability``; null if unknown."""
+    named = stored_name("model_choice")
+    filled = derive(saved.preprocessor.fill(inputs), model_name=f"IF({named} IN ({texts(saved.classifiers)}), {named}, NULL)")
     scores, trees = _split_by_kind(saved)
     if trees:
         choice = _by_model({name: str(position) for position, name in enumerate(trees)})
         features = f"IF({choice} IS NULL, NULL, {saved.preprocessor.vector})"
         filled = chosen_probability(filled, trees.values(), choice, features)
         scores |= dict.fromkeys(trees, "probability")
-    return derive(derive(filled, probability=_by_model(scores)), risk_tier=risk_tier())
+    return derive(filled, probability=_by_model(scores))
 
 
 def _split_by_kind(saved: SavedModels) -> tuple[dict[str, str], dict[str, Classifier]]:

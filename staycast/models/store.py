@@ -119,7 +119,7 @@ def _read_nodes(spark: SparkSession, folder: str, model_names: list[str]) -> pa.
     trees = read_table(spark, folder, "saved_trees").where(f"model_name IN ({texts(model_names)})")
     nodes = trees.selectExpr("model_name", "tree_id", "posexplode(nodes) AS (position, node)")
     flat = nodes.selectExpr("model_name", "tree_id", "position", "node.*")
-    return collect_bounded(flat, MAX_TREE_NODES, "tree nodes").sort_by([("tree_id", "ascending"), ("position", "ascending")])
+    return collect_bounded(flat, MAX_TREE_NODES, "tree nodes")
 
 
 def _assemble(row: dict, nodes: pa.Table | None, names: list[str]) -> Classifier:
@@ -132,29 +132,9 @@ def _assemble(row: dict, nodes: pa.Table | None, names: list[str]) -> Classifier
         return LinearModel(row["intercept"], ordered)
     if family not in ("forest", "boosted"):
         raise UnusableModel(f"{name} is of the unknown family {family!r}.")
-    return _assemble_trees(row, nodes.filter(pc.equal(nodes["model_name"], name)), names)
-
-
-def _assemble_trees(row: dict, nodes: pa.Table, names: list[str]) -> TreeEnsemble:
-    def column(name: str) -> np.ndarray:
-        return nodes[name].fill_null(0).to_numpy()
-
-    own = np.arange(nodes.num_rows)
-    root_of, leaf = own - column("position"), nodes["left_child"].is_null().to_numpy()
-    roots = np.unique(root_of)
-    left, right = (np.where(leaf, own, root_of + column(side)) for side in ("left_child", "right_child"))
-    feature = np.where(leaf, 0, pc.index_in(nodes["feature"], pa.array(names)).fill_null(-1).to_numpy()).astype(np.intp)
-    each_reached_once = np.array_equal(np.sort(np.concatenate([roots, left[~leaf], right[~leaf]])), own)
-    if not len(roots) or not each_reached_once or (feature < 0).any() or (column("cover") <= 0).any():
-        raise UnusableModel(f"{row['model_name']} has no well-formed trees over the saved features.")
-    return TreeEnsemble(
-        family=row["model_family"],
-        intercept=row["intercept"],
-        roots=roots,
-        feature=feature,
-        threshold=column("threshold"),
-        left=left,
-        right=right,
-        cover=column("cover"),
-        value=column("leaf_value"),
-    )
+    own = nodes.filter(pc.equal(nodes["model_name"], name))
+    feature_no = pc.index_in(own["feature"], pa.array(names)).fill_null(-1)
+    trees = TreeEnsemble.from_nodes(family, row["intercept"], own.append_column("feature_no", feature_no))
+    if not trees.is_well_formed:
+        raise UnusableModel(f"{name} has no well-formed trees over the saved features.")
+    return trees

@@ -1,6 +1,6 @@
 """Shorthands for DataFrame steps whose expressions are SQL text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,30 @@ def aggregate(frame: DataFrame, keys: Sequence[str] = (), /, **measures: str) ->
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add the named expressions as columns; an existing column is replaced in its place."""
-    projection = {name: name for name in frame.columns} | {name: f"{value} AS {name}" for name, value in columns.items()}
+    projection = {name: name for name in frame.columns}
+    projection |= {name: f"{value} AS {name}" for name, value in columns.items()}
     return frame.selectExpr(*projection.values())
 
 
+def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
+    """Only the kept columns, followed by the named expressions."""
+    return frame.selectExpr(*kept, *[f"{value} AS {name}" for name, value in columns.items()])
+
+
+def stack(frame: DataFrame, kept: Sequence[str], rows: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Turn every row into several: the kept columns, followed by each set of named expressions in turn."""
+    cells = ", ".join(row[name] for row in rows for name in rows[0])
+    return frame.selectExpr(*kept, f"stack({len(rows)}, {cells}) AS ({', '.join(rows[0])})")
+
+
+def without_copies(frame: DataFrame) -> DataFrame:
+    """One of each set of copies, for rows whose key is among the columns that are not doubles.
+
+    This is a hash aggregate, so copies meet before the shuffle, and computed doubles are never compared.
+    """
+    return frame.dropDuplicates([name for name, kind in frame.dtypes if kind != "double"])
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -14,10 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from staycast.operators.cells import CATEGORIES, N_NUMERIC, NUMBERS, fit_cells, with_cells
-from staycast.operators.frames import aggregate
+from staycast.operators.frames import aggregate, derive
 from staycast.operators.ordered import top_rows
 from staycast.operators.sampling import random_share
-from staycast.operators.vectors import to_matrix
+from staycast.operators.vectors import runs_of, to_matrix
 from staycast.runtime import SEED, materialize, ship_package
 
 NEIGHBOURS = 5
@@ -69,8 +69,8 @@ def nearest_neighbours(
     if n_cells < len(tree.column):
         route = partial(_route, tree=spark.sparkContext.broadcast(tree))
         visitors = home.drop("found").where("reach > 0").mapInArrow(route, _VISIT)
-        hosts = home.selectExpr("cell", "search_group", "id", "point", "CAST(NULL AS DOUBLE) AS reach")
-        meetings = hosts.union(visitors).repartition(tasks, "cell").sortWithinPartitions("cell", "reach")
+        everyone = derive(home.drop("found"), is_visitor="FALSE").union(derive(visitors, is_visitor="TRUE"))
+        meetings = everyone.repartition(tasks, "cell").sortWithinPartitions("cell", "is_visitor")
         pairs = pairs.union(meetings.mapInArrow(partial(_receive_visitors, k=k), _PAIR))
     return top_rows(pairs, ["search_group", "id"], ["distance", "neighbour_id"], k, "neighbour_rank")
 
@@ -145,12 +145,12 @@ def _route(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.Re
 
 
 def _receive_visitors(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each cell's hosts, which have no reach, arrive first and are kept; its visitors stream past them."""
+    """Each cell's hosts arrive first and are kept; its visitors stream past them."""
     cell, arrived, hosts = None, [], None
-    for run in _runs(batches):
+    for run in runs_of(batches, "cell", "is_visitor"):
         if run["cell"][0].as_py() != cell:
             cell, arrived, hosts = run["cell"][0].as_py(), [], None
-        if run["reach"].null_count:
+        if not run["is_visitor"][0].as_py():
             arrived.append(run)
             continue
         hosts = hosts or _Hosts(pa.Table.from_batches(arrived), k)
@@ -158,12 +158,3 @@ def _receive_visitors(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.
         better = distance < run["reach"].to_numpy()[row]
         pairs = run.select(["search_group", "id"]).take(row).append_column("neighbour_id", hosts.ids.take(host))
         yield pairs.append_column("distance", pa.array(distance)).filter(better)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever the cell changes or hosts give way to visitors."""
-    for batch in batches:
-        key = 2 * batch["cell"].to_numpy() + batch["reach"].is_valid().to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.diff(key, prepend=-1))
-        for start, length in zip(starts, np.diff(starts, append=len(key))):
-            yield batch.slice(start, length)

@@ -12,6 +12,9 @@ from staycast.operators.ordered import row_numbers
 from staycast.operators.sampling import random_bits, random_share
 from staycast.runtime import SEED
 
+# Each row of the rarer label needs a full set of neighbours.
+LEAST_TO_OVERSAMPLE = NEIGHBOURS + 1
+
 
 @dataclass(frozen=True)
 class LabelCounts:

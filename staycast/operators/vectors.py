@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,15 @@ def to_arrays(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever one of the numeric key columns changes."""
+    for batch in filter(len, batches):
+        values = np.array([batch[key].to_numpy(zero_copy_only=False) for key in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def map_to_objects(frame: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> RDD:
     """Turn each partition's Arrow batches into a few Python objects, without converting row by row."""
     ship_package(frame.sparkSession)

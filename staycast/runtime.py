@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, wraps
 from importlib import resources
 
@@ -22,6 +23,10 @@ SEED = 42
 SMALL_INPUT_SETTING = "spark.staycast.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
 
+MAX_CONCURRENT_ACTIONS = 16
+
+_table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
+
 
 def start_session(name: str = "staycast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
@@ -43,6 +48,10 @@ def _once_per_application(function):
     return remembered
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="staycast-", ignore_cleanup_errors=True)
@@ -53,31 +62,57 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return _single_machine_folder().name
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """Where a job writes: the given folder, or else a new one in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 @_once_per_application
 def _scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, shared_folder(spark))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that are needed only while the application runs."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of any executor."""
-    spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    spark = read_with or frame.sparkSession
+    path = f"{_table_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes only until its end, so that a job which runs for months leaves no trail."""
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _table_folder.set(folder)
+        try:
+            yield
+        finally:
+            _table_folder.reset(outer)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost partitions are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps the partitions and the order of their rows."""
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_scratch_folder(spark))
+    return frame.checkpoint()
+
+
 def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
     for item in folder.iterdir():
         if item.is_dir():
@@ -93,7 +128,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    path = f"{_scratch_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+    path = f"{scratch_path(spark)}.zip"
     files.create(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
@@ -117,9 +152,9 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

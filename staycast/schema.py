@@ -74,6 +74,7 @@ TABLES = {
         f"request_id bigint, requested_at timestamp_ntz, customer_id string, model_choice string, {ddl(FORM_COLUMNS)}"
     ),
     "features": "customer_id string, label int, features array<double>",
+    "request_scores": "request_id bigint, model_name string, probability double, risk_tier string",
     "fold_scores": "customer_id string, model_name string, fold int, churn_label int, probability double",
     "explanations": (
         "explanation_id bigint, model_name string, customer_id string, base_value double, "

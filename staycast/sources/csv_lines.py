@@ -6,7 +6,7 @@ split with regular expressions instead. The quantifiers are possessive: time is
 
 from pyspark.sql import DataFrame
 
-from staycast.functions.scalars import integer_of, number_of, text, trimmed
+from staycast.functions.scalars import integer_of, number_of, text, texts, trimmed
 from staycast.schema import ACCOUNT_COLUMNS
 
 FAULTS = ("bad_quotes", "field_count", "no_id", "bad_number")
@@ -41,3 +41,13 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
     split = lines.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
     typed = split.selectExpr("*", *[f"{value} AS {name}" for name, value in (cells | numbers).items()])
     return typed.selectExpr(*lines.columns, f"{line_kind} AS line_kind", *ACCOUNT_COLUMNS)
+
+
+def valid_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where("line_kind = 'valid'").selectExpr("line_id", "file_name", *ACCOUNT_COLUMNS)
+
+
+def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The lines to quarantine, as they came and with the ``reason``. Headers and blank lines are not faults."""
+    faulty = parsed.where(f"line_kind IN ({texts(FAULTS)})")
+    return faulty.selectExpr("line_id", "file_name", "line_kind AS reason", "raw_line")

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on Hadoop's file system API."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str, glob: str) -> Iterator[str]:
+    """The matching names directly inside a folder, from last to first; none if it does not exist."""
+    file_system, location = _locate(spark, f"{folder}/{glob}")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or ()))
 
 
 def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
@@ -32,10 +34,22 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. Fails if the path is taken."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name, which goes away when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name, which goes away when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

@@ -1,13 +1,17 @@
 """Tables with declared schemas, as ``<folder>/<name>.parquet``, and the CSV dialect of exports."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staycast.runtime import concurrently
 from staycast.schema import TABLES
+from staycast.sources import files
+from staycast.sources.versions import current
 
 # Standard CSV: a header, inner quotes doubled, and text kept exactly, padding included.
 CSV_DIALECT = {
@@ -23,13 +27,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """A table in a folder of tables, or in the newest version of a job's output folder."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(current(spark, folder), name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The files of a table as they arrive. The path is a glob, so it may name a folder or one file."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that is not written until there is something to record, such as the model registry."""
+    if files.exists(spark, table_path(current(spark, folder), name)):
+        return read_table(spark, folder, name)
+    return local_table(spark, [], TABLES[name])
 
 
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -40,6 +46,13 @@ def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence
     return stored.selectExpr(*frame.columns) if partition_by else stored
 
 
+def write_tables(folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several new tables side by side, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, frame, folder, name) for name, frame in tables.items()]
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     frame.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
 
@@ -49,9 +62,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_DIALECT, multiLine="true").schema(schema).csv(path)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as fitted parameters, as a frame that Spark reads without a Python task."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

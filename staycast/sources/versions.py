@@ -1,25 +1,29 @@
 """Outputs that a rerun replaces all at once.
 
-A job writes into a new numbered folder, ``v000001``, ``v000002``, ..., and marks it complete as its last act.
+A job writes into a new numbered folder, ``v00000001`` and so on, and marks it complete as its last act.
 Readers take the newest complete version, so a stop at any moment leaves the earlier output readable,
 and the files of one version always belong together. Nothing is overwritten or deleted.
 """
 
-import re
+import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from staycast.runtime import output_folder
+from staycast.runtime import shared_folder
 from staycast.sources import files
 
-_VERSION_NAME = re.compile(r"v\d{6,}")
+_DIGITS = 8
 _STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
 
 
+def version_folder(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/v{number:0{_DIGITS}d}"
+
+
 def version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
 
@@ -44,26 +48,25 @@ class Versions:
 
         With ``resume``, a newest version that was left unfinished is taken up again.
         """
-        newest = next(iter(self._begun()), None)
+        newest = next(self._begun(), None)
         if resume and newest and not self._is_complete(newest):
             folder = newest
         else:
-            folder = f"{self.root}/v{version_number(newest) + 1 if newest else 1:06d}"
+            folder = version_folder(self.root, version_number(newest) + 1 if newest else 1)
             files.create(self.spark, f"{folder}/{_STARTED}")
         yield folder
         files.create(self.spark, f"{folder}/{_COMPLETE}")
 
-    def _begun(self) -> list[str]:
-        names = filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
-        return sorted((f"{self.root}/{name}" for name in names), key=version_number, reverse=True)
+    def _begun(self) -> Iterator[str]:
+        return (f"{self.root}/{name}" for name in files.names_descending(self.spark, self.root, "v" + "[0-9]" * _DIGITS))
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/{_COMPLETE}")
 
 
-def publishing(spark: SparkSession, out_dir: str | None, job: str) -> AbstractContextManager[str]:
-    """The folder for the next version of a job's output."""
-    return Versions(spark, output_folder(spark, out_dir, job)).publish()
+def job_output(spark: SparkSession, out_dir: str | None, job: str) -> Versions:
+    """Where a job writes: the given folder, or else a new one in the shared folder."""
+    return Versions(spark, out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
 
 
 def current(spark: SparkSession, folder: str) -> str:

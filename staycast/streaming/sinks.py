@@ -1,0 +1,65 @@
+"""Parquet tables that streams append to, or upsert into, exactly once."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from staycast.sources import files
+from staycast.sources.tables import local_table
+from staycast.sources.versions import Versions
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table made of one published folder per micro-batch, so that a batch costs its own size and not the table's.
+
+    ``merge`` reduces rows to one per key, and must give the same whether they are merged at once or in stages.
+    Reading merges the folders; once there are ``max_parts``, the next batch writes the merged table instead.
+    Without ``merge`` the table is append-only. If a batch is written twice, only its last folder counts.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType | str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    max_parts: int = 32
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the rows, one per key, that come before the first batch, unless the table exists already."""
+        if not Versions(self.spark, self.root).latest():
+            self._publish(rows, "through", -1)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        kind = "batch"
+        if self.merge:
+            if len(earlier := self._parts(batch_id)) >= self.max_parts:
+                kind, rows = "through", rows.unionByName(self._scan(earlier))
+            rows = self.merge(rows)
+        self._publish(rows, kind, batch_id)
+
+    def read(self, before_batch: float = math.inf) -> DataFrame:
+        parts = self._parts(before_batch)
+        return self.merge(self._scan(parts)) if self.merge and len(parts) > 1 else self._scan(parts)
+
+    def _publish(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        with Versions(self.spark, self.root).publish() as folder:
+            rows.write.parquet(f"{folder}/{kind}_{batch_id}")
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*parts) if parts else local_table(self.spark, [], self.schema)
+
+    def _parts(self, before_batch: float) -> list[str]:
+        """The folders that hold the earlier batches, newest first."""
+        parts = []
+        for version in Versions(self.spark, self.root).newest_first():
+            [name] = files.names_descending(self.spark, version, "{batch,through}_*")
+            kind, batch_id = name.split("_")
+            if int(batch_id) < before_batch:
+                parts.append(f"{version}/{name}")
+                before_batch = int(batch_id)
+                if kind == "through":
+                    break
+        return parts
