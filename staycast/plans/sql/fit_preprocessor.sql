@@ -4,8 +4,11 @@ SELECT input_no::INT AS feature_no, source_column AS feature, source_column, ''
     coalesce(avg(value), 0) AS center,
     CASE WHEN min(value) < max(value) THEN stddev_pop(value) ELSE 1 END AS spread,
     CASE source_column WHEN 'total_charges' THEN (SELECT fill FROM total_fill) ELSE center END AS fill_value
--- A row of nulls keeps the numeric features listed when there are no accounts.
-FROM (WITH inputs AS (FROM $account_inputs UNION ALL BY NAME SELECT NULL AS row_key) FROM $numeric_cells)
+FROM (
+    VALUES (0, 'senior_citizen'), (1, 'tenure'), (2, 'monthly_charges'), (3, 'total_charges'),
+        (4, 'revenue_per_month'), (5, 'num_services')
+) AS names (input_no, source_column)
+LEFT JOIN $numeric_cells USING (input_no, source_column)
 GROUP BY input_no, source_column
 UNION ALL
 SELECT 5 + row_number() OVER (ORDER BY input_no, category)::INT, source_column || '_' || category,

@@ -17,10 +17,14 @@ DEFINITIONS = sql_definitions()
 
 def defined(name: str, folder: str) -> pa.Table:
     """The result of an SQL definition over the tables in a folder."""
+    return query(DEFINITIONS[name], folder)
+
+
+def query(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.sql(DEFINITIONS[name]).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def written(spark, out_dir: str, name: str) -> DataFrame:
