@@ -1,5 +1,6 @@
 """Literals, and the rules for trimming text and reading numbers."""
 
+import math
 import re
 from collections.abc import Iterable
 
@@ -43,7 +44,7 @@ def flag(condition: str) -> str:
 
 def is_finite(value: str) -> str:
     """True for a number that is not null, NaN or infinite. Spark orders NaN above infinity."""
-    return f"(abs({value}) < CAST('Infinity' AS DOUBLE))"
+    return f"(abs({value}) < {double(math.inf)})"
 
 
 def finite(value: str) -> str:
@@ -74,10 +75,16 @@ def matches_trimmed(value: str, pattern: str) -> str:
     return f"({value} RLIKE {text(whole)})"
 
 
+def equals_ignoring_case(value: str, other: str) -> str:
+    whole = rf"(?iu)\A{re.escape(other)}\z"
+    return f"({value} RLIKE {text(whole)})"
+
+
 def number_of(value: str) -> str:
     """The finite decimal number that a text spells, else null. A bare cast would accept '1.5d' and 'inf'."""
-    number = f"try_cast({value} AS DOUBLE)"
-    return f"IF({matches_trimmed(value, _DECIMAL)}, {finite(number)}, NULL)"
+    # Modulo infinity, an overflow is NaN and any other number is itself, so the text is parsed only once.
+    number = f"nanvl(try_cast({value} AS DOUBLE) % {double(math.inf)}, NULL)"
+    return f"IF({matches_trimmed(value, _DECIMAL)}, {number}, NULL)"
 
 
 def integer_of(value: str) -> str:

@@ -92,7 +92,10 @@ class Preprocessor:
     @property
     def vector(self) -> str:
         """All features as one array expression, from inputs whose totals are filled."""
-        return f"array({', '.join(feature.expression for feature in self.features)})"
+        values = f"array({', '.join(feature.expression for feature in self.features)})"
+        # The lambda adds no element. It keeps the array out of whole-stage code generation, where it would become
+        # one method that is too long for the JVM to compile, and run five times slower.
+        return f"concat({values}, filter(array(tenure), value -> FALSE))"
 
     def features_of(self, source_column: str) -> list[Feature]:
         return [feature for feature in self.features if feature.source_column == source_column]

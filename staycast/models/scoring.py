@@ -16,7 +16,7 @@ from staycast.functions.scalars import double, text, texts
 from staycast.models.classifiers import Classifier, LinearModel
 from staycast.models.preprocessor import Preprocessor
 from staycast.models.store import SavedModels
-from staycast.operators.frames import derive
+from staycast.operators.frames import derive, derive_once
 from staycast.operators.vectors import to_arrays, to_matrix
 from staycast.runtime import ship_package
 
@@ -76,10 +76,9 @@ def score_with(inputs: DataFrame, saved: SavedModels, name: str) -> DataFrame:
     """Add one model's ``probability`` and ``risk_tier`` to model inputs."""
     filled, model = saved.preprocessor.fill(inputs), saved.classifiers[name]
     if isinstance(model, LinearModel):
-        # The generator keeps Catalyst from copying the whole model into later filters on the probability.
-        scored = derive(filled, probability=f"explode(array({linear_probability(saved.preprocessor, model)}))")
+        scored = derive_once(filled, "probability", linear_probability(saved.preprocessor, model))
     else:
-        scored = chosen_probability(derive(filled, _features=saved.preprocessor.vector), [model], "0", "_features")
+        scored = chosen_probability(filled, [model], "0", saved.preprocessor.vector)
     return derive(scored, risk_tier=risk_tier())
 
 

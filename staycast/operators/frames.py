@@ -18,6 +18,11 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr(*projection.values())
 
 
+def derive_once(frame: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly expression through a generator, so that Catalyst does not copy it into later filters."""
+    return derive(frame, **{name: f"explode(array({value}))"})
+
+
 def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     """Only the kept columns, followed by the named expressions."""
     return frame.selectExpr(*kept, *[f"{value} AS {name}" for name, value in columns.items()])

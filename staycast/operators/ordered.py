@@ -39,7 +39,7 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     per_slice = aggregate(sliced, ["_slice", *keys], **{name: f"sum({value})" for name, value in totals.items()})
     earlier = {f"_earlier_{name}": f"sum({name}) {over(keys, ['_slice'], _BEFORE_HERE)}" for name in totals}
     window = over(["_slice", *keys], order, _UP_TO_HERE)
-    inside = derive(sliced, **{name: f"sum({value}) {window}" for name, value in totals.items()})
+    inside = derive(_by_slice(sliced), **{name: f"sum({value}) {window}" for name, value in totals.items()})
     joined = _carry(inside, per_slice, keys, earlier)
     return joined.selectExpr(*frame.columns, *[f"{name} + coalesce(_earlier_{name}, 0) AS {name}" for name in totals])
 
@@ -57,7 +57,7 @@ def previous_values(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     else:
         sliced = _slice(frame, keys, order)
         per_slice = aggregate(sliced, ["_slice", *keys], _last=f"max_by({record}, struct({', '.join(order)}))")
-        inside = derive(sliced, _inside=f"lag({record}) {over(['_slice', *keys], order)}")
+        inside = derive(_by_slice(sliced), _inside=f"lag({record}) {over(['_slice', *keys], order)}")
         joined = _carry(inside, per_slice, keys, {"_earlier": f"lag(_last) {over(keys, ['_slice'])}"})
         linked = derive(joined, _previous="coalesce(_inside, _earlier)")
     return linked.selectExpr(*frame.columns, "_previous.*")
@@ -69,6 +69,11 @@ def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return materialize(derive(frame.repartitionByRange(*terms), _slice="spark_partition_id()"))
 
 
+def _by_slice(sliced: DataFrame) -> DataFrame:
+    """One slice per task. Hashing the slice numbers would give some tasks several and others none."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+
+
 def _carry(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
     """Give rows what their group brings from earlier slices.
 

@@ -1,20 +1,18 @@
 """Feature arrays as NumPy matrices inside tasks, and their means and covariance over a table."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from staycast.runtime import ship_package
 
-# A tree reduction gets one more level for every factor of this many partitions.
-REDUCE_FAN_IN = 64
+MAX_COLLECTED_PARTS = 64
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,23 +38,6 @@ def runs_of(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Record
             yield batch.slice(start, end - start)
 
 
-def map_to_objects(frame: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> RDD:
-    """Turn each partition's Arrow batches into a few Python objects, without converting row by row."""
-    ship_package(frame.sparkSession)
-
-    def pack(batches):
-        for item in convert(batches):
-            yield pa.record_batch({"item": [pickle.dumps(item)]})
-
-    return frame.mapInArrow(pack, "item binary").rdd.map(lambda row: pickle.loads(row.item))
-
-
-def tree_merge(parts: RDD, zero, merge: Callable):
-    """Merge partial results in a tree whose every node takes in a bounded number of them."""
-    depth = int(np.ceil(np.log(max(parts.getNumPartitions(), 2)) / np.log(REDUCE_FAN_IN)))
-    return parts.treeAggregate(zero, merge, merge, depth)
-
-
 @dataclass(frozen=True)
 class Moments:
     """Row count, means and centred cross products of some feature rows."""
@@ -86,10 +67,19 @@ class Moments:
 
 
 def feature_moments(frame: DataFrame) -> Moments:
-    """Means and population covariance of the ``features`` column, in one scan."""
+    """Means and population covariance of the ``features`` column, in one scan. Tasks merge the partial results."""
+
+    def merged(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"moments": [pickle.dumps(reduce(Moments.merge, parts, Moments()))]})
 
-    def summarise(batches):
-        parts = (Moments.of(to_matrix(batch["features"])) for batch in batches if batch.num_rows)
-        yield reduce(Moments.merge, parts, Moments())
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(Moments.of(to_matrix(batch["features"])) for batch in batches if batch.num_rows)
 
-    return tree_merge(map_to_objects(frame.select("features"), summarise), Moments(), Moments.merge)
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(pickle.loads(part.as_py()) for batch in batches for part in batch["moments"])
+
+    ship_package(frame.sparkSession)
+    mergers = min(frame.sparkSession.sparkContext.defaultParallelism, MAX_COLLECTED_PARTS)
+    parts = frame.select("features").mapInArrow(summarise, "moments binary").repartition(mergers)
+    collected = parts.mapInArrow(combine, "moments binary").collect()
+    return reduce(Moments.merge, (pickle.loads(row.moments) for row in collected), Moments())

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.scalars import text
+from staycast.functions.scalars import equals_ignoring_case, text
 from staycast.operators import runs
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.ordered import first_rows
@@ -49,7 +49,7 @@ def register_model_override(
     and ``session_models`` shows which models there are.
     """
     finished = read_table(spark, data_dir, "training_runs").where(runs.IS_FINISHED)
-    finished = derive(finished.drop("params", "tags"), matches=f"lower(model_name) = lower({text(model_name)})")
+    finished = derive(finished.drop("params", "tags"), matches=equals_ignoring_case("model_name", model_name))
     order = ["session_id DESC", "matches DESC", "started_at DESC", "run_id"]
     chosen = derive(
         first_rows(finished, ["experiment"], order),

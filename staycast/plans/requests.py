@@ -45,16 +45,18 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """List every value that the scoring form would refuse, and write passing and failing requests apart."""
+    """List every value that the scoring form would refuse, and write passing and failing requests apart.
+
+    The passing ones are written as ``score_requests``, so that the output folder can be scored as it is.
+    """
     problems = _form_problems(Preprocessor.load(spark, models_dir or data_dir))
-    requests = read_table(spark, data_dir, "score_requests").distinct()
+    requests = read_table(spark, data_dir, "score_requests")
     passes = f"coalesce({', '.join(problems.values())}) IS NULL"
     with job_output(spark, out_dir, "validated-requests").publish() as folder:
-        written = write_tables(
-            folder, passing_requests=requests.where(passes), failing_requests=requests.where(f"NOT {passes}")
-        )
-    by_column = project(written["failing_requests"], "request_id", **problems)
-    return by_column.unpivot("request_id", None, "column_name", "problem").where("problem IS NOT NULL")
+        tables = {"score_requests": requests.where(passes), "failing_requests": requests.where(f"NOT {passes}")}
+        failing = write_tables(folder, **tables)["failing_requests"]
+    found = project(failing, "request_id", **problems).unpivot("request_id", None, "column_name", "problem")
+    return found.where("problem IS NOT NULL").distinct()
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,11 @@ _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 def start_session(name: str = "staycast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 

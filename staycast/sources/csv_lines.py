@@ -6,7 +6,8 @@ split with regular expressions instead. The quantifiers are possessive: time is
 
 from pyspark.sql import DataFrame
 
-from staycast.functions.scalars import integer_of, number_of, text, texts, trimmed
+from staycast.functions.scalars import integer_of, matches_trimmed, number_of, text, texts
+from staycast.operators.frames import derive_once, project
 from staycast.schema import ACCOUNT_COLUMNS
 
 FAULTS = ("bad_quotes", "field_count", "no_id", "bad_number")
@@ -25,22 +26,22 @@ _FIELDS = f"""
 
 def parse_account_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` and the typed account columns, which mean something only where the kind is 'valid'."""
-    cells = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(ACCOUNT_COLUMNS)}
+    cells = {name: f"get(fields, {position})" for position, name in enumerate(ACCOUNT_COLUMNS)}
     numbers = {name: _READERS[kind](cells[name]) for name, kind in ACCOUNT_COLUMNS.items() if kind in _READERS}
-    unreadable = " OR ".join(f"({cells[name]} IS NOT NULL AND {name} IS NULL)" for name in numbers)
+    unreadable = " OR ".join(f"({cells[name]} IS NOT NULL AND numbers.{name} IS NULL)" for name in numbers)
     line_kind = f"""
-        CASE WHEN raw_line IS NULL OR {trimmed("raw_line")} = '' THEN 'blank'
+        CASE WHEN raw_line IS NULL OR {matches_trimmed("raw_line", "")} THEN 'blank'
              WHEN fields IS NULL THEN 'bad_quotes'
              WHEN size(fields) != {len(ACCOUNT_COLUMNS)} THEN 'field_count'
-             WHEN customer_id = 'customer_id' THEN 'header'
-             WHEN customer_id IS NULL THEN 'no_id'
+             WHEN {cells["customer_id"]} = 'customer_id' THEN 'header'
+             WHEN {cells["customer_id"]} IS NULL THEN 'no_id'
              WHEN {unreadable} THEN 'bad_number'
              ELSE 'valid'
         END"""
-    # The generator keeps Catalyst from copying the split into every branch of a later filter on the kind.
-    split = lines.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
-    typed = split.selectExpr("*", *[f"{value} AS {name}" for name, value in (cells | numbers).items()])
-    return typed.selectExpr(*lines.columns, f"{line_kind} AS line_kind", *ACCOUNT_COLUMNS)
+    split = derive_once(lines, "fields", f"transform({_FIELDS}, field -> IF(field = '', NULL, field))")
+    typed = derive_once(split, "numbers", f"struct({', '.join(f'{value} AS {name}' for name, value in numbers.items())})")
+    columns = cells | {name: f"numbers.{name}" for name in numbers}
+    return project(derive_once(typed, "line_kind", line_kind), *lines.columns, "line_kind", **columns)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:

@@ -66,12 +66,13 @@ def test_predictions_are_written_per_upload_beside_its_faulty_lines(spark, odd_d
     assert dict(written(spark, out_dir, "quarantine").groupBy("reason").count().collect()) == faults.to_dict()
 
 
-def test_every_request_is_written_once_as_passing_or_failing(spark, odd_dir, out_dir):
+def test_every_delivered_request_is_written_as_passing_or_failing(spark, odd_dir, out_dir):
     problems = validate_score_requests(spark, odd_dir, out_dir).toPandas()
-    passing, failing = (written(spark, out_dir, f"{kind}_requests").toPandas() for kind in ("passing", "failing"))
-    assert sorted(failing.request_id) == sorted(set(problems.request_id))
-    every_id = defined("request_inputs", odd_dir)["request_id"].to_pylist()
-    assert sorted([*passing.request_id, *failing.request_id]) == sorted(every_id)
+    passing, failing = (written(spark, out_dir, name).toPandas() for name in ("score_requests", "failing_requests"))
+    assert set(failing.request_id) == set(problems.request_id)
+    assert validate_score_requests(spark, out_dir, models_dir=odd_dir).isEmpty()
+    delivered = written(spark, odd_dir, "score_requests").toPandas()
+    assert sorted([*passing.request_id, *failing.request_id]) == sorted(delivered.request_id)
 
 
 def test_exploration_writes_every_summary(spark, odd_dir, out_dir):
