@@ -1,4 +1,4 @@
-"""What the columns of a customer record mean to a model."""
+"""What the columns of an account or a request mean."""
 
 from staycast.functions.scalars import double, finite, flag, matches_trimmed, texts
 from staycast.schema import ADD_ONS
@@ -24,6 +24,11 @@ TENURE_GROUP = (
 
 ESTIMATED_TOTAL = finite("monthly_charges * tenure")
 
+REQUEST_DAY = "CAST(requested_at AS DATE)"
+
+# Built from the date and hour as stored, because ``date_trunc`` would go through the session's time zone.
+REQUEST_HOUR = f"CAST({REQUEST_DAY} AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(requested_at))"
+
 
 def plain_no(column: str) -> str:
     """The cell, with a whole-cell 'no service' text read as 'No'."""

@@ -1,16 +1,14 @@
 """The training table that all fits of a job share."""
 
-from collections.abc import Callable, Iterable
+import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from staycast.functions.scalars import double
 from staycast.learning.settings import Learner
-from staycast.operators.frames import aggregate, project
-from staycast.runtime import checkpointed, concurrently
+from staycast.operators.frames import aggregate
+from staycast.runtime import checkpointed
 
 ROWS_PER_PARTITION = 100_000
 
@@ -47,7 +45,7 @@ class Examples:
         """
         summary = aggregate(rows, ["part", "label"], n="count(*)", width="max(size(features))").collect()
         counts = {(row.part, row.label): row.n for row in summary}
-        partitions = -(-sum(counts.values()) // ROWS_PER_PARTITION)
+        partitions = math.ceil(sum(counts.values()) / ROWS_PER_PARTITION)
         arranged = rows.repartition(partitions, "draw").sortWithinPartitions("part", "draw")
         return cls(checkpointed(arranged), counts, max(row.width for row in summary), partitions)
 
@@ -60,17 +58,6 @@ class Examples:
         weights = counts.sum() / (2 * counts) if fit.learner.balanced else np.ones(2)
         return in_weight_units(weights * [1, fit.learner.churn_weight])
 
-    def for_mllib(self, fit: Fit) -> DataFrame:
-        """A fit's rows as ``label``, a ``features`` vector and ``weight``."""
-        stayed, churned = map(double, self.class_weights(fit))
-        rows = project(self.rows.where(fit.condition), "label", "features", weight=f"IF(label = 1, {churned}, {stayed})")
-        return rows.withColumn("features", array_to_vector("features"))
-
-    def run_fits(self, fits: Iterable[Callable[[], object]]) -> list:
-        """Run as many MLlib fits at a time as keep the cores busy, and no more, since each caches its own rows."""
-        spark = self.rows.sparkSession
-        return concurrently(spark, *fits, at_once=spark.sparkContext.defaultParallelism // self.partitions + 2)
-
 
 def in_weight_units(values: np.ndarray) -> np.ndarray:
     return np.rint(values / WEIGHT_UNIT) * WEIGHT_UNIT

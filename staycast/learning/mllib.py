@@ -1,0 +1,106 @@
+"""The logistic model and the random forest, fitted with MLlib."""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from itertools import islice
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+
+from staycast.functions.scalars import number_at
+from staycast.learning.examples import Examples, Fit
+from staycast.learning.settings import Forest
+from staycast.models.classifiers import LinearModel, TreeEnsemble
+from staycast.models.store import MAX_TREE_NODES
+from staycast.operators.frames import project
+from staycast.runtime import concurrently, scratch_path
+from staycast.sources.tables import collect_bounded
+
+# MLlib's default stops while the weights of rare categories, which hardly move the objective, are still far off.
+LOGISTIC_TOLERANCE = 1e-9
+
+TREES_PER_GROVE = 40
+
+
+def fit_logistic_models(examples: Examples, fits: Sequence[Fit]) -> list[LinearModel]:
+    return _run_fits(examples, (partial(_fit_logistic, examples, fit) for fit in fits))
+
+
+def fit_forests(examples: Examples, fits: Sequence[Fit]) -> list[TreeEnsemble]:
+    """Fit each forest as several small groves side by side, which its trees allow because they are independent.
+
+    MLlib sends all unfinished trees with every task and walks each row through all of them,
+    so one fit of hundreds of deep trees is several times slower.
+    """
+    spark = examples.rows.sparkSession
+    groves = [[partial(_fit_grove, examples, fit, *grove) for grove in _groves(fit.learner)] for fit in fits]
+    saved = iter(_run_fits(examples, (grove for forest in groves for grove in forest)))
+    return concurrently(spark, *[partial(_read_forest, spark, list(islice(saved, len(forest)))) for forest in groves])
+
+
+def _run_fits(examples: Examples, fits: Iterable[Callable[[], object]]) -> list:
+    """Run as many fits at a time as keep the cores busy, and no more, since each caches its own rows."""
+    spark = examples.rows.sparkSession
+    return concurrently(spark, *fits, at_once=spark.sparkContext.defaultParallelism // examples.partitions + 2)
+
+
+def _weighted_rows(examples: Examples, fit: Fit) -> DataFrame:
+    weight = number_at(examples.class_weights(fit), "label")
+    rows = project(examples.rows.where(fit.condition), "label", "features", weight=weight)
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _fit_logistic(examples: Examples, fit: Fit) -> LinearModel:
+    # MLlib averages the loss where the settings sum it, so its penalty shrinks with the total weight.
+    total_weight = float(examples.label_counts(fit) @ examples.class_weights(fit))
+    estimator = LogisticRegression(
+        regParam=1 / (fit.learner.loss_weight * total_weight),
+        standardization=False,
+        weightCol="weight",
+        maxIter=fit.learner.max_iterations,
+        tol=LOGISTIC_TOLERANCE,
+    )
+    model = estimator.fit(_weighted_rows(examples, fit))
+    return LinearModel(model.intercept, model.coefficients.toArray())
+
+
+def _groves(settings: Forest) -> list[tuple[int, int]]:
+    """The number of the first tree of each grove, and how many trees it has."""
+    trees = np.array_split(np.arange(settings.trees), math.ceil(settings.trees / TREES_PER_GROVE))
+    return [(int(grove[0]), len(grove)) for grove in trees]
+
+
+def _fit_grove(examples: Examples, fit: Fit, first_tree: int, n_trees: int) -> str:
+    """Fit some trees and return where they are saved, which is the only public way to their nodes."""
+    settings = fit.learner
+    estimator = RandomForestClassifier(
+        numTrees=n_trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        seed=int(np.random.SeedSequence([settings.seed, first_tree]).generate_state(1)[0]),
+    )
+    path = f"{scratch_path(examples.rows.sparkSession)}/grove-{first_tree}"
+    estimator.fit(_weighted_rows(examples, fit)).save(path)
+    return path
+
+
+def _read_forest(spark: SparkSession, groves: list[str]) -> TreeEnsemble:
+    first_tree = "CAST(regexp_extract(_metadata.file_path, '/grove-([0-9]+)/data/[^/]+$') AS INT)"
+    saved = spark.read.parquet(*[f"{grove}/data" for grove in groves])
+    nodes = project(
+        saved.selectExpr(f"{first_tree} + treeID AS tree_id", "nodeData.*"),
+        "tree_id",
+        position="id",
+        feature_no="split.featureIndex",
+        threshold="get(split.leftCategoriesOrThreshold, 0)",
+        left_child="nullif(leftChild, -1)",
+        right_child="nullif(rightChild, -1)",
+        cover="rawCount",
+        leaf_value="impurityStats[1] / (impurityStats[0] + impurityStats[1])",
+    )
+    return TreeEnsemble.from_nodes("forest", 0.0, collect_bounded(nodes, MAX_TREE_NODES, "tree nodes"))

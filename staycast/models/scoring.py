@@ -16,7 +16,7 @@ from staycast.functions.scalars import double, text, texts
 from staycast.models.classifiers import Classifier, LinearModel
 from staycast.models.preprocessor import Preprocessor
 from staycast.models.store import SavedModels
-from staycast.operators.frames import derive, derive_once
+from staycast.operators.frames import derive, derive_once, stack
 from staycast.operators.vectors import to_arrays, to_matrix
 from staycast.runtime import ship_package
 
@@ -90,15 +90,15 @@ def score_with_all(inputs: DataFrame, saved: SavedModels, keep: Sequence[str]) -
         filled = all_probabilities(filled, trees.values(), saved.preprocessor.vector)
         scores |= {name: f"probabilities[{position}]" for position, name in enumerate(trees)}
     wide = filled.selectExpr(*keep, f"array({', '.join(scores.values())}) AS scores")
-    pairs = ", ".join(f"{text(name)}, scores[{position}]" for position, name in enumerate(scores))
-    long = wide.selectExpr(*keep, f"stack({len(scores)}, {pairs}) AS (model_name, probability)")
-    return derive(long, risk_tier=risk_tier())
+    per_model = [{"model_name": text(name), "probability": f"scores[{number}]"} for number, name in enumerate(scores)]
+    return derive(stack(wide, keep, per_model), risk_tier=risk_tier())
 
 
 def score_with_chosen(inputs: DataFrame, saved: SavedModels) -> DataFrame:
     """Add the ``model_name`` that each row's ``model_choice`` displays, and its ``probability``; null if unknown."""
     named = stored_name("model_choice")
-    filled = derive(saved.preprocessor.fill(inputs), model_name=f"IF({named} IN ({texts(saved.classifiers)}), {named}, NULL)")
+    inputs = derive(inputs, model_name=f"IF({named} IN ({texts(saved.classifiers)}), {named}, NULL)")
+    filled = saved.preprocessor.fill(inputs)
     scores, trees = _split_by_kind(saved)
     if trees:
         choice = _by_model({name: str(position) for position, name in enumerate(trees)})

@@ -63,7 +63,8 @@ class CellTree:
             row, node, gaps = (part[near & ~is_cell] for part in (row, node, gaps))
             column, each = self.column[node], np.arange(len(row))
             coordinate = points[row, column]
-            crossing = np.where(column < N_NUMERIC, (coordinate - self.value[node]) ** 2, 2 * _is_category(column, width))
+            to_cut = (coordinate - self.value[node]) ** 2
+            crossing = np.where(column < N_NUMERIC, to_cut, 2 * _is_category(column, width))
             far_gaps = gaps.copy()
             far_gaps[each, column] = np.maximum(gaps[each, column], crossing)
             side = self.goes_right(coordinate, node, width)
@@ -96,7 +97,7 @@ def with_cells(points: DataFrame, tree: CellTree) -> DataFrame:
 
 
 def fit_cells(points: DataFrame, group_sizes: dict[int, int], cell_rows: int) -> CellTree:
-    """Cut every group into cells of about ``cell_rows`` points. Each pass splits a crowded cell up to a thousandfold."""
+    """Cut every group into cells of about ``cell_rows`` points. A pass splits a crowded cell up to a thousandfold."""
     cell_rows = max(cell_rows, sum(group_sizes.values()) // MAX_CELLS)
     n_roots = max(group_sizes, default=0) + 1
     tree = CellTree(np.full(n_roots, -1), np.zeros(n_roots), np.zeros(n_roots, dtype=np.int64))

@@ -1,12 +1,13 @@
 """Classifier quality as grouped aggregates over scores: a ``label`` of 0 or 1 and a finite ``probability``."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from staycast.functions.risk import CLASS_NAMES, PREDICTS_CHURN
 from staycast.functions.scalars import ratio_or_zero, text
-from staycast.operators.frames import aggregate, derive, over
+from staycast.operators.frames import aggregate, derive, over, stack
 from staycast.operators.ordered import running_totals
 from staycast.runtime import materialize
 
@@ -73,17 +74,14 @@ def binned_auc(scores: DataFrame, keys: Sequence[str], tolerance: float, bins_pe
 
 
 def threshold_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ROC and precision-recall point of every distinct probability."""
+    """The ROC and precision-recall point of every distinct probability, its label counts and those of its group."""
     points = running_totals(score_levels(scores, keys), keys, ["probability DESC"], {"tp": "churned", "fp": "stayed"})
     totals = aggregate(scores, keys, **{f"all_{name}": count for name, count in _LABEL_COUNTS.items()})
-    return points.join(totals, list(keys)).selectExpr(
-        *keys,
-        "probability AS threshold",
-        "tp",
-        "fp",
-        "try_divide(tp, all_churned) AS recall",
-        "try_divide(fp, all_stayed) AS false_positive_rate",
-        "tp / (tp + fp) AS precision",
+    return derive(
+        points.withColumnRenamed("probability", "threshold").join(totals, list(keys)),
+        recall="try_divide(tp, all_churned)",
+        false_positive_rate="try_divide(fp, all_stayed)",
+        precision="tp / (tp + fp)",
     )
 
 
@@ -98,9 +96,11 @@ def summarise_folds(fold_metrics: DataFrame) -> DataFrame:
 
 def confusion_cells(counts: DataFrame) -> DataFrame:
     """Each model's four counts as rows of actual against predicted class."""
-    pairs = [(actual, predicted) for actual in CLASS_NAMES for predicted in CLASS_NAMES]
-    cells = ", ".join(f"'{actual}', '{predicted}', {count}" for (actual, predicted), count in zip(pairs, COUNTS))
-    return counts.selectExpr("model_name", f"stack(4, {cells}) AS (actual, predicted, n_customers)")
+    cells = [
+        {"actual": text(actual), "predicted": text(predicted), "n_customers": count}
+        for (actual, predicted), count in zip(product(CLASS_NAMES, repeat=2), COUNTS)
+    ]
+    return stack(counts, ["model_name"], cells)
 
 
 def _report_lines() -> dict[str, tuple[str, str, str, str]]:
@@ -118,11 +118,9 @@ def _report_lines() -> dict[str, tuple[str, str, str, str]]:
 
 def report_rows(counts: DataFrame) -> DataFrame:
     """The five lines of each model's classification report."""
-    lines = _report_lines()
-    cells = ", ".join(f"'{name}', {', '.join(values)}" for name, values in lines.items())
-    return counts.selectExpr(
-        "model_name", f"stack({len(lines)}, {cells}) AS (report_line, precision, recall, f1, support)"
-    )
+    columns = ("report_line", "precision", "recall", "f1", "support")
+    lines = [dict(zip(columns, (text(name), *values))) for name, values in _report_lines().items()]
+    return stack(counts, ["model_name"], lines)
 
 
 def write_text_reports(counts: DataFrame, path: str) -> None:

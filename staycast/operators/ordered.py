@@ -49,7 +49,9 @@ def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     return running_totals(frame, keys, order, {name: "1"})
 
 
-def previous_values(frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def previous_values(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
     """Add, for each name in ``values``, its column in the group's previous row. The order must be ascending."""
     record = f"struct({', '.join(f'{column} AS {name}' for name, column in values.items())})"
     if is_small(frame):

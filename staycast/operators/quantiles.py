@@ -1,71 +1,90 @@
 """Exact quantiles without sorting the data or gathering a group's values.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task. Here a sketch with a guaranteed
-rank error brackets each wanted rank, and a second scan counts the values below the bracket and lists the few
-inside it. A bracket that is still too full is narrowed again, a thousandfold per scan.
+Spark's ``percentile`` keeps every distinct value of a group in one task. Here one scan counts the values in the cells
+of a logarithmic grid, and each further scan cuts the cell with the wanted rank into thousands of finer ones, until
+that rank falls on a known value. Amounts of money take two scans however many there are, and no series more than five.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from staycast.functions.scalars import double
-from staycast.operators.frames import aggregate
+from staycast.operators.frames import aggregate, project, stack
 
-SKETCH_ACCURACY = 10_000
-MAX_LISTED_VALUES = 100_000
+# The logarithms of all doubles lie between -745 and 710, which bounds the first histogram of a series.
+CELLS_PER_LOG_UNIT = 64
+FINER_CELLS = 8192
 
 
-@dataclass(frozen=True)
-class Quantiles:
+class Quantiles(NamedTuple):
     """How many values a series has, and its quantiles, which are None if it has none."""
 
     count: int
     values: tuple[float | None, ...]
 
 
-@dataclass
-class _Bracket:
-    """A closed range that holds the values on both sides of ``position`` in a sorted series, counted from 0."""
+class _Span(NamedTuple):
+    """The values of a column from ``low`` to ``high``, both included."""
 
-    series: str
-    position: float
-    low: float
-    high: float
-    most_inside: float
+    column: str
+    low: float = -math.inf
+    high: float = math.inf
+
+    @property
+    def cell(self) -> str:
+        """An expression that rises with the value inside the span, and is null outside."""
+        column, low, high = self.column, double(self.low), double(self.high)
+        if math.isinf(self.low):
+            return f"signum({column}) * floor({CELLS_PER_LOG_UNIT} * (coalesce(ln(abs({column})), 0) + 746))"
+        place = f"floor(({column} - {low}) / ({high} - {low}) * {FINER_CELLS})"
+        return f"IF({column} BETWEEN {low} AND {high}, CAST({place} AS DOUBLE), NULL)"
+
+
+class _Histogram(NamedTuple):
+    """The occupied cells of a span in order: how many values each has, and the least and greatest of them."""
+
+    column: str
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def locate(self, rank: int) -> tuple[_Span, int]:
+        """The narrowest span known to hold the value of a rank, counted from 0, and its rank within that span."""
+        ends = np.cumsum(self.sizes)
+        cell = np.searchsorted(ends, rank, side="right")
+        inner_rank, low, high = rank - ends[cell] + self.sizes[cell], float(self.lows[cell]), float(self.highs[cell])
+        if inner_rank == 0:
+            high = low
+        elif inner_rank == self.sizes[cell] - 1:
+            low = high
+        return _Span(self.column, low, high), inner_rank
 
 
 def exact_quantiles(
-    frame: DataFrame,
-    series: Mapping[object, str],
-    shares: Sequence[float],
-    accuracy: int = SKETCH_ACCURACY,
-    max_listed: int = MAX_LISTED_VALUES,
-) -> dict[object, Quantiles]:
+    frame: DataFrame, series: Mapping[Hashable, str], shares: Sequence[float]
+) -> dict[Hashable, Quantiles]:
     """Linearly interpolated quantiles of each named expression, which must be finite or null."""
     columns = {key: f"series_{number}" for number, key in enumerate(series)}
-    values = frame.selectExpr(*[f"CAST({series[key]} AS DOUBLE) AS {column}" for key, column in columns.items()])
-    slack = 4 / accuracy
-    ends = ", ".join(double(min(max(share + side, 0), 1)) for share in shares for side in (-slack, slack))
-    sketched = values.selectExpr(
-        *[f"struct(count({name}), percentile_approx({name}, array({ends}), {accuracy}))" for name in columns.values()]
-    ).collect()[0]
-
-    brackets = {}
-    for key, (count, bounds) in zip(series, sketched):
-        for number, share in enumerate(shares if count else ()):
-            low, high = bounds[2 * number : 2 * number + 2]
-            brackets[key, number] = _Bracket(columns[key], share * (count - 1), low, high, 3 * slack * count)
-    while crowded := [bracket for bracket in brackets.values() if bracket.most_inside > max_listed]:
-        _narrow(values, crowded, accuracy)
-    found = dict(zip(brackets, _resolve(values, list(brackets.values()))))
-    return {
-        key: Quantiles(count, tuple(found.get((key, number)) for number in range(len(shares))))
-        for key, (count, _) in zip(series, sketched)
-    }
+    values = project(frame, **{column: f"CAST({series[key]} AS DOUBLE)" for key, column in columns.items()})
+    coarse = dict(zip(series, _histograms(values, [_Span(column) for column in columns.values()])))
+    counts = {key: int(histogram.sizes.sum()) for key, histogram in coarse.items()}
+    positions = {key: [share * (count - 1) for share in shares] for key, count in counts.items() if count}
+    ranks = [(key, rounded(at)) for key in positions for at in positions[key] for rounded in (math.floor, math.ceil)]
+    places = {(key, rank): coarse[key].locate(rank) for key, rank in ranks}
+    while spans := sorted({span for span, _ in places.values() if span.low < span.high}):
+        finer = dict(zip(spans, _histograms(values, spans)))
+        places |= {wanted: finer[span].locate(rank) for wanted, (span, rank) in places.items() if span in finer}
+
+    def value_at(key: Hashable, position: float) -> float:
+        lower, upper = (places[key, rounded(position)][0].low for rounded in (math.floor, math.ceil))
+        return lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1)
+
+    found = {key: tuple(value_at(key, position) for position in positions[key]) for key in positions}
+    return {key: Quantiles(count, found.get(key, (None,) * len(shares))) for key, count in counts.items()}
 
 
 def exact_medians(frame: DataFrame, *series: str) -> list[float | None]:
@@ -73,49 +92,10 @@ def exact_medians(frame: DataFrame, *series: str) -> list[float | None]:
     return [found.values[0] for found in exact_quantiles(frame, dict(enumerate(series)), [0.5]).values()]
 
 
-def _narrow(values: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
-    """Tighten brackets with a sketch of only the values strictly inside them."""
-    inner = [f"IF({b.series} > {double(b.low)} AND {b.series} < {double(b.high)}, {b.series}, NULL)" for b in brackets]
-    counted = values.selectExpr(
-        *[f"struct(count_if({b.series} <= {double(b.low)}), count({value}))" for b, value in zip(brackets, inner)]
-    ).collect()[0]
-    slack = 4 / accuracy
-    shares = [
-        ((bracket.position - before - 1) / max(inside, 1) - slack, (bracket.position - before + 2) / max(inside, 1) + slack)
-        for bracket, (before, inside) in zip(brackets, counted)
-    ]
-    sketched = values.selectExpr(
-        *[
-            f"percentile_approx({value}, array({', '.join(map(double, np.clip(pair, 0, 1)))}), {accuracy})"
-            for value, pair in zip(inner, shares)
-        ]
-    ).collect()[0]
-    for bracket, (_, inside), (low_share, high_share), bounds in zip(brackets, counted, shares, sketched):
-        if inside and low_share > 0:
-            bracket.low = bounds[0]
-        if inside and high_share < 1:
-            bracket.high = bounds[1]
-        bracket.most_inside = 3 * slack * inside
-
-
-def _resolve(values: DataFrame, brackets: list[_Bracket]) -> list[float]:
-    """Count each distinct value inside the brackets, with one more cell for all below and one for all above."""
-    if not brackets:
-        return []
-    cells = ", ".join(
-        f"{number}, {b.series}, CASE WHEN {b.series} < {double(b.low)} THEN {double(-math.inf)} "
-        f"WHEN {b.series} > {double(b.high)} THEN {double(math.inf)} ELSE {b.series} END"
-        for number, b in enumerate(brackets)
-    )
-    stacked = values.selectExpr(f"stack({len(brackets)}, {cells}) AS (bracket, value, cell)").where("value IS NOT NULL")
-    # In a short series a wanted value can lie just outside its bracket, so the outer cells keep their nearest value.
-    nearest = f"IF(cell = {double(-math.inf)}, max(value), min(value))"
-    listed = aggregate(stacked, ["bracket", "cell"], n="count(*)", nearest=nearest).toArrow().sort_by("cell")
-    owner, counts, cell_values = (listed[name].to_numpy() for name in ("bracket", "n", "nearest"))
-    found = []
-    for number, bracket in enumerate(brackets):
-        own, ranks = owner == number, [math.floor(bracket.position), math.ceil(bracket.position)]
-        lower, upper = cell_values[own][np.searchsorted(np.cumsum(counts[own]), ranks, side="right")]
-        fraction = bracket.position - ranks[0]
-        found.append(float(lower if lower == upper else lower * (1 - fraction) + upper * fraction))
-    return found
+def _histograms(values: DataFrame, spans: Sequence[_Span]) -> list[_Histogram]:
+    """The histogram of each span, all in one scan."""
+    placed = [{"span": str(number), "value": span.column, "cell": span.cell} for number, span in enumerate(spans)]
+    cells = stack(values, [], placed).where("cell IS NOT NULL")
+    counted = aggregate(cells, ["span", "cell"], size="count(*)", low="min(value)", high="max(value)").toArrow()
+    owner, *measures = (counted.sort_by("cell")[name].to_numpy() for name in ("span", "size", "low", "high"))
+    return [_Histogram(span.column, *[each[owner == number] for each in measures]) for number, span in enumerate(spans)]

@@ -12,5 +12,5 @@ SELECT row_key, label, source_column, stored,
         'online_backup', 'device_protection', 'tech_support', 'streaming_tv', 'streaming_movies', 'contract',
         'paperless_billing', 'payment_method', 'tenure_group'
     ], source_column) AS input_no,
-    CASE WHEN stored IN ('No internet service', 'No phone service') THEN 'No' ELSE coalesce(stored, 'nan') END AS category
+    if(stored IN ('No internet service', 'No phone service'), 'No', coalesce(stored, 'nan')) AS category
 FROM cells

@@ -1,7 +1,7 @@
 -- The label and inputs of `records`, which have the columns of an account. Totals are not filled yet.
 WITH spelled AS (
     SELECT *,
-        CASE WHEN regexp_full_match(total_charges, '[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*')
+        CASE WHEN trim(total_charges, e' \t\r\n') SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
             THEN TRY_CAST(trim(total_charges, e' \t\r\n') AS DOUBLE) END AS total_number
     FROM records
 )

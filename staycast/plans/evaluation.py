@@ -8,8 +8,9 @@ from staycast.functions.scalars import is_finite
 from staycast.models.scoring import score_with_all
 from staycast.models.store import SavedModels
 from staycast.operators import metrics
-from staycast.operators.frames import aggregate, derive, stack
+from staycast.operators.frames import aggregate, derive, project, stack
 from staycast.operators.inputs import account_inputs
+from staycast.operators.ordered import first_rows
 from staycast.runtime import materialize, spread
 from staycast.sources.tables import read_table, write_table
 from staycast.sources.versions import job_output
@@ -41,7 +42,37 @@ def roc_auc_approx(spark: SparkSession, data_dir: str, tolerance: float = 0.001)
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves, to choose a cut-off for retention offers."""
-    return metrics.threshold_curve(_held_out_scores(spark, data_dir), ["model_name"])
+    points = metrics.threshold_curve(_held_out_scores(spark, data_dir), ["model_name"])
+    return points.selectExpr("model_name", "threshold", "tp", "fp", "recall", "false_positive_rate", "precision")
+
+
+def best_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model, the probability from which on churn should be predicted to get the best F1."""
+    points = metrics.threshold_curve(_held_out_scores(spark, data_dir), ["model_name"])
+    points = derive(points, f1="2 * tp / (tp + fp + all_churned)")
+    best = first_rows(points, ["model_name"], ["f1 DESC", "threshold DESC"])
+    return best.selectExpr("model_name", "threshold", "tp + fp AS n_flagged", "precision", "recall", "f1")
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leavers a campaign reaches if it calls each model's riskiest 10%, 20% and so on, to size its budget.
+
+    Where a decile ends among equal scores, it gets its share of the leavers among them.
+    """
+    points = metrics.threshold_curve(_held_out_scores(spark, data_dir), ["model_name"])
+    calls = "decile * (all_churned + all_stayed) / 10"
+    deciles = derive(derive(points, decile="explode(sequence(1, 10))"), n_called=calls)
+    ends = deciles.where("tp + fp - churned - stayed < n_called AND n_called <= tp + fp")
+    return project(
+        derive(ends, n_reached="tp - churned * (tp + fp - n_called) / (churned + stayed)"),
+        "model_name",
+        "decile",
+        "threshold",
+        "n_called",
+        "n_reached",
+        share_reached="try_divide(n_reached, all_churned)",
+        lift="try_divide(n_reached, all_churned) * 10 / decile",
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +120,7 @@ def metrics_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Measure each saved model on today's accounts, to see whether it is time to train again."""
-    inputs = account_inputs(spread(read_table(spark, data_dir, "accounts"), "customer_id"))
+    inputs = account_inputs(spread(read_table(spark, data_dir, "accounts")))
     scores = score_with_all(inputs, SavedModels.load(spark, models_dir or data_dir), ["label"])
     quality = metrics.classifier_metrics(scores, ["model_name"])
     return quality.selectExpr("model_name", *metrics.COUNTS, "accuracy", "f1", "auc")

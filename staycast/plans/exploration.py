@@ -12,7 +12,7 @@ from staycast.models.preprocessor import category_cells
 from staycast.operators.frames import aggregate, derive, project, stack
 from staycast.operators.inputs import account_inputs
 from staycast.operators.ordered import first_rows, row_numbers
-from staycast.operators.quantiles import SKETCH_ACCURACY, exact_medians, exact_quantiles
+from staycast.operators.quantiles import exact_medians, exact_quantiles
 from staycast.runtime import concurrently
 from staycast.schema import ACCOUNT_COLUMNS, CATEGORY_COLUMNS, CATEGORY_INPUTS
 from staycast.sources.tables import local_table, read_table, write_table
@@ -20,6 +20,7 @@ from staycast.sources.versions import job_output
 
 LABELS = (0, 1)
 QUARTILES = (25, 50, 75)
+SKETCH_ACCURACY = 5000
 
 # A value is an outlier if it lies beyond the box by more than this many box lengths, and a slack for rounding.
 FENCE_BOXES = 1.5
@@ -190,7 +191,7 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of tenure and charges per label from a sketch: one scan, and a rank error of about 0.01%."""
+    """Quartiles of tenure and charges per label from a sketch: one scan, and a rank error of at most 0.02%."""
     amounts = project(_labelled_accounts(spark, data_dir), "label", **_AMOUNTS)
     values = amounts.unpivot("label", list(_AMOUNTS), "column_name", "value").where("value IS NOT NULL")
     shares = ", ".join(double(percent / 100) for percent in QUARTILES)

@@ -37,7 +37,13 @@ def beeswarm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     leading = materialize(terms.leading_features(terms.feature_importance(explanations)))
     return project(
         terms.beeswarm_points(explanations, leading),
-        *("explanation_id", "feature", "model_name", "customer_id", "importance_rank", "feature_value", "phi"),
+        "explanation_id",
+        "feature",
+        "model_name",
+        "customer_id",
+        "importance_rank",
+        "feature_value",
+        "phi",
     )
 
 
@@ -54,7 +60,11 @@ def attribution_matrix_export(
     names = Preprocessor.load(spark, models_dir or data_dir).names
     matrix = project(
         terms.with_phi_array(read_table(spark, data_dir, "explanations"), names),
-        *("explanation_id", "model_name", "customer_id", "base_value", "phi"),
+        "explanation_id",
+        "model_name",
+        "customer_id",
+        "base_value",
+        "phi",
         n_present="size(array_compact(phi))",
     )
     with job_output(spark, out_dir, "attribution-matrices").publish() as folder:

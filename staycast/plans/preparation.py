@@ -139,11 +139,11 @@ def feature_covariance(spark: SparkSession, data_dir: str, models_dir: str | Non
 
 
 def encode_accounts(accounts: DataFrame, with_folds: bool = False) -> tuple[Preprocessor, DataFrame]:
-    """Fit a preprocessor on raw accounts, and give their ``customer_id``, ``label``, ``features`` and maybe ``fold``."""
+    """Fit a preprocessor on raw accounts; give it and their ``customer_id``, ``label``, ``features`` and ``fold``."""
     preprocessor = Preprocessor.fit(account_inputs(accounts))
     if with_folds:
         accounts = assign_folds(derive(accounts, label=LABEL))
-    encoded = preprocessor.encode(account_inputs(spread(accounts, "customer_id")))
+    encoded = preprocessor.encode(account_inputs(spread(accounts)))
     return preprocessor, encoded.selectExpr("customer_id", "label", "features", *["fold"] * with_folds)
 
 

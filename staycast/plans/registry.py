@@ -84,7 +84,13 @@ def production_models(spark: SparkSession, data_dir: str, registry_dir: str | No
     described = served.join(all_runs.select("run_id", "model_name"), "run_id", "left").join(aucs, "run_id", "left")
     return project(
         described.join(best, "experiment", "left"),
-        *("experiment", "version_no", "n_production", "run_id", "model_name", "auc", "best_auc"),
+        "experiment",
+        "version_no",
+        "n_production",
+        "run_id",
+        "model_name",
+        "auc",
+        "best_auc",
         is_behind="coalesce(best_auc > auc, FALSE)",
     )
 
@@ -113,7 +119,11 @@ def _number_versions(chosen: DataFrame, registry: DataFrame) -> DataFrame:
         END"""
     return project(
         derive(chosen.join(standing, "experiment", "left"), outcome=outcome),
-        *("experiment", "session_id", "outcome", "run_id", "model_name"),
+        "experiment",
+        "session_id",
+        "outcome",
+        "run_id",
+        "model_name",
         version_no="CASE outcome WHEN 'promoted' THEN coalesce(highest, 0) + 1 WHEN 'unchanged' THEN highest END",
         n_archived="IF(outcome = 'promoted', coalesce(n_production, 0), 0)",
     )
@@ -130,7 +140,9 @@ def _promote(registry: DataFrame, promotions: DataFrame, listed_runs: DataFrame,
     )
     new = project(
         promoted,
-        *("experiment", "version_no", "run_id"),
+        "experiment",
+        "version_no",
+        "run_id",
         created_at="convert_timezone('UTC', localtimestamp())",
         algorithm="model_name",
         is_new="TRUE",

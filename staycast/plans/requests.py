@@ -6,7 +6,7 @@ and only then drops the copies, so that the shuffle carries narrow rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.customers import FORM_HIGH_VALUE_CHARGE, high_value, plain_no, revenue_per_month
+from staycast.functions.customers import FORM_HIGH_VALUE_CHARGE, REQUEST_DAY, high_value, plain_no, revenue_per_month
 from staycast.functions.risk import RETENTION_SCORE, percent_text, risk_tier
 from staycast.functions.scalars import finite, name_at
 from staycast.models.preprocessor import Preprocessor, category_cells
@@ -81,7 +81,7 @@ def unseen_categories(spark: SparkSession, data_dir: str, models_dir: str | None
 def score_requests_batch(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Answer each stored request with the model it chose, as the form displays it. An unknown model gives nulls."""
     saved = SavedModels.load(spark, models_dir or data_dir)
-    scored = score_with_chosen(request_inputs(spread(read_table(spark, data_dir, "score_requests"), "request_id")), saved)
+    scored = score_with_chosen(request_inputs(spread(read_table(spark, data_dir, "score_requests"))), saved)
     return derive(
         without_copies(scored.select("request_id", "model_name", "probability")),
         risk_tier=risk_tier(),
@@ -100,7 +100,7 @@ def approx_customers_by_tier(
         score_with(request_inputs(read_table(spark, data_dir, "score_requests")), saved, model_name),
         "request_id",
         "probability",
-        request_day="CAST(requested_at AS DATE)",
+        request_day=REQUEST_DAY,
         customer="IF(customer_id IS NULL, NULL, xxhash64(customer_id))",
     )
     return aggregate(

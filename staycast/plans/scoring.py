@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.customers import FORM_HIGH_VALUE_CHARGE, high_value
-from staycast.functions.risk import IS_HIGH_RISK, PREDICTION, PREDICTS_CHURN, RETENTION_SCORE, RISK_TIERS, risk_tier
+from staycast.functions.risk import IS_HIGH_RISK, PREDICTION, PREDICTS_CHURN, RETENTION_SCORE, RISK_TIERS
 from staycast.functions.scalars import finite
 from staycast.models.scoring import score_with, score_with_all
 from staycast.models.store import DEFAULT_MODEL, SavedModels
@@ -40,7 +40,11 @@ def score_uploaded_csv(
     parsed = parse_account_lines(read_table(spark, data_dir, "account_lines"))
     predictions = project(
         score_with(account_inputs(valid_records(parsed)), saved, model_name),
-        *("line_id", "file_name", "customer_id", "probability", "risk_tier"),
+        "line_id",
+        "file_name",
+        "customer_id",
+        "probability",
+        "risk_tier",
         retention_score=RETENTION_SCORE,
     )
     with job_output(spark, out_dir, "predictions").publish() as folder:
@@ -71,14 +75,14 @@ def top_risk_customers(
     """The retention call list: per contract, the remaining customers who are most likely to leave."""
     scores = _remaining_customers(spark, data_dir, models_dir, model_name)
     order = ["probability DESC", "customer_id"]
-    ranked = top_rows(scores.select("contract", "customer_id", "probability"), ["contract"], order, per_contract, "rank")
-    return ranked.selectExpr("contract", "rank AS risk_rank", "customer_id", "probability", f"{risk_tier()} AS risk_tier")
+    ranked = top_rows(scores, ["contract"], order, per_contract, "risk_rank")
+    return ranked.selectExpr("contract", "risk_rank", "customer_id", "probability", "risk_tier")
 
 
 def risk_by_segment(
     spark: SparkSession, data_dir: str, models_dir: str | None = None, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Expected leavers and monthly charges at risk among remaining customers, by contract and tenure, with subtotals."""
+    """Expected leavers and monthly charges at risk among remaining customers, by contract and tenure, with totals."""
     measures = {
         "n_accounts": "count(*)",
         "n_high_risk": f"count_if({IS_HIGH_RISK})",
@@ -121,7 +125,7 @@ def training_serving_skew(
 
 
 def _scores_of_all_models(spark: SparkSession, data_dir: str, saved: SavedModels) -> DataFrame:
-    accounts = spread(read_table(spark, data_dir, "accounts"), "customer_id")
+    accounts = spread(read_table(spark, data_dir, "accounts"))
     return score_with_all(account_inputs(accounts), saved, ["customer_id"])
 
 

@@ -10,7 +10,8 @@ FROM classes
 UNION ALL
 SELECT model_name, 'accuracy', NULL, NULL, accuracy, n_scored FROM quality
 UNION ALL
-SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY model_name
+SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT
+FROM classes GROUP BY model_name
 UNION ALL
 SELECT model_name, 'weighted avg', weighted_avg(precision, support), weighted_avg(recall, support),
     weighted_avg(f1, support), sum(support)::BIGINT

@@ -1,7 +1,9 @@
 WITH inputs AS $account_inputs,
 missing AS (
-    SELECT customer_id, 20 - count(cell) FILTER (name != 'monthly_charges' OR isfinite(TRY_CAST(cell AS DOUBLE))) AS n_missing
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM accounts) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (customer_id))))
+    SELECT customer_id,
+        20 - count(cell) FILTER (name != 'monthly_charges' OR isfinite(TRY_CAST(cell AS DOUBLE))) AS n_missing
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM accounts)
+    UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (customer_id))))
     GROUP BY customer_id
 ),
 contracts AS (

@@ -6,7 +6,7 @@ cells AS (
 ),
 measured AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_pairs,
-        CASE WHEN count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 THEN corr(a.value, b.value) END AS correlation
+        if(count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1, corr(a.value, b.value), NULL) AS correlation
     FROM cells a JOIN cells b USING (customer_id)
     GROUP BY ALL
 )

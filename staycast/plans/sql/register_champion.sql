@@ -5,6 +5,7 @@ SELECT experiment, version_no, run_id,
     NULL AS algorithm, false AS is_new
 FROM model_versions
 UNION ALL
-SELECT experiment, 1 + coalesce((SELECT max(version_no) FROM model_versions WHERE experiment = champions.experiment), 0),
+SELECT experiment,
+    1 + coalesce((SELECT max(version_no) FROM model_versions WHERE experiment = champions.experiment), 0),
     run_id, 'Production', model_name, true
 FROM champions

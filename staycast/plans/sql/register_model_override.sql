@@ -2,7 +2,7 @@ WITH finished AS (FROM training_runs WHERE run_status = 'FINISHED'),
 sessions AS (SELECT experiment, max(session_id) AS session_id FROM finished GROUP BY experiment),
 chosen AS (
     SELECT experiment, run_id, model_name,
-        1 + coalesce((SELECT max(version_no) FROM model_versions WHERE experiment = finished.experiment), 0) AS version_no,
+        (SELECT 1 + coalesce(max(version_no), 0) FROM model_versions WHERE experiment = finished.experiment) version_no,
         (SELECT count(*) FROM model_versions WHERE experiment = finished.experiment AND model_stage = 'Production') AS n
     FROM finished JOIN sessions USING (experiment, session_id)
     WHERE lower(model_name) = 'random_forest'

@@ -1,7 +1,9 @@
 WITH as_stored AS $account_inputs,
 training AS (WITH inputs AS (FROM as_stored) FROM $linear_scores),
 serving AS (
-    WITH inputs AS (SELECT * REPLACE (coalesce(total_charges, monthly_charges * tenure) AS total_charges) FROM as_stored),
+    WITH inputs AS (
+        SELECT * REPLACE (coalesce(total_charges, monthly_charges * tenure) AS total_charges) FROM as_stored
+    ),
     left_unset AS (FROM $category_cells WHERE stored IN ('No internet service', 'No phone service')),
     scored AS (
         SELECT row_key, 1 / (1 + exp(-intercept - sum(weight * value))) AS probability

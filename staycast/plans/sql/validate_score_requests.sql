@@ -1,10 +1,12 @@
 WITH inputs AS $request_inputs,
 numbers AS (
     SELECT request_id, unnest(['tenure', 'monthly_charges', 'total_charges']) AS column_name,
-        unnest([tenure, monthly_charges, total_charges]) AS value, unnest([0, 18, 0]) AS low, unnest([72, 120, 9000]) AS high
+        unnest([tenure, monthly_charges, total_charges]) AS value,
+        unnest([0, 18, 0]) AS low, unnest([72, 120, 9000]) AS high
     FROM score_requests
 )
-SELECT request_id, column_name, 'out_of_range' AS problem FROM numbers WHERE isfinite(value) AND (value < low OR value > high)
+SELECT request_id, column_name, 'out_of_range' AS problem FROM numbers
+WHERE isfinite(value) AND (value < low OR value > high)
 UNION
 SELECT request_id, column_name, 'missing' FROM numbers
 WHERE NOT coalesce(isfinite(value), false) AND column_name != 'total_charges'

@@ -1,6 +1,5 @@
 """Session-level services: the shared scratch folder, lineage cuts, size checks and concurrent actions."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,8 +11,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from importlib import resources
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.sources import files
@@ -128,32 +128,24 @@ def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
 @_once_per_application
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not the executors have it installed."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), f"{__package__}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w") as archive:
         for name, source in _modules(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    path = f"{scratch_path(spark)}.zip"
-    files.create(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(str(path))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of all that a frame reads. A source of unknown size counts as huge."""
+def is_small(frame: DataFrame, tasks: int = 1) -> bool:
+    """Whether a frame reads so little that all of it fits this many tasks. A source of unknown size counts as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return size <= tasks * int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame reads so little that any one group of it fits a task."""
-    return input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Use all cores for heavy per-row work. Only input too small to be split by the scan is shuffled."""
+def spread(frame: DataFrame) -> DataFrame:
+    """Use all cores for heavy per-row work. Only input of a few small files, which a scan cannot split, is shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or input_bytes(frame) > cores * SMALL_INPUT_BYTES:
-        return frame
-    return frame.repartition(cores, key)
+    return frame.repartition(cores) if is_small(frame, cores) and len(frame.inputFiles()) < cores else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:

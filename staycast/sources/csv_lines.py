@@ -39,7 +39,8 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
              ELSE 'valid'
         END"""
     split = derive_once(lines, "fields", f"transform({_FIELDS}, field -> IF(field = '', NULL, field))")
-    typed = derive_once(split, "numbers", f"struct({', '.join(f'{value} AS {name}' for name, value in numbers.items())})")
+    read_numbers = ", ".join(f"{value} AS {name}" for name, value in numbers.items())
+    typed = derive_once(split, "numbers", f"struct({read_numbers})")
     columns = cells | {name: f"numbers.{name}" for name in numbers}
     return project(derive_once(typed, "line_kind", line_kind), *lines.columns, "line_kind", **columns)
 

@@ -24,14 +24,10 @@ def names_descending(spark: SparkSession, folder: str, glob: str) -> Iterator[st
     return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or ()))
 
 
-def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Write a small new file. Fails if the path is taken."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file. Fails if the path is taken."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
+    file_system.create(location, False).close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -53,12 +53,13 @@ class Versions:
             folder = newest
         else:
             folder = version_folder(self.root, version_number(newest) + 1 if newest else 1)
-            files.create(self.spark, f"{folder}/{_STARTED}")
+            files.create_marker(self.spark, f"{folder}/{_STARTED}")
         yield folder
-        files.create(self.spark, f"{folder}/{_COMPLETE}")
+        files.create_marker(self.spark, f"{folder}/{_COMPLETE}")
 
     def _begun(self) -> Iterator[str]:
-        return (f"{self.root}/{name}" for name in files.names_descending(self.spark, self.root, "v" + "[0-9]" * _DIGITS))
+        names = files.names_descending(self.spark, self.root, "v" + "[0-9]" * _DIGITS)
+        return (f"{self.root}/{name}" for name in names)
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/{_COMPLETE}")

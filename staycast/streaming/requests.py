@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.customers import revenue_per_month
+from staycast.functions.customers import REQUEST_DAY, REQUEST_HOUR, revenue_per_month
 from staycast.functions.risk import risk_tier
 from staycast.functions.scalars import name_at, number_at
 from staycast.models.preprocessor import Preprocessor
@@ -19,9 +19,6 @@ from staycast.sources.versions import job_output
 from staycast.streaming.batches import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 from staycast.streaming.sinks import BatchTable
 
-# Built from the date and hour as stored, because ``date_trunc`` would go through the session's time zone.
-_HOUR_START = "CAST(CAST(requested_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(requested_at))"
-
 _TIER_LINKS = (
     "request_id bigint, customer_id string, previous_request_id bigint, previous_tier string, risk_tier string, "
     "batch_id bigint"
@@ -36,7 +33,11 @@ def score_request_stream(
     inputs = request_inputs(read_stream(spark, data_dir, "score_requests", pace))
     answers = project(
         score_with_chosen(inputs, SavedModels.load(spark, models_dir or data_dir)),
-        *("request_id", "customer_id", "requested_at", "model_name", "probability"),
+        "request_id",
+        "customer_id",
+        "requested_at",
+        "model_name",
+        "probability",
         model_choice="IF(model_name IS NULL, model_choice, NULL)",
     )
 
@@ -73,7 +74,10 @@ def stream_latest_risk(
     run_stream(requests, root, pace, table.add)
     return project(
         table.read(),
-        *("customer_id", "request_id", "requested_at", "probability"),
+        "customer_id",
+        "request_id",
+        "requested_at",
+        "probability",
         risk_tier=risk_tier(),
         n_requests="n_requests",
     )
@@ -92,7 +96,7 @@ def stream_hourly_risk(
     scored = _scored_requests(spark, data_dir, models_dir, model_name, pace)
     requests = project(
         first_arrivals(scored.select("request_id", "requested_at", "probability")),
-        hour_start=_HOUR_START,
+        hour_start=REQUEST_HOUR,
         risk_tier=risk_tier(),
         n_requests="1L",
         probability_sum="probability",
@@ -142,7 +146,7 @@ def stream_input_drift(
     root, keys = job_output(spark, out_dir, "input-drift").root, ["request_day", "input_no"]
     preprocessor = Preprocessor.load(spark, models_dir or data_dir)
     inputs = request_inputs(read_stream(spark, data_dir, "score_requests", pace))
-    inputs = derive(inputs, request_day="CAST(requested_at AS DATE)", revenue_per_month=revenue_per_month("total_charges"))
+    inputs = derive(inputs, request_day=REQUEST_DAY, revenue_per_month=revenue_per_month("total_charges"))
     requests = first_arrivals(inputs.selectExpr("request_id", "request_day", *NUMERIC_INPUTS))
     values = requests.selectExpr("request_day", f"posexplode(array({', '.join(NUMERIC_INPUTS)})) AS (input_no, value)")
 
@@ -160,7 +164,8 @@ def stream_input_drift(
     table = BatchTable(spark, f"{root}/input_drift", schema, pool)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.add(aggregate(batch, keys, n_values="count(value)", mean="avg(value)", variance="var_pop(value)"), batch_id)
+        moments = aggregate(batch, keys, n_values="count(value)", mean="avg(value)", variance="var_pop(value)")
+        table.add(moments, batch_id)
 
     run_stream(values, root, pace, write_batch)
     fitted = [preprocessor.features_of(name)[0] for name in NUMERIC_INPUTS]
@@ -200,7 +205,8 @@ def _revised_links(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     Of a customer's history, only the last request before their oldest new one and those after it are sorted again.
     """
     own = earlier.join(aggregate(arrived, ["customer_id"], since="min(requested_at)"), "customer_id")
-    last_before = first_rows(own.where("requested_at < since"), ["customer_id"], ["requested_at DESC", "request_id DESC"])
+    before = own.where("requested_at < since")
+    last_before = first_rows(before, ["customer_id"], ["requested_at DESC", "request_id DESC"])
     around = last_before.union(own.where("requested_at >= since")).drop("since")
     linked = previous_values(
         derive(arrived, is_new="TRUE").unionByName(derive(around, is_new="FALSE")),

@@ -49,7 +49,9 @@ class BatchTable:
             rows.write.parquet(f"{folder}/{kind}_{batch_id}")
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else local_table(self.spark, [], self.schema)
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
     def _parts(self, before_batch: float) -> list[str]:
         """The folders that hold the earlier batches, newest first."""

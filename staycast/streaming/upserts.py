@@ -34,7 +34,9 @@ def stream_feature_upsert(
     return table.read().drop("changed_at")
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_run_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the current value of every run's metrics while the log arrives. A late entry never replaces a newer one."""
     root = job_output(spark, out_dir, "current-metrics").root
     entries = usable_entries(read_stream(spark, data_dir, "run_metrics", pace))

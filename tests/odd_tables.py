@@ -205,7 +205,7 @@ def _explanations(draw: random.Random) -> list[dict]:
 
 
 def _runs(draw: random.Random) -> list[dict]:
-    params = [{"param": "b", "param_value": None}, {"param": "a b", "param_value": "1"}, {"param": "a", "param_value": ""}]
+    params = [{"param": name, "param_value": value} for name, value in {"b": None, "a b": "1", "a": ""}.items()]
     tags = [{"tag": "Dataset", "tag_value": "other"}, {"tag": "dataset", "tag_value": "extract"}]
     return [
         run(

@@ -72,7 +72,8 @@ def test_tree_attributions_are_exact(spark, make_dir, job, family):
         saved_trees=[{"tree_id": -n, "model_name": "Random_Forest", "nodes": nodes} for n, nodes in enumerate(trees)],
     )
     found = job(spark, folder).toPandas()
-    features, phi = (found.pivot(index="customer_id", columns="feature", values=name) for name in ("feature_value", "phi"))
+    by_customer = found.pivot(index="customer_id", columns="feature")
+    features, phi = by_customer.feature_value, by_customer.phi
 
     def worth(known: frozenset):
         total = sum(expected_value(nodes, features, known) for nodes in trees)
@@ -106,13 +107,14 @@ def test_correlated_attributions_are_near_the_exact_ones(spark):
 def test_correlated_attributions_add_up_like_independent_ones(spark, odd_dir):
     correlated = explanation.linear_attributions_correlated(spark, odd_dir).toPandas()
     independent = defined("linear_attributions", odd_dir).to_pandas()
-    totals = [each.groupby("customer_id")[["feature_value", "phi", "base_value"]].sum() for each in (correlated, independent)]
+    totals = [each.groupby("customer_id").sum(numeric_only=True) for each in (correlated, independent)]
     np.testing.assert_allclose(*totals, atol=1e-6)
 
 
 def test_the_explanation_job_accounts_for_every_score(spark, odd_dir, out_dir):
     strongest = explanation.explain_saved_models(spark, odd_dir, out_dir)
-    assert_same_rows(strongest, attribution_top_features(spark, out_dir).where("importance_rank <= 10").drop("n_values"))
+    from_stored = attribution_top_features(spark, out_dir)
+    assert_same_rows(strongest, from_stored.where("importance_rank <= 10").drop("n_values"))
 
     scores = defined("score_accounts", odd_dir).to_pandas()
     ends = written(spark, out_dir, "waterfall").where("step_no = 1").toPandas().merge(scores, how="outer")

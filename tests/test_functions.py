@@ -49,7 +49,8 @@ def test_preparation_of_hand_worked_accounts(spark, make_dir):
             for number, (tenure, charge, total) in enumerate(cells)
         ]
     )
-    cleaned, derived = (job(spark, folder).orderBy("customer_id").toPandas() for job in (clean_accounts, engineer_features))
+    cleaned = clean_accounts(spark, folder).orderBy("customer_id").toPandas()
+    derived = engineer_features(spark, folder).orderBy("customer_id").toPandas()
     assert cleaned.total_charges.tolist() == [3965, 840, 260, 4320, 6000, 3965]
     assert derived.high_value.tolist() == [0, 1, 0, 1, 1, 0]
-    assert derived.revenue_per_month.tolist() == pytest.approx([3965, 64.615385, 18.571429, 88.163265, 98.360656, 63.951613])
+    assert derived.revenue_per_month.round(4).tolist() == [3965, 64.6154, 18.5714, 88.1633, 98.3607, 63.9516]

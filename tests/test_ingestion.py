@@ -19,14 +19,16 @@ def test_a_rerun_ingests_only_new_lines(spark, make_dir, out_dir):
 
     add_file(folder, "account_lines", numbered_lines([good, "too,short"], first=5))
     assert_same_rows(ingestion.ingest_account_csv(spark, folder, out_dir), defined("ingest_account_csv", folder))
-    assert [row.line_id for name in ("accounts", "quarantine") for row in written(spark, out_dir, name).collect()] == [5, 6]
+    assert written(spark, out_dir, "accounts").select("line_id").collect() == [(5,)]
+    assert written(spark, out_dir, "quarantine").select("line_id", "reason").collect() == [(6, "field_count")]
 
 
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, make_dir, odd_dir, out_dir):
     tables = all_tables()
     updates = sorted(tables["account_updates"], key=lambda update: update["changed_at"], reverse=True)
     for lot in (updates[:100], updates[100:], updates[::2]):
-        merged = ingestion.merge_account_updates(spark, make_dir(accounts=tables["accounts"], account_updates=lot), out_dir)
+        folder = make_dir(accounts=tables["accounts"], account_updates=lot)
+        merged = ingestion.merge_account_updates(spark, folder, out_dir)
     assert_same_rows(merged, defined("merge_account_updates", odd_dir))
     assert clean_accounts(spark, out_dir).count() == merged.count()
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 
+from staycast.operators.frames import project
 from staycast.plans.exploration import explore_accounts
 from staycast.plans.importance import attribution_matrix_export
 from staycast.plans.preparation import apply_saved_preprocessor, build_feature_store
@@ -36,7 +37,7 @@ def test_a_rerun_replaces_the_feature_store_together_with_its_preprocessor(spark
     stored = written(spark, out_dir, "features")
     encoded_again = apply_saved_preprocessor(spark, odd_dir, models_dir=out_dir)
     assert_same_rows(encoded_again, stored.selectExpr("customer_id", "features", "0 AS n_unseen"), tolerance=0)
-    summary = stored.selectExpr("count(*) AS n_accounts", "max(size(features)) AS n_features", "avg(label) AS churn_rate")
+    summary = project(stored, n_accounts="count(*)", n_features="max(size(features))", churn_rate="avg(label)")
     assert_same_rows(written(spark, out_dir, "summary"), summary)
 
 

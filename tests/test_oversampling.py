@@ -50,7 +50,7 @@ def test_neighbours_of_the_rarer_label(spark, sample_dir, job, least_share):
     assert share_exact(job(spark, sample_dir).toPandas(), features_in(sample_dir).query("label == 1")) >= least_share
 
 
-@pytest.mark.parametrize(("churned", "n_pairs", "n_synthetic"), [(0, 0, 0), (1, 0, 0), (3, 6, 4), (5, 20, 0), (8, 2, 6)])
+@pytest.mark.parametrize("churned, n_pairs, n_synthetic", [(0, 0, 0), (1, 0, 0), (3, 6, 4), (5, 20, 0), (8, 2, 6)])
 def test_with_few_accounts_of_a_label(spark, make_dir, churned, n_pairs, n_synthetic):
     folder = make_dir(accounts=[account(str(n), tenure=n, churn="Yes" if n < churned else "No") for n in range(10)])
     assert minority_neighbours(spark, folder).count() == n_pairs

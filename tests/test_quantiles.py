@@ -18,19 +18,20 @@ def series_of_many_shapes() -> dict[str, np.ndarray]:
         "two_values": np.repeat([1.0, 9.0], 2000),
         "hot_value": np.append(np.zeros(2000), random.normal(size=4000)),
         "heavy_tails": random.standard_cauchy(5001),
+        "all_magnitudes": random.choice([-1, 1], 3001) * np.exp(random.uniform(-740, 700, 3001)),
+        "last_bits": np.append(1 + random.integers(0, 900, 2000) * 2.0**-52, 1 + 10.0 ** -np.arange(2, 13)),
     }
 
 
-@pytest.mark.parametrize("limits", [{}, {"accuracy": 100, "max_listed": 20}], ids=["listed", "narrowed"])
-def test_exact_quantiles_equal_those_of_a_sort(spark, either_size, limits):
+def test_exact_quantiles_equal_those_of_a_sort(spark):
     series = series_of_many_shapes()
     rows = pd.concat(pd.DataFrame({"name": name, "value": values}) for name, values in series.items())
     expressions = {name: f"IF(name = '{name}', value, NULL)" for name in [*series, "absent"]}
-    found = exact_quantiles(spark.createDataFrame(rows).repartition(5), expressions, SHARES, **limits)
+    found = exact_quantiles(spark.createDataFrame(rows).repartition(5), expressions, SHARES)
     assert (found["absent"].count, set(found["absent"].values)) == (0, {None})
     for name, values in series.items():
         assert found[name].count == len(values)
-        assert found[name].values == pytest.approx(np.quantile(values, SHARES), rel=1e-12)
+        assert found[name].values == pytest.approx(np.quantile(values, SHARES), rel=1e-15, abs=0)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

@@ -55,7 +55,8 @@ def test_a_late_request_moves_a_tier_change(spark, make_dir, out_dir, either_siz
 
 
 def test_requests_for_no_saved_model_are_quarantined_once(spark, make_dir, out_dir):
-    arriving = [request(1, "c", 0), *[request(2, "c", 0, model_choice="Other")] * 2, request(3, None, 0, model_choice=None)]
+    unknown = request(2, "c", 0, model_choice="Other")
+    arriving = [request(1, "c", 0), unknown, unknown, request(3, None, 0, model_choice=None)]
     scores = requests.score_request_stream(spark, make_dir(score_requests=arriving), out_dir)
     quarantine = BatchTable(spark, f"{out_dir}/quarantine", "request_id bigint, model_choice string").read()
     assert [row.request_id for row in scores.collect()] == [1]
