@@ -14,6 +14,16 @@ from staycast.runtime import start_session
 from staycast.streaming.batches import Pace
 
 _INPUTS = ("data_dir", "csv_path")
+_FOLDERS = {
+    "data_dir": "the folder of the input tables, or another job's output folder",
+    "csv_path": "a CSV file, or a folder of them",
+    "out_dir": "where to write; default: a new folder under spark.checkpoint.dir",
+    "models_dir": "where the preprocessor and models are saved; default: data_dir",
+    "store_dir": "a written feature store; default: build one",
+    "training_dir": "the output folder of training",
+    "runs_dir": "where the training runs are recorded; default: data_dir",
+    "registry_dir": "where the model registry is",
+}
 _OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
@@ -47,14 +57,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name in _INPUTS:
-        command.add_argument(parameter.name)
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.annotation is str and parameter.default is parameter.empty:
+        command.add_argument(parameter.name, help=_FOLDERS[parameter.name])
     elif parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="default: %(default)s")
         command.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
     elif parameter.annotation in _OPTION_TYPES:
-        option, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
-        command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        kind, purpose = _OPTION_TYPES[parameter.annotation], _FOLDERS.get(parameter.name, "default: %(default)s")
+        command.add_argument(option, type=kind, default=parameter.default, help=purpose)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -14,7 +14,7 @@ from staycast.models.classifiers import Classifier, LinearModel, TreeEnsemble
 from staycast.models.preprocessor import Preprocessor
 from staycast.runtime import concurrently
 from staycast.schema import TABLES
-from staycast.sources.tables import collect_bounded, local_table, read_table, write_table
+from staycast.sources.tables import collect_bounded, local_table, read_table, read_table_or_empty, write_table
 from staycast.sources.versions import current
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,8 @@ class SavedModels:
         )
         if absent := set(names) - {row["model_name"] for row in rows}:
             raise UnusableModel(f"No model is saved in {folder} as {', '.join(sorted(absent))}.")
+        if not (rows or family):
+            raise UnusableModel(f"No model is saved in {folder}.")
         nodes = _read_nodes(spark, folder, [row["model_name"] for row in rows if row["model_family"] != "linear"])
         classifiers = {}
         for row in rows:
@@ -116,7 +118,7 @@ def _node_lists(model: TreeEnsemble, names: list[str]) -> pa.Array:
 def _read_nodes(spark: SparkSession, folder: str, model_names: list[str]) -> pa.Table | None:
     if not model_names:
         return None
-    trees = read_table(spark, folder, "saved_trees").where(f"model_name IN ({texts(model_names)})")
+    trees = read_table_or_empty(spark, folder, "saved_trees").where(f"model_name IN ({texts(model_names)})")
     nodes = trees.selectExpr("model_name", "tree_id", "posexplode(nodes) AS (position, node)")
     flat = nodes.selectExpr("model_name", "tree_id", "position", "node.*")
     return collect_bounded(flat, MAX_TREE_NODES, "tree nodes")

@@ -27,8 +27,8 @@ NUMBERS, CATEGORIES = slice(0, N_NUMERIC), slice(N_NUMERIC, -1)
 MAX_CELLS = 1 << 19
 
 # Cuts are chosen on a sample with this many rows per future cell, and at most this many cells per task.
-_SAMPLE_PER_CELL = 48
-_CELLS_PER_TASK = 1024
+SAMPLE_PER_CELL = 48
+CELLS_PER_TASK = 1024
 _FRONTIER_ROWS = 1 << 16
 
 
@@ -103,12 +103,12 @@ def fit_cells(points: DataFrame, group_sizes: dict[int, int], cell_rows: int) ->
     tree = CellTree(np.full(n_roots, -1), np.zeros(n_roots), np.zeros(n_roots, dtype=np.int64))
     located, sizes = points.withColumn("cell", F.expr("CAST(search_group AS BIGINT)")), group_sizes
     while crowded := {cell: size for cell, size in sizes.items() if size > 2 * cell_rows}:
-        rates = [(cell, _SAMPLE_PER_CELL / max(cell_rows, size / _CELLS_PER_TASK)) for cell, size in crowded.items()]
+        rates = [(cell, SAMPLE_PER_CELL / max(cell_rows, size / CELLS_PER_TASK)) for cell, size in crowded.items()]
         sample = located.join(F.broadcast(local_table(points.sparkSession, rates, "cell bigint, rate double")), "cell")
         sample = sample.where(f"{random_share('cells', SEED + len(tree.column), 'id')} < rate")
         grown = sample.select("cell", "point", "rate").groupBy("cell").applyInArrow(_grow_branch, _BRANCH)
         tree = tree.graft({cell: CellTree(*map(np.array, nodes)) for cell, *nodes in grown.collect()})
-        if max(crowded.values()) <= cell_rows * _CELLS_PER_TASK:
+        if max(crowded.values()) <= cell_rows * CELLS_PER_TASK:
             break
         located = with_cells(points, tree)
         sizes = dict(aggregate(located, ["cell"], size="count(*)").collect())
@@ -120,7 +120,7 @@ _BRANCH = "cell bigint, column array<bigint>, value array<double>, left array<bi
 
 def _grow_branch(sample: pa.Table) -> pa.Table:
     points = to_matrix(sample["point"])
-    leaf_rows = _SAMPLE_PER_CELL / max(sample["rate"][0].as_py(), 1)
+    leaf_rows = SAMPLE_PER_CELL / max(sample["rate"][0].as_py(), 1)
     nodes, pending = [(-1, 0.0, 0)], [(0, points[np.argsort(points[:, -1])])]
     while pending:
         node, rows = pending.pop()

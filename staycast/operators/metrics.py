@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from staycast.functions.risk import CLASS_NAMES, PREDICTS_CHURN
-from staycast.functions.scalars import ratio_or_zero, text
+from staycast.functions.scalars import double, ratio_or_zero, text
 from staycast.operators.frames import aggregate, derive, over, stack
 from staycast.operators.ordered import running_totals
 from staycast.runtime import materialize
@@ -56,21 +56,20 @@ def binned_auc(scores: DataFrame, keys: Sequence[str], tolerance: float, bins_pe
     """``n_scored`` and an ``auc`` within ``tolerance`` of the exact one, from a histogram of the log-odds.
 
     The log-odds of a double lie between -745 and 37, which bounds the bins of a group. Only pairs inside a bin
-    of unequal scores are uncertain; a group where they could exceed the tolerance is ranked exactly instead.
+    of unequal scores are uncertain. If they could exceed the tolerance, a second scan ranks the crowded bins exactly:
+    those with more than that share of each label. All other bins together cannot exceed it.
     """
     odds = "least(greatest(probability, 4.9E-324D), 1D) / greatest(1 - greatest(probability, 0D), 1E-16D)"
     binned = derive(scores, bin=f"floor({bins_per_log_odds} * ln({odds}))")
-    bins = aggregate(binned, [*keys, "bin"], **_LABEL_COUNTS, mixed="min(probability) < max(probability)")
-    ranked = derive(bins, stayed_so_far=f"sum(stayed) {over(keys, ['bin'])}")
-    doubt = ratio_or_zero("sum(IF(mixed, churned / 2 * stayed, 0))", _PAIRS)
-    estimates = materialize(aggregate(ranked, keys, n_scored="sum(churned + stayed)", auc=_AUC, doubt=doubt))
-    columns = [*keys, "n_scored", "auc"]
-    certain = estimates.where(f"doubt <= {tolerance}").selectExpr(*columns)
-    doubtful = estimates.where(f"doubt > {tolerance}")
-    if doubtful.isEmpty():
-        return certain
-    exact = classifier_metrics(scores.join(doubtful, list(keys), "left_semi"), keys)
-    return certain.union(exact.selectExpr(*columns))
+    bins = aggregate(binned, [*keys, "bin"], **_LABEL_COUNTS, low="min(probability)", high="max(probability)")
+    crowded = " AND ".join(f"{name} > {double(tolerance)} * sum({name}) {over(keys)}" for name in _LABEL_COUNTS)
+    bins = materialize(derive(bins, stayed_so_far=f"sum(stayed) {over(keys, ['bin'])}", is_crowded=crowded))
+    doubt = ratio_or_zero("sum(IF(low < high, churned / 2 * stayed, 0))", _PAIRS)
+    estimates = aggregate(bins, keys, n_scored="sum(churned + stayed)", auc=_AUC, doubt=doubt)
+    if not estimates.where(f"doubt > {double(tolerance)}").isEmpty():
+        coarsened = derive(binned.join(bins, [*keys, "bin"]), probability="IF(is_crowded, probability, low)")
+        estimates = classifier_metrics(coarsened, keys)
+    return estimates.selectExpr(*keys, "n_scored", "auc")
 
 
 def threshold_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

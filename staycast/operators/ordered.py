@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.frames import aggregate, derive, over
-from staycast.runtime import is_small, materialize
+from staycast.runtime import is_small, materialize, shuffle_partitions
+
+# Up to this limit Spark trims every group before the shuffle, so a hot group costs no more than another.
+_LARGEST_TRIMMED_LIMIT = 1000
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows of each group, ranked from 1.
-
-    For limits up to 1000 Spark trims every group before the shuffle, so a hot group costs no more than another.
-    """
-    return derive(frame, **{rank: f"row_number() {over(keys, order)}"}).where(f"{rank} <= {limit}")
+    """The first ``limit`` rows of each group, ranked from 1."""
+    if limit <= _LARGEST_TRIMMED_LIMIT:
+        return derive(frame, **{rank: f"row_number() {over(keys, order)}"}).where(f"{rank} <= {limit}")
+    ranked = row_numbers(frame, keys, order, rank).where(f"{rank} <= {limit}")
+    return derive(ranked, **{rank: f"CAST({rank} AS INT)"})
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -73,7 +76,7 @@ def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 def _by_slice(sliced: DataFrame) -> DataFrame:
     """One slice per task. Hashing the slice numbers would give some tasks several and others none."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
 def _carry(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str], carried: Mapping[str, str]) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.frames import aggregate, derive, over
-from staycast.runtime import SEED
+from staycast.runtime import SEED, shuffle_partitions
 
 FOLDS = 5
-BUCKET_BITS = 13
+
+# There are some buckets for each shuffle partition, but never more than 2 to this power for each label.
+MAX_BUCKET_BITS = 19
 
 
 def random_bits(purpose: str, seed: int, *columns: str) -> str:
@@ -29,10 +31,11 @@ def assign_folds(frame: DataFrame, key: str = "customer_id", folds: int = FOLDS,
     """Add ``fold`` by dealing out the rows, shuffled and label after label, in turn.
 
     Fold sizes differ by at most one, per label and overall. A row's turn is its place in its hash bucket plus
-    the sizes of all earlier buckets; that table has at most ``2 ** BUCKET_BITS`` rows for each of the two labels.
+    the sizes of all earlier buckets, and so does not depend on how many buckets there are.
     """
+    bits = min(shuffle_partitions(frame.sparkSession).bit_length() + 4, MAX_BUCKET_BITS)
     shuffled = derive(frame, _draw=random_bits("fold", seed, key))
-    bucketed = derive(shuffled, _bucket=f"label * {1 << BUCKET_BITS} + shiftright(_draw, {64 - BUCKET_BITS})")
+    bucketed = derive(shuffled, _bucket=f"label * {1 << bits} + shiftright(_draw, {64 - bits})")
     sizes = aggregate(bucketed, ["_bucket"], n="count(*)")
     starts = sizes.selectExpr("_bucket", f"sum(n) {over([], ['_bucket'])} - n AS _start")
     placed = derive(bucketed, _place=f"row_number() {over(['_bucket'], ['_draw', key])} - 1")

@@ -93,6 +93,7 @@ def risk_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each model's risk tiers against what happened: how many customers of a tier really left."""
     scores = derive(_held_out_scores(spark, data_dir), risk_tier=risk_tier())
     tiers = aggregate(scores, ["model_name", "risk_tier"], n="count(*)", churned="sum(label)", mean="avg(probability)")
+    # A model's three tiers go into one row, from which the empty ones can be listed too.
     models = aggregate(
         tiers,
         ["model_name"],

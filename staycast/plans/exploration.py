@@ -65,8 +65,10 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = " + ".join(f"count_if({cell} IS NULL)" for cell in _CELLS.values())
     totals = aggregate(accounts, ["label"], n_accounts="count(*)", n_missing_cells=missing)
     contracts = aggregate(accounts.where("contract IS NOT NULL"), ["label", "contract"], n="count(*)")
+    # From here on there are two rows at most, one per label.
+    top_contracts = first_rows(contracts, ["label"], ["n DESC", "contract"])
     return project(
-        totals.join(F.broadcast(first_rows(contracts, ["label"], ["n DESC", "contract"])), "label", "left"),
+        totals.join(F.broadcast(top_contracts), "label", "left"),
         "label",
         "n_accounts",
         pct_accounts="100 * n_accounts / sum(n_accounts) OVER ()",
@@ -231,7 +233,8 @@ def _value_counts(accounts: DataFrame, columns: list[str]) -> DataFrame:
     cells = accounts.selectExpr(f"posexplode(array({', '.join(columns)})) AS (column_no, cell_value)")
     counts = aggregate(cells.where("cell_value IS NOT NULL"), ["column_no", "cell_value"], n_accounts="count(*)")
     ranked = row_numbers(counts, ["column_no"], ["n_accounts DESC", "cell_value"], "frequency_rank")
-    per_column = aggregate(counts, ["column_no"], n_cells="sum(n_accounts)")
+    # One row per listed column, whatever the data.
+    per_column = aggregate(ranked, ["column_no"], n_cells="sum(n_accounts)")
     return ranked.join(F.broadcast(per_column), "column_no").selectExpr(
         f"{name_at(columns, 'column_no')} AS column_name",
         "cell_value",

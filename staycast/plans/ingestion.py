@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.scalars import finite
+from staycast.functions.scalars import finite, number_of
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.ordered import first_rows, row_numbers
-from staycast.schema import ACCOUNT_COLUMNS, TABLES
+from staycast.schema import ACCOUNT_COLUMNS, ddl
 from staycast.sources.csv_lines import faulty_lines, parse_account_lines, valid_records
 from staycast.sources.tables import CSV_DIALECT, read_table, table_path, write_table, write_tables
 from staycast.sources.versions import job_output
@@ -13,12 +13,18 @@ from staycast.sources.versions import job_output
 NEWEST_UPDATE_FIRST = ("changed_at DESC", "update_id DESC")
 
 
-def import_accounts(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Turn a trusted CSV extract with a header into the ``accounts`` table, failing on any malformed line.
+def import_accounts(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Turn a CSV extract with a header into the ``accounts`` table, failing on any line that lacks its 21 fields.
 
-    The 21 columns are taken by position, so the header may spell their names in any way.
+    Columns are taken by position, so the header may spell their names in any way. A numeric cell without a number
+    is missing. ``multiline`` allows line breaks inside quotes, at the price of reading each file in one task.
     """
-    accounts = spark.read.options(**CSV_DIALECT, mode="FAILFAST").schema(TABLES["accounts"]).csv(csv_path)
+    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", multiLine=multiline)
+    cells = reader.schema(ddl(dict.fromkeys(ACCOUNT_COLUMNS, "string"))).csv(csv_path)
+    numeric = {name: kind for name, kind in ACCOUNT_COLUMNS.items() if kind != "string"}
+    accounts = derive(cells, **{name: f"try_cast({number_of(name)} AS {kind})" for name, kind in numeric.items()})
     with job_output(spark, out_dir, "accounts").publish() as folder:
         return write_table(accounts, folder, "accounts")
 

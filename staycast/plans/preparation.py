@@ -18,7 +18,7 @@ from staycast.operators.sampling import assign_folds
 from staycast.operators.vectors import feature_moments
 from staycast.runtime import concurrently, materialize, spread
 from staycast.schema import CATEGORY_COLUMNS, CATEGORY_INPUTS
-from staycast.sources.tables import local_table, read_table, write_table
+from staycast.sources.tables import local_table, read_table, write_csv, write_table
 from staycast.sources.versions import current, job_output
 
 log = logging.getLogger(__name__)
@@ -94,15 +94,19 @@ def apply_saved_preprocessor(spark: SparkSession, data_dir: str, models_dir: str
 def build_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare the raw extract for training: write each customer's label and features, and the fitted preprocessor.
 
-    Writes ``features``, ``saved_features`` (the preprocessor, which also names the features in order)
-    and ``summary``, with the number of accounts and features and the churn rate.
+    Writes ``features``, their names in order as ``feature_names.csv``, the preprocessor as ``saved_features``,
+    and a ``summary`` with the number of accounts and features and the churn rate.
     """
     preprocessor, rows = encode_accounts(read_table(spark, data_dir, "accounts"))
+    names = preprocessor.to_frame(spark).select("feature_no", "feature").coalesce(1)
     tally = Observation()
     rows = rows.observe(tally, F.count("*").alias("n_accounts"), F.avg("label").alias("churn_rate"))
     with job_output(spark, out_dir, "feature-store").publish() as folder:
-        features, _ = concurrently(
-            spark, lambda: write_table(rows, folder, "features"), lambda: preprocessor.save(spark, folder)
+        features, *_ = concurrently(
+            spark,
+            lambda: write_table(rows, folder, "features"),
+            lambda: write_csv(names, f"{folder}/feature_names.csv"),
+            lambda: preprocessor.save(spark, folder),
         )
         figures = (tally.get["n_accounts"], len(preprocessor.features), tally.get["churn_rate"])
         summary = local_table(spark, [figures], "n_accounts bigint, n_features int, churn_rate double")

@@ -28,6 +28,9 @@ def register_champion(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The first run starts from the ``model_versions`` in ``data_dir``, if any, and later runs from the registry
     in ``out_dir``. A run that this job has already put into Production there is not registered again.
+
+    Writes ``model_versions``; ``stage_changes``, the way of each new version through Staging; ``session_models``,
+    with the champion marked; and ``promotions``, with the name and run id of each experiment's Production model.
     """
     candidates = recorded_candidates(spark, data_dir)
     output = job_output(spark, out_dir, "registry")

@@ -25,17 +25,23 @@ SMALL_INPUT_BYTES = 8 << 20
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# No result depends on these, so any other session serves as well.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split generated methods that would be too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Write a table that is partitioned by model or fold without sorting it first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 
 def start_session(name: str = "staycast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.codegen.hugeMethodLimit": "8000",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def _once_per_application(function):
@@ -135,6 +141,10 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(path))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(frame: DataFrame, tasks: int = 1) -> bool:
     """Whether a frame reads so little that all of it fits this many tasks. A source of unknown size counts as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -122,10 +122,11 @@ def write_folder(folder: Path, sample_dir: str, **tables: list[dict]) -> str:
 
 
 def add_file(folder: str, name: str, rows: list[dict]) -> None:
-    """Let another file of a table arrive."""
+    """Let another file of a table arrive, all at once."""
     table = Path(folder) / f"{name}.parquet"
     arrived = pa.Table.from_pylist(rows, pq.read_schema(table / "0.parquet"))
-    pq.write_table(arrived, table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrived, table / "_arriving")
+    (table / "_arriving").rename(table / f"{len(list(table.glob('*.parquet')))}.parquet")
 
 
 def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import shutil
 from itertools import combinations
 
 import numpy as np
@@ -136,5 +137,11 @@ def test_a_broken_model_is_skipped_in_explaining_but_refused_in_scoring(spark, t
         SavedModels.load(spark, folder)
 
 
+def test_without_the_table_of_trees_only_the_linear_model_loads(spark, tiny_dir, tmp_path):
+    for name in ("saved_features", "saved_models"):
+        shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
+    assert list(SavedModels.load(spark, str(tmp_path), skip_unusable=True).classifiers) == ["Logistic_Regression"]
+
+
 def test_without_accounts_there_is_nothing_to_explain(spark, empty_dir):
     assert explanation.explain_saved_models(spark, empty_dir).isEmpty()

@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from staycast.plans import ingestion
 from staycast.plans.preparation import clean_accounts
@@ -51,6 +52,15 @@ def test_an_extract_is_imported_cell_for_cell(spark, csv_files):
     assert imported == {row["customer_id"]: row for row in accounts}
 
 
+def test_an_extract_may_have_line_breaks_and_missing_numbers_but_no_short_lines(spark, tmp_path):
+    path, row = tmp_path / "extract.csv", account("c", tenure="12.0", monthly_charges="nan", churn="Yes\n")
+    path.write_text(f"{','.join(ACCOUNT_COLUMNS)}\n{csv_line(row, quote_all=True)}\n")
+    [imported] = ingestion.import_accounts(spark, str(path), multiline=True).collect()
+    assert imported.asDict() == row | {"tenure": 12, "monthly_charges": None}
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        ingestion.import_accounts(spark, str(path))
+
+
 def test_uploaded_lines_are_numbered_in_order_even_if_files_are_split(spark, csv_files, out_dir, either_size):
     path, accounts = csv_files
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

@@ -41,3 +41,8 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, rows, capsys):
     assert by_place(top).place.tolist() == rows.sort_values("place").groupby("key", dropna=False).head(3).place.tolist()
     top.explain()
     assert "row_number(), 3, Partial" in capsys.readouterr().out
+
+
+def test_more_top_rows_than_spark_trims(spark, as_if_large):
+    top = top_rows(spark.range(3000).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"], 1200, "rank").toPandas()
+    assert len(top) == 2400 and (top["rank"] == 1500 - top.id // 2).all()

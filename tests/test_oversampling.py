@@ -5,7 +5,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from staycast.operators import cells
 from staycast.operators.neighbours import nearest_neighbours
+from staycast.operators.sampling import random_share
 from staycast.plans.balancing import (
     minority_neighbours,
     minority_neighbours_approx,
@@ -45,6 +47,15 @@ def test_neighbours_across_many_cells(spark, request, folder, cell_rows, exact_s
         assert share_exact(group, rows[rows.label == label]) >= exact_share
 
 
+def test_cells_stay_small_among_copies_and_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELLS_PER_TASK", 8)
+    numbers = [f"IF(id % 3 = 0, 0D, {random_share('test', axis, 'id')})" for axis in range(6)]
+    point = f"array({', '.join(numbers)}, 6 + id % 3, {random_share('copies', 0, 'id')})"
+    points = spark.range(20_000).selectExpr("0 AS search_group", "id", f"{point} AS point")
+    sizes = cells.with_cells(points, cells.fit_cells(points, {0: 20_000}, cell_rows=100)).groupBy("cell").count()
+    assert sizes.toPandas()["count"].max() <= 200
+
+
 @pytest.mark.parametrize(("job", "least_share"), [(minority_neighbours, 1.0), (minority_neighbours_approx, 0.9)])
 def test_neighbours_of_the_rarer_label(spark, sample_dir, job, least_share):
     assert share_exact(job(spark, sample_dir).toPandas(), features_in(sample_dir).query("label == 1")) >= least_share

@@ -2,9 +2,13 @@ import logging
 
 import pytest
 
+from staycast.learning.sessions import Session
+from staycast.learning.settings import MODELS
 from staycast.plans import registry
 from staycast.plans.tracking import dashboard_overview
-from tests.odd_tables import add_file, metric, run, version
+from staycast.schema import RUN_METRICS
+from staycast.sources.tables import write_tables
+from tests.odd_tables import START, add_file, metric, run, version
 from tests.support import written
 
 
@@ -35,8 +39,6 @@ def test_the_champion_goes_through_staging_and_is_marked(spark, folder, out_dir)
 
 
 def test_a_stop_or_a_rerun_registers_nothing_twice(spark, folder, out_dir, monkeypatch):
-    write_tables = registry.write_tables
-
     def write_then_stop(*arguments, **tables):
         write_tables(*arguments, **tables)
         raise InterruptedError
@@ -66,6 +68,13 @@ def test_an_override_promotes_the_named_model_or_lists_the_others(spark, folder,
     assert written(spark, out_dir, "session_models").where("mark = 'OVERRIDE'").first().run_id == "forest"
 
 
+def test_training_and_the_registry_break_a_tie_alike(spark, out_dir):
+    measured = dict.fromkeys(MODELS, dict.fromkeys(RUN_METRICS, 1.0))
+    session = Session("north", 1, "extract", MODELS, measured, START)
+    write_tables(out_dir, training_runs=session.runs(spark), run_metrics=session.metric_log(spark))
+    assert registry.register_champion(spark, out_dir).first().algorithm == session.champion == "Logistic_Regression"
+
+
 def test_without_results_registering_fails_but_the_dashboard_only_warns(spark, empty_dir, tmp_path, caplog):
     for folder in (empty_dir, str(tmp_path)):
         with pytest.raises(registry.NoTrainingResults, match="Train the models first"):

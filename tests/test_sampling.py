@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from staycast.plans.balancing import sample_accounts, scale_within_folds, stratified_folds
+from staycast.runtime import session_settings
 from staycast.schema import NUMERIC_INPUTS
 from tests.odd_tables import account, add_file
 from tests.support import assert_same_rows, defined
@@ -34,8 +35,10 @@ def test_folds_show_no_pattern_in_the_order_of_ids(spark, sample_dir):
 
 
 @pytest.mark.parametrize("job", [stratified_folds, sample_accounts])
-def test_draws_do_not_depend_on_the_files(spark, sample_dir, reshuffled_dir, job):
-    assert_same_rows(job(spark, reshuffled_dir), job(spark, sample_dir))
+def test_draws_do_not_depend_on_files_or_partitions(spark, sample_dir, reshuffled_dir, job):
+    drawn = job(spark, sample_dir).toArrow()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
+        assert_same_rows(job(spark, reshuffled_dir), drawn)
 
 
 def test_sample_is_of_distinct_accounts_from_all_over_the_table(spark, sample_dir, odd_dir):

@@ -1,5 +1,8 @@
 """Streams give the result of their SQL definition whatever the batches, also when they fail and start again."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +11,7 @@ from staycast.sources.tables import local_table
 from staycast.streaming import requests, upserts
 from staycast.streaming.batches import Pace
 from staycast.streaming.sinks import BatchTable
-from tests.odd_tables import add_file, all_tables, request
+from tests.odd_tables import add_file, all_tables, metric, request
 from tests.support import assert_same_rows, defined
 
 STREAMS = {
@@ -54,6 +57,22 @@ def test_a_late_request_moves_a_tier_change(spark, make_dir, out_dir, either_siz
     assert changes() == [(1, 3)]
 
 
+def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, make_dir):
+    folder = make_dir(run_metrics=[metric("r", 0.1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(upserts.stream_run_metrics, spark, folder, pace=Pace(poll_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "run_metrics", [metric("r", 0.2, minute=5)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().select("metric_value").collect() == [(0.2,)]
+
+
 def test_requests_for_no_saved_model_are_quarantined_once(spark, make_dir, out_dir):
     unknown = request(2, "c", 0, model_choice="Other")
     arriving = [request(1, "c", 0), unknown, unknown, request(3, None, 0, model_choice=None)]
