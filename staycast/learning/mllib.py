@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +21,20 @@ from staycast.runtime import concurrently, scratch_path
 from staycast.sources.tables import collect_bounded
 
 # MLlib's default stops while the weights of rare categories, which hardly move the objective, are still far off.
-LOGISTIC_TOLERANCE = 1e-9
+LOGISTIC_TOLERANCE = 1e-12
 
 TREES_PER_GROVE = 40
 
 
 def fit_logistic_models(examples: Examples, fits: Sequence[Fit]) -> list[LinearModel]:
-    return _run_fits(examples, (partial(_fit_logistic, examples, fit) for fit in fits))
+    """Fit on the principal axes of the features, and turn the weights back.
+
+    The indicators of an input add up to one, and on such features MLlib needs hundreds of scans. On the axes it needs
+    tens. The optimum is the same: a rotation keeps the penalty, and an axis without variance would get no weight.
+    """
+    vectors = examples.rows.withColumn("features", array_to_vector("features"))
+    rotation = PCA(k=examples.width, inputCol="features", outputCol="rotated").fit(vectors)
+    return _run_fits(examples, (partial(_fit_logistic, examples, fit, rotation.copy()) for fit in fits))
 
 
 def fit_forests(examples: Examples, fits: Sequence[Fit]) -> list[TreeEnsemble]:
@@ -53,18 +61,30 @@ def _weighted_rows(examples: Examples, fit: Fit) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 
 
-def _fit_logistic(examples: Examples, fit: Fit) -> LinearModel:
+def _varying_axes(rotation: PCAModel, n_rows: int) -> list[int]:
+    """The axes to keep. MLlib scales each to unit variance, and gives up silently on one that is rounding noise.
+
+    Noise has a share of the variance of 1e-13 at most, and a category of a single row one of about 0.1 / ``n_rows``.
+    """
+    n_varying = np.count_nonzero(rotation.explainedVariance.toArray() > max(1e-4 / n_rows, 1e-11))
+    return list(range(max(n_varying, 1)))
+
+
+def _fit_logistic(examples: Examples, fit: Fit, rotation: PCAModel) -> LinearModel:
+    axes = _varying_axes(rotation, sum(examples.counts.values()))
+    rotated = rotation.transform(_weighted_rows(examples, fit))
+    rows = VectorSlicer(inputCol="rotated", outputCol="axes", indices=axes).transform(rotated)
     # MLlib averages the loss where the settings sum it, so its penalty shrinks with the total weight.
     total_weight = float(examples.label_counts(fit) @ examples.class_weights(fit))
-    estimator = LogisticRegression(
+    model = LogisticRegression(
+        featuresCol="axes",
+        weightCol="weight",
         regParam=1 / (fit.learner.loss_weight * total_weight),
         standardization=False,
-        weightCol="weight",
         maxIter=fit.learner.max_iterations,
         tol=LOGISTIC_TOLERANCE,
-    )
-    model = estimator.fit(_weighted_rows(examples, fit))
-    return LinearModel(model.intercept, model.coefficients.toArray())
+    ).fit(rows)
+    return LinearModel(model.intercept, rotation.pc.toArray()[:, axes] @ model.coefficients.toArray())
 
 
 def _groves(settings: Forest) -> list[tuple[int, int]]:

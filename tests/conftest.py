@@ -55,6 +55,11 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory):
     return odd_tables.write_folder(tmp_path_factory.mktemp("odd"), tiny_dir, **odd_tables.all_tables())
