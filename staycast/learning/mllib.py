@@ -102,6 +102,8 @@ def _fit_grove(examples: Examples, fit: Fit, first_tree: int, n_trees: int) -> s
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=int(np.random.SeedSequence([settings.seed, first_tree]).generate_state(1)[0]),
     )
     path = f"{scratch_path(examples.rows.sparkSession)}/grove-{first_tree}"

@@ -51,7 +51,7 @@ def validate_score_requests(
     """
     problems = _form_problems(Preprocessor.load(spark, models_dir or data_dir))
     requests = read_table(spark, data_dir, "score_requests")
-    passes = f"coalesce({', '.join(problems.values())}) IS NULL"
+    passes = f"forall(array({', '.join(problems.values())}), problem -> problem IS NULL)"
     with job_output(spark, out_dir, "validated-requests").publish() as folder:
         tables = {"score_requests": requests.where(passes), "failing_requests": requests.where(f"NOT {passes}")}
         failing = write_tables(folder, **tables)["failing_requests"]

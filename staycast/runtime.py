@@ -20,6 +20,7 @@ from staycast.sources import files
 
 SEED = 42
 
+# Input up to this size, which a session may change, needs no protection against hot groups.
 SMALL_INPUT_SETTING = "spark.staycast.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
 

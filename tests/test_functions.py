@@ -1,4 +1,4 @@
-"""Row-level rules on hand-worked values."""
+"""Row-level rules on hand-worked values. The malformed and hostile texts are made up for the tests."""
 
 import pytest
 

@@ -1,3 +1,5 @@
+"""Importing, ingesting and merging. The accounts and the broken lines are made up for the tests."""
+
 import random
 from pathlib import Path
 
