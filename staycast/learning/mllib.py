@@ -20,8 +20,8 @@ from staycast.operators.frames import project
 from staycast.runtime import concurrently, scratch_path
 from staycast.sources.tables import collect_bounded
 
-# MLlib's default stops while the weights of rare categories, which hardly move the objective, are still far off.
-LOGISTIC_TOLERANCE = 1e-12
+# Tighter than MLlib's default, for the sake of rare categories. Any tighter, and its line search runs out of digits.
+LOGISTIC_TOLERANCE = 1e-7
 
 TREES_PER_GROVE = 40
 
