@@ -1,7 +1,7 @@
 """Feature arrays as NumPy matrices inside tasks, and their means and covariance over a table."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from staycast.runtime import ship_package
 
-MAX_COLLECTED_PARTS = 64
+_PARTS_PER_MERGE = 16
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -66,20 +66,28 @@ class Moments:
         return self.scatter / self.count
 
 
-def feature_moments(frame: DataFrame) -> Moments:
-    """Means and population covariance of the ``features`` column, in one scan. Tasks merge the partial results."""
+def summarise[T](frame: DataFrame, of_batch: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T], empty: T) -> T:
+    """One summary of all rows, in one scan. Tasks merge the partial results in a tree, whose root is collected."""
 
-    def merged(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"moments": [pickle.dumps(reduce(Moments.merge, parts, Moments()))]})
+    def merged(parts: Iterator[T]) -> Iterator[pa.RecordBatch]:
+        for first in parts:
+            yield pa.record_batch({"part": [pickle.dumps(reduce(merge, parts, first))]})
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(Moments.of(to_matrix(batch["features"])) for batch in batches if batch.num_rows)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(of_batch(batch) for batch in batches if batch.num_rows)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(part.as_py()) for batch in batches for part in batch["moments"])
+        return merged(pickle.loads(part.as_py()) for batch in batches for part in batch["part"])
 
     ship_package(frame.sparkSession)
-    mergers = min(frame.sparkSession.sparkContext.defaultParallelism, MAX_COLLECTED_PARTS)
-    parts = frame.select("features").mapInArrow(summarise, "moments binary").repartition(mergers)
-    collected = parts.mapInArrow(combine, "moments binary").collect()
-    return reduce(Moments.merge, (pickle.loads(row.moments) for row in collected), Moments())
+    parts = frame.mapInArrow(scan, "part binary")
+    mergers = max(frame.sparkSession.sparkContext.defaultParallelism, 2)
+    while mergers > 1:
+        mergers = -(-mergers // _PARTS_PER_MERGE)
+        parts = parts.repartition(mergers).mapInArrow(combine, "part binary")
+    return next((pickle.loads(row.part) for row in parts.collect()), empty)
+
+
+def feature_moments(frame: DataFrame) -> Moments:
+    """Means and population covariance of the ``features`` column."""
+    return summarise(frame.select("features"), lambda batch: Moments.of(to_matrix(batch[0])), Moments.merge, Moments())
