@@ -38,8 +38,8 @@ def in_blocks(values: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.n
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one pseudo-random map of 64-bit integers: the SplitMix64 finaliser, with its published constants."""
-    mixed = values.astype(np.uint64)
+    """A one-to-one pseudo-random map of 64-bit integers: one step of SplitMix64, with its published constants."""
+    mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
     mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
     mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
     return mixed ^ mixed >> 31
