@@ -28,6 +28,7 @@ MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.6
 
 _EXAMPLES_PER_FAMILY = 120
+_STRAY_WORD_EXAMPLES = 500
 _WORD_LOSS = 0.1
 _BACKGROUND_CHARS = 2000
 _PENALTY = 2e-5
@@ -99,6 +100,11 @@ class Templates:
         cells = cells[np.diff(cells, prepend=-1) > 0]
         return Presence(cells >> 32, cells & 0xFFFFFFFF, (len(paragraphs), len(self.keys)))
 
+    def unlike(self, paragraphs: Sequence[str], similarity: float) -> list[str]:
+        """The paragraphs that come this close to no template."""
+        closest = (self.features(paragraphs) @ self.share_of_template).max(axis=1)
+        return [paragraph for paragraph, share in zip(paragraphs, closest) if share < similarity]
+
     def similarity(self, features: np.ndarray, family: int) -> float:
         """How much of the family's closest template is there. An n-gram weighs less the more families use it."""
         return round(float(self.share_of_template[features].sum(axis=0)[self.family_of_template == family].max()), 4)
@@ -145,7 +151,9 @@ def _examples(
     families: Mapping[str, Family], templates: Templates, background: list[str], random: np.random.Generator
 ) -> tuple[Presence, np.ndarray]:
     """Labelled paragraphs: notices that lost some words, alone or amid other text, and text that names no family."""
-    neutral = [*background, *LOOKALIKES]
+    vocabulary = templates.unlike([word.decode() for word in templates.vocabulary.to_pylist()], MIN_SIMILARITY)
+    stray_words = ["etc ".join(random.choice(vocabulary, random.integers(1, 30))) for _ in range(_STRAY_WORD_EXAMPLES)]
+    neutral = [*background, *stray_words]
 
     def varied(notice: str) -> str:
         words = notice.split()
@@ -158,14 +166,12 @@ def _examples(
         notices = family.templates * -(-_EXAMPLES_PER_FAMILY // len(family.templates))
         texts += map(varied, notices)
         labels += [number] * len(notices)
-    words = [word.decode() for word in templates.vocabulary.to_pylist()]
     texts += [varied(frame.format(name)) for frame, name, _ in product(FRAMES, UNLISTED_NAMES, range(6))]
-    texts += ["or so ".join(random.choice(words, random.integers(1, 30))) for _ in range(4 * _EXAMPLES_PER_FAMILY)]
-    texts += [*background, *map(varied, LOOKALIKES * 8)]
+    texts += [*neutral, *map(varied, LOOKALIKES * 8)]
     return templates.features(texts), np.pad(labels, (0, len(texts) - len(labels)), constant_values=len(families))
 
 
-def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The scale of all logits, and the shift of the unknown class's, that give held-out examples the least log loss."""
     is_unknown, truth = np.eye(logits.shape[1])[-1], np.eye(logits.shape[1])[labels]
 
@@ -190,8 +196,7 @@ def fit_licence_model(
     drawn = derive(paragraphs, draw="xxhash64(paragraph)").orderBy("draw").limit(background_paragraphs)
     sample = [text for text, in drawn.select(F.make_valid_utf8("paragraph")).collect()]
     templates, random = Templates.of(families), np.random.default_rng(SEED)
-    likeness = (templates.features(sample) @ templates.share_of_template).max(axis=1)
-    background = [text for text, share in zip(sample, likeness) if share < MIN_SIMILARITY / 2]
+    background = templates.unlike(sample, MIN_SIMILARITY / 2)
 
     features, labels = _examples(families, templates, background[::2], random)
     by_feature, truth = features.transposed(), np.eye(len(families) + 1, dtype=np.float32)[labels]
@@ -203,7 +208,7 @@ def fit_licence_model(
     start = {"weights": np.zeros((features.shape[1], truth.shape[1]), np.float32), "bias": np.zeros_like(truth[0])}
     fitted = minimise(gradient, start, steps=100, rate=0.3)
     held_out, labels = _examples(families, templates, background[1::2], random)
-    scale, shift = _calibration(held_out @ fitted["weights"] + fitted["bias"], labels)
+    scale, shift = calibration(held_out @ fitted["weights"] + fitted["bias"], labels)
     return LicenceModel(templates, scale * fitted["weights"], scale * fitted["bias"] + shift)
 
 
