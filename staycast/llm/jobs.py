@@ -29,6 +29,22 @@ VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 1024, 100, 10
 # A fixed quarter of the documents, from which no model learns, so that its accuracy can be measured on them.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+# What ``nearest_embeddings`` computes, stated a second time for DuckDB. The tests hold the job to it.
+NEAREST_EMBEDDINGS_SQL = f"""
+    WITH vectors AS (
+        SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scores AS (
+        SELECT asked.vec_id AS query_id, found.vec_id, list_dot_product(asked.vector, found.vector)::BIGINT AS score
+        FROM vectors asked JOIN vectors found ON asked.vec_id != found.vec_id
+        WHERE asked.vec_id % {QUERY_EVERY} = 0
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scores
+    QUALIFY rank <= {NEIGHBOURS}
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
