@@ -22,6 +22,11 @@ def texts(values: Iterable[str]) -> str:
     return ", ".join(text(value) for value in values)
 
 
+def quoted(name: str) -> str:
+    """A column name of any spelling."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of the value."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"

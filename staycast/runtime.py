@@ -146,17 +146,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(frame: DataFrame, tasks: int = 1) -> bool:
-    """Whether a frame reads so little that all of it fits this many tasks. A source of unknown size counts as huge."""
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of everything that a frame reads. A source of unknown size counts as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size <= tasks * int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame reads so little that all of it fits one task."""
+    return _input_bytes(frame) <= int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
 def spread(frame: DataFrame) -> DataFrame:
     """Use all cores for heavy per-row work. Only input of a few small files, which a scan cannot split, is shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if is_small(frame, cores) and len(frame.inputFiles()) < cores else frame
+    is_crowded = _input_bytes(frame) <= cores * SMALL_INPUT_BYTES and len(frame.inputFiles()) < cores
+    return frame.repartition(cores) if is_crowded else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:

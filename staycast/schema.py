@@ -73,6 +73,7 @@ TABLES = {
     "score_requests": (
         f"request_id bigint, requested_at timestamp_ntz, customer_id string, model_choice string, {ddl(FORM_COLUMNS)}"
     ),
+    "customer_markets": "customer_id string, experiment string, assigned_at timestamp_ntz",
     "features": "customer_id string, label int, features array<double>",
     "request_scores": "request_id bigint, model_name string, probability double, risk_tier string",
     "fold_scores": "customer_id string, model_name string, fold int, churn_label int, probability double",

@@ -4,7 +4,10 @@ Spark's CSV reader repairs stray quotes silently and cannot say why it rejects a
 split with regular expressions instead. The quantifiers are possessive: time is linear in the line's length.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.scalars import integer_of, matches_trimmed, number_of, text, texts
 from staycast.operators.frames import derive_once, project
@@ -12,6 +15,9 @@ from staycast.schema import ACCOUNT_COLUMNS
 
 FAULTS = ("bad_quotes", "field_count", "no_id", "bad_number")
 
+# The columns of ``read_lines`` that order the lines of one file.
+LINE_ORDER = ("block_start", "read_order")
+
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _UNBROKEN_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _READERS = {"int": integer_of, "double": number_of}
@@ -24,6 +30,19 @@ _FIELDS = f"""
     END"""
 
 
+def read_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
+    """The lines of text files, as ``raw_line``, with ``file_name``, ``file_path`` and the ``LINE_ORDER`` columns."""
+    # Spark gives a file's name as part of a URI, in which a plus sign stands for itself.
+    own_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return spark.read.text(path).select(
+        (own_name if file_name is None else file_name).alias("file_name"),
+        F.col("value").alias("raw_line"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+
+
 def parse_account_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` and the typed account columns, which mean something only where the kind is 'valid'."""
     cells = {name: f"get(fields, {position})" for position, name in enumerate(ACCOUNT_COLUMNS)}
@@ -45,11 +64,11 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
     return project(derive_once(typed, "line_kind", line_kind), *lines.columns, "line_kind", **columns)
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where("line_kind = 'valid'").selectExpr("line_id", "file_name", *ACCOUNT_COLUMNS)
+def valid_records(parsed: DataFrame, place: Sequence[str] = ("line_id",)) -> DataFrame:
+    return parsed.where("line_kind = 'valid'").selectExpr(*place, "file_name", *ACCOUNT_COLUMNS)
 
 
-def faulty_lines(parsed: DataFrame) -> DataFrame:
+def faulty_lines(parsed: DataFrame, place: Sequence[str] = ("line_id",)) -> DataFrame:
     """The lines to quarantine, as they came and with the ``reason``. Headers and blank lines are not faults."""
     faulty = parsed.where(f"line_kind IN ({texts(FAULTS)})")
-    return faulty.selectExpr("line_id", "file_name", "line_kind AS reason", "raw_line")
+    return faulty.selectExpr(*place, "file_name", "line_kind AS reason", "raw_line")

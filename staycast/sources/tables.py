@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from staycast.runtime import concurrently
 from staycast.schema import TABLES
 from staycast.sources import files
+from staycast.sources.batch_tables import BatchTable
 from staycast.sources.versions import current
 
 # Standard CSV: a header, inner quotes doubled, and text kept exactly, padding included.
@@ -22,20 +23,33 @@ CSV_DIALECT = {
 }
 
 
+class TooManyRows(ValueError):
+    """A frame that had to be small is not."""
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table in a folder of tables, or in the newest version of a job's output folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(current(spark, folder), name))
+def read_table(spark: SparkSession, folder: str, name: str, all_columns: bool = False) -> DataFrame:
+    """A table in a folder of tables, in the newest version of a job's output, or kept there by a running stream.
+
+    A declared table has its declared columns, unless ``all_columns`` asks for whichever its files have.
+    """
+    folder, declared = current(spark, folder), None if all_columns else TABLES.get(name)
+    if (batches := BatchTable(spark, f"{folder}/{name}")).exists():
+        return batches.read().select(StructType.fromDDL(declared).names if declared else "*")
+    return spark.read.load(table_path(folder, name), "parquet", declared, mergeSchema=all_columns)
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    folder = current(spark, folder)
+    return files.exists(spark, table_path(folder, name)) or BatchTable(spark, f"{folder}/{name}").exists()
 
 
 def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that is not written until there is something to record, such as the model registry."""
-    if files.exists(spark, table_path(current(spark, folder), name)):
-        return read_table(spark, folder, name)
-    return local_table(spark, [], TABLES[name])
+    return read_table(spark, folder, name) if has_table(spark, folder, name) else local_table(spark, [], TABLES[name])
 
 
 def write_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -73,5 +87,5 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
     """All rows of a frame that must be small. More than ``limit`` rows are an error, never cut off."""
     table = frame.limit(limit + 1).toArrow()
     if table.num_rows > limit:
-        raise ValueError(f"There are more than {limit} {what}, which is more than this job supports.")
+        raise TooManyRows(f"There are more than {limit} {what}, which is more than this job supports.")
     return table

@@ -2,5 +2,5 @@
 
 A job keeps its checkpoint and its tables in ``out_dir``; started again with the same folder, it goes on where it
 stopped. No job has a watermark, because a row counts however late it comes. The results therefore do not depend
-on arrival order, batch boundaries or restarts.
+on arrival order, batch boundaries or restarts. ``sources.tables.read_table`` reads a job's tables while it runs.
 """

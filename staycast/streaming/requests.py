@@ -1,7 +1,5 @@
 """Jobs on the stream of scoring requests. A request that is delivered again counts once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.customers import REQUEST_DAY, REQUEST_HOUR, revenue_per_month
@@ -12,17 +10,12 @@ from staycast.models.scoring import score_with, score_with_chosen
 from staycast.models.store import DEFAULT_MODEL, SavedModels
 from staycast.operators.frames import aggregate, derive, over, project
 from staycast.operators.inputs import request_inputs
-from staycast.operators.ordered import first_rows, previous_values
-from staycast.runtime import cached, materialize, temporary_tables
+from staycast.runtime import cached
 from staycast.schema import NUMERIC_INPUTS
+from staycast.sources.batch_tables import BatchTable, MergeRule
 from staycast.sources.versions import job_output
 from staycast.streaming.batches import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
-from staycast.streaming.sinks import BatchTable
-
-_TIER_LINKS = (
-    "request_id bigint, customer_id string, previous_request_id bigint, previous_tier string, risk_tier string, "
-    "batch_id bigint"
-)
+from staycast.streaming.tier_changes import TierLedger
 
 
 def score_request_stream(
@@ -47,8 +40,8 @@ def score_request_stream(
     def refused(batch: DataFrame) -> DataFrame:
         return batch.where("model_name IS NULL").drop("model_name", "probability")
 
-    scores = BatchTable(spark, f"{root}/scores", scored(answers).schema)
-    quarantine = BatchTable(spark, f"{root}/quarantine", refused(answers).schema)
+    scores = BatchTable.create(f"{root}/scores", scored(answers))
+    quarantine = BatchTable.create(f"{root}/quarantine", refused(answers))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -70,17 +63,16 @@ def stream_latest_risk(
     """Keep each customer's latest score and count of requests up to date. A late request never replaces a newer one."""
     root = job_output(spark, out_dir, "latest-risk").root
     requests = derive(_customer_requests(spark, data_dir, models_dir, model_name, pace), n_requests="1L")
-    table = BatchTable(spark, f"{root}/latest_risk", _latest_per_customer(requests).schema, _latest_per_customer)
-    run_stream(requests, root, pace, table.add)
-    return project(
-        table.read(),
-        "customer_id",
-        "request_id",
-        "requested_at",
-        "probability",
-        risk_tier=risk_tier(),
-        n_requests="n_requests",
+    fields = ("requested_at", "request_id", "probability")
+    latest = {name: f"max(struct({', '.join(fields)})).{name}" for name in fields}
+    rule = MergeRule(
+        keys=["customer_id"],
+        totals=latest | {"n_requests": "sum(n_requests)"},
+        shown=["customer_id", "request_id", "requested_at", "probability", f"{risk_tier()} AS risk_tier", "n_requests"],
     )
+    table = BatchTable.create(f"{root}/latest_risk", requests, rule)
+    run_stream(requests, root, pace, table.add)
+    return table.read()
 
 
 def stream_hourly_risk(
@@ -101,13 +93,14 @@ def stream_hourly_risk(
         n_requests="1L",
         probability_sum="probability",
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, keys, n_requests="sum(n_requests)", probability_sum="sum(probability_sum)")
-
-    table = BatchTable(spark, f"{root}/hourly_risk", requests.schema, add_up)
+    rule = MergeRule(
+        keys=keys,
+        totals={"n_requests": "sum(n_requests)", "probability_sum": "sum(probability_sum)"},
+        shown=[*keys, "n_requests", "probability_sum / n_requests AS mean_probability"],
+    )
+    table = BatchTable.create(f"{root}/hourly_risk", requests, rule)
     run_stream(requests, root, pace, table.add)
-    return project(table.read(), *keys, "n_requests", mean_probability="probability_sum / n_requests")
+    return table.read()
 
 
 def stream_tier_changes(
@@ -125,18 +118,9 @@ def stream_tier_changes(
     root = job_output(spark, out_dir, "tier-changes").root
     requests = _customer_requests(spark, data_dir, models_dir, model_name, pace)
     requests = derive(requests, risk_tier=risk_tier()).drop("probability")
-    history = BatchTable(spark, f"{root}/history", requests.schema, merge=lambda rows: rows)
-    newest_link = partial(first_rows, keys=["request_id"], order=["batch_id DESC"])
-    links = BatchTable(spark, f"{root}/tier_changes", _TIER_LINKS, newest_link)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(spark):
-            arrived = materialize(batch, read_with=spark)
-            links.add(derive(_revised_links(arrived, history.read(batch_id)), batch_id=f"{batch_id}L"), batch_id)
-            history.add(arrived, batch_id)
-
-    run_stream(requests, root, pace, write_batch)
-    return links.read().where("risk_tier != previous_tier").drop("batch_id")
+    ledger = TierLedger.create(root, requests)
+    run_stream(requests, root, pace, ledger.add)
+    return ledger.changes.read()
 
 
 def stream_input_drift(
@@ -150,36 +134,30 @@ def stream_input_drift(
     requests = first_arrivals(inputs.selectExpr("request_id", "request_day", *NUMERIC_INPUTS))
     values = requests.selectExpr("request_day", f"posexplode(array({', '.join(NUMERIC_INPUTS)})) AS (input_no, value)")
 
-    def pool(parts: DataFrame) -> DataFrame:
-        """The variance of all is the mean variance within the parts plus the variance of their means."""
-        return aggregate(
-            derive(parts, pooled=f"sum(n_values * mean) {over(keys)} / sum(n_values) {over(keys)}"),
-            keys,
-            n_values="sum(n_values)",
-            mean="first(pooled)",
-            variance="sum(n_values * (variance + pow(mean - pooled, 2))) / sum(n_values)",
-        )
-
-    schema = "request_day date, input_no int, n_values bigint, mean double, variance double"
-    table = BatchTable(spark, f"{root}/input_drift", schema, pool)
+    def moments(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, keys, n_values="count(value)", mean="avg(value)", variance="var_pop(value)")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        moments = aggregate(batch, keys, n_values="count(value)", mean="avg(value)", variance="var_pop(value)")
-        table.add(moments, batch_id)
-
-    run_stream(values, root, pace, write_batch)
     fitted = [preprocessor.features_of(name)[0] for name in NUMERIC_INPUTS]
     center = number_at([each.center for each in fitted], "input_no")
     spread = number_at([each.spread for each in fitted], "input_no")
-    return project(
-        table.read(),
-        "request_day",
-        source_column=name_at(NUMERIC_INPUTS, "input_no"),
-        n_values="n_values",
-        mean_value="mean",
-        std_value="sqrt(variance)",
-        mean_shift=f"(mean - {center}) / {spread}",
+    # The variance of all is the mean variance within the parts plus the variance of their means.
+    variance = "sum(n_values * (variance + pow(mean - pooled, 2))) / sum(n_values)"
+    rule = MergeRule(
+        keys=keys,
+        helpers={"pooled": f"sum(n_values * mean) {over(keys)} / sum(n_values) {over(keys)}"},
+        totals={"n_values": "sum(n_values)", "mean": "first(pooled)", "variance": variance},
+        shown=[
+            "request_day",
+            f"{name_at(NUMERIC_INPUTS, 'input_no')} AS source_column",
+            "n_values",
+            "mean AS mean_value",
+            "sqrt(variance) AS std_value",
+            f"(mean - {center}) / {spread} AS mean_shift",
+        ],
     )
+    table = BatchTable.create(f"{root}/input_drift", moments(values), rule)
+    run_stream(values, root, pace, lambda batch, batch_id: table.add(moments(batch), batch_id))
+    return table.read()
 
 
 def _scored_requests(spark: SparkSession, data_dir: str, models_dir: str | None, model: str, pace: Pace) -> DataFrame:
@@ -191,28 +169,3 @@ def _customer_requests(spark: SparkSession, data_dir: str, models_dir: str | Non
     """The scored requests that are not anonymous, each once."""
     scored = _scored_requests(spark, data_dir, models_dir, model, pace).where("customer_id IS NOT NULL")
     return first_arrivals(scored.select("customer_id", "requested_at", "request_id", "probability"))
-
-
-def _latest_per_customer(requests: DataFrame) -> DataFrame:
-    latest = "max(struct(requested_at, request_id, probability))"
-    merged = aggregate(requests, ["customer_id"], latest=latest, n_requests="sum(n_requests)")
-    return merged.selectExpr("customer_id", "latest.*", "n_requests")
-
-
-def _revised_links(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The new requests that change tier, and the earlier ones that now follow a new request, with their predecessors.
-
-    Of a customer's history, only the last request before their oldest new one and those after it are sorted again.
-    """
-    own = earlier.join(aggregate(arrived, ["customer_id"], since="min(requested_at)"), "customer_id")
-    before = own.where("requested_at < since")
-    last_before = first_rows(before, ["customer_id"], ["requested_at DESC", "request_id DESC"])
-    around = last_before.union(own.where("requested_at >= since")).drop("since")
-    linked = previous_values(
-        derive(arrived, is_new="TRUE").unionByName(derive(around, is_new="FALSE")),
-        ["customer_id"],
-        ["requested_at", "request_id"],
-        {"previous_request_id": "request_id", "previous_tier": "risk_tier", "follows_new": "is_new"},
-    )
-    revised = linked.where("IF(is_new, risk_tier != previous_tier, follows_new)")
-    return revised.selectExpr("request_id", "customer_id", "previous_request_id", "previous_tier", "risk_tier")

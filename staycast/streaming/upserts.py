@@ -1,37 +1,38 @@
 """Keyed tables that follow a log of changes. The newest change wins, so these streams need no state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models.preprocessor import Preprocessor
 from staycast.operators.inputs import account_inputs
-from staycast.operators.ordered import first_rows
 from staycast.operators.runs import usable_entries
 from staycast.plans.ingestion import NEWEST_UPDATE_FIRST, as_first_updates
+from staycast.sources.batch_tables import BatchTable, MergeRule
 from staycast.sources.tables import read_table
 from staycast.sources.versions import job_output
 from staycast.streaming.batches import CATCH_UP, Pace, read_stream, run_stream
-from staycast.streaming.sinks import BatchTable
 
 
 def stream_feature_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the feature table current: start from all accounts, then encode arriving updates and upsert them."""
+    """Keep the feature table current: start from all accounts, then encode arriving updates and upsert them.
+
+    The preprocessor is saved beside the features and serves every restart, so ``out_dir`` is a feature store.
+    """
     root = job_output(spark, out_dir, "feature-upserts").root
-    preprocessor = Preprocessor.load(spark, models_dir or data_dir)
+    saved = read_table(spark, models_dir or data_dir, "saved_features")
+    preprocessor = Preprocessor.of(BatchTable.create(f"{root}/saved_features", saved, filled=True).read())
 
     def encode(records: DataFrame) -> DataFrame:
         encoded = preprocessor.encode(account_inputs(records))
         return encoded.selectExpr("customer_id", "update_id", "changed_at", "label", "features")
 
     updates = encode(read_stream(spark, data_dir, "account_updates", pace))
-    newest = partial(first_rows, keys=["customer_id"], order=NEWEST_UPDATE_FIRST)
-    table = BatchTable(spark, f"{root}/features", updates.schema, newest)
-    table.start_with(encode(as_first_updates(read_table(spark, data_dir, "accounts"))))
+    accounts = encode(as_first_updates(read_table(spark, data_dir, "accounts")))
+    rule = MergeRule(["customer_id"], NEWEST_UPDATE_FIRST, shown=["* EXCEPT (changed_at)"])
+    table = BatchTable.create(f"{root}/features", accounts, rule, filled=True)
     run_stream(updates, root, pace, table.add)
-    return table.read().drop("changed_at")
+    return table.read()
 
 
 def stream_run_metrics(
@@ -40,7 +41,7 @@ def stream_run_metrics(
     """Keep the current value of every run's metrics while the log arrives. A late entry never replaces a newer one."""
     root = job_output(spark, out_dir, "current-metrics").root
     entries = usable_entries(read_stream(spark, data_dir, "run_metrics", pace))
-    newest = partial(first_rows, keys=["run_id", "metric"], order=["logged_at DESC", "metric_value DESC"])
-    table = BatchTable(spark, f"{root}/current_metrics", entries.schema, newest)
+    rule = MergeRule(["run_id", "metric"], ["logged_at DESC", "metric_value DESC"])
+    table = BatchTable.create(f"{root}/current_metrics", entries, rule)
     run_stream(entries, root, pace, table.add)
     return table.read()

@@ -14,7 +14,7 @@ from staycast.schema import ACCOUNT_COLUMNS, ADD_ONS, CATEGORY_COLUMNS, FORM_COL
 SAVED_TABLES = ("saved_features", "saved_models", "saved_trees")
 DATA_TABLES = (
     *("accounts", "account_lines", "account_updates", "score_requests", "fold_scores", "explanations"),
-    *("training_runs", "run_metrics", "model_versions"),
+    *("training_runs", "run_metrics", "model_versions", "customer_markets"),
 )
 
 # Two hours before clocks jump forward in the time zone of the test session.
@@ -80,6 +80,10 @@ def version(experiment: str, version_no: int, run_id: str | None, stage: str) ->
     return row | {"model_stage": stage, "created_at": START}
 
 
+def member(customer_id: str, experiment: str | None) -> dict:
+    return {"customer_id": customer_id, "experiment": experiment, "assigned_at": START}
+
+
 def csv_line(row: dict, quote_all: bool = False) -> str:
     fields = ["" if row[name] is None else str(row[name]) for name in ACCOUNT_COLUMNS]
     return ",".join('"' + each.replace('"', '""') + '"' if quote_all or "," in each else each for each in fields)
@@ -106,6 +110,7 @@ def all_tables() -> dict[str, list[dict]]:
         "training_runs": runs,
         "run_metrics": _metric_log(draw, runs),
         "model_versions": _registry(draw, runs),
+        "customer_markets": _markets(draw, accounts),
     }
 
 
@@ -234,6 +239,11 @@ def _metric_log(draw: random.Random, runs: list[dict]) -> list[dict]:
     return _with_copies(draw, [metric("deleted", 0.5), *entries])
 
 
+def _markets(draw: random.Random, accounts: list[dict]) -> list[dict]:
+    markets = (*["hot"] * 9, *["market 1"] * 4, *["a/é "] * 4, None, "HOT", *[f"market {n}" for n in range(2, 11)])
+    return [member(name, draw.choice(markets)) for name in ("hot", *[row["customer_id"] for row in accounts[3:]])]
+
+
 def _registry(draw: random.Random, runs: list[dict]) -> list[dict]:
     stages = ("Production", "Production", "production", "Staging", "Archived")
     return [

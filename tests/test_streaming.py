@@ -1,32 +1,38 @@
 """Streams give the result of their SQL definition whatever the batches, also when they fail and start again."""
 
+import re
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staycast.operators.frames import aggregate
-from staycast.sources.tables import local_table
+from staycast.learning.settings import Logistic
+from staycast.plans.training import train_and_compare_models
+from staycast.sources import batch_tables, files
+from staycast.sources.batch_tables import BatchTable, MergeRule
+from staycast.sources.tables import local_table, read_table
 from staycast.streaming import requests, upserts
 from staycast.streaming.batches import Pace
-from staycast.streaming.sinks import BatchTable
-from tests.odd_tables import add_file, all_tables, metric, request
+from staycast.streaming.tier_changes import TierLedger
+from tests.odd_tables import START, add_file, all_tables, metric, request
 from tests.support import assert_same_rows, defined
 
-STREAMS = {
-    requests.score_request_stream: "score_requests",
-    requests.stream_latest_risk: "score_requests",
-    requests.stream_hourly_risk: "score_requests",
-    requests.stream_tier_changes: "score_requests",
-    requests.stream_input_drift: "score_requests",
-    upserts.stream_feature_upsert: "account_updates",
-    upserts.stream_run_metrics: "run_metrics",
-}
+STREAMS = [
+    (requests.score_request_stream, "score_requests", "scores"),
+    (requests.stream_latest_risk, "score_requests", "latest_risk"),
+    (requests.stream_hourly_risk, "score_requests", "hourly_risk"),
+    (requests.stream_tier_changes, "score_requests", "tier_changes"),
+    (requests.stream_input_drift, "score_requests", "input_drift"),
+    (upserts.stream_feature_upsert, "account_updates", "features"),
+    (upserts.stream_run_metrics, "run_metrics", "current_metrics"),
+]
 
 
-@pytest.mark.parametrize(("job", "source"), STREAMS.items())
-def test_batches_and_a_replay_do_not_change_the_result(spark, make_dir, out_dir, monkeypatch, job, source):
+@pytest.mark.parametrize(("job", "source", "stored"), STREAMS)
+def test_batches_and_a_replay_do_not_change_the_result(spark, make_dir, out_dir, monkeypatch, job, source, stored):
     tables, pace, add = all_tables(), Pace(files_per_batch=1), BatchTable.add
     folder = make_dir(accounts=tables["accounts"], **{source: tables[source][0::3]})
     add_file(folder, source, tables[source][1::3])
@@ -41,6 +47,7 @@ def test_batches_and_a_replay_do_not_change_the_result(spark, make_dir, out_dir,
         job(spark, folder, out_dir, pace=pace)
     add_file(folder, source, tables[source][2::3])
     assert_same_rows(job(spark, folder, out_dir, pace=pace), defined(job.__name__, folder))
+    assert_same_rows(read_table(spark, out_dir, stored, all_columns=True), defined(job.__name__, folder))
 
 
 def test_a_late_request_moves_a_tier_change(spark, make_dir, out_dir, either_size):
@@ -55,12 +62,38 @@ def test_a_late_request_moves_a_tier_change(spark, make_dir, out_dir, either_siz
     assert changes() == [(1, 2)]
     add_file(folder, "score_requests", [request(3, "c", 20, **risky)])
     assert changes() == [(1, 3)]
+    add_file(folder, "score_requests", [request(4, "c", 5, **risky), request(5, "c", 20, **safe)])
+    assert sorted(changes()) == [(1, 3), (3, 5), (4, 1), (5, 2)]
 
 
-def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, make_dir):
+def test_history_is_read_only_for_late_requests_and_then_in_slices(spark, out_dir, as_if_large, capsys):
+    def arriving(*minutes: int):
+        rows = [("hot", START + timedelta(minutes=minute), minute, "LOW RISK") for minute in minutes]
+        schema = "customer_id string, requested_at timestamp_ntz, request_id long, risk_tier string"
+        return local_table(spark, rows, schema)
+
+    ledger = TierLedger.create(out_dir, arriving())
+    ledger.add(arriving(10, 20, 30, 50), 0)
+    ledger.add(arriving(40), 1)
+    in_order, late = (ledger.requests_around(arriving(minute), 2) for minute in (60, 45))
+    assert [row.request_id for row in in_order.collect()] == [50]
+    assert not any("/history/" in path for path in in_order.inputFiles())
+    assert sorted(row.request_id for row in late.collect()) == [30, 40, 50]
+    late.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(customer_id#\d+, slice", plan) and "GreaterThanOrEqual(requested_at" in plan
+
+
+def test_the_streamed_feature_store_can_be_trained_on(spark, odd_dir, out_dir, tmp_path):
+    customers, trained = upserts.stream_feature_upsert(spark, odd_dir, out_dir).count(), str(tmp_path / "trained")
+    results = train_and_compare_models(spark, odd_dir, trained, store_dir=out_dir, models={"linear": Logistic()})
+    assert results.first().cv_auc_mean > 0.6 and read_table(spark, trained, "fold_scores").count() == customers
+
+
+def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, make_dir, out_dir):
     folder = make_dir(run_metrics=[metric("r", 0.1)])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(upserts.stream_run_metrics, spark, folder, pace=Pace(poll_seconds=1))
+        running = pool.submit(upserts.stream_run_metrics, spark, folder, out_dir, pace=Pace(poll_seconds=1))
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         [query] = spark.streams.active
@@ -68,6 +101,7 @@ def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, make_d
             query.processAllAvailable()
             add_file(folder, "run_metrics", [metric("r", 0.2, minute=5)])
             query.processAllAvailable()
+            assert read_table(spark, out_dir, "current_metrics").select("metric_value").collect() == [(0.2,)]
         finally:
             query.stop()
     assert running.result().select("metric_value").collect() == [(0.2,)]
@@ -77,18 +111,24 @@ def test_requests_for_no_saved_model_are_quarantined_once(spark, make_dir, out_d
     unknown = request(2, "c", 0, model_choice="Other")
     arriving = [request(1, "c", 0), unknown, unknown, request(3, None, 0, model_choice=None)]
     scores = requests.score_request_stream(spark, make_dir(score_requests=arriving), out_dir)
-    quarantine = BatchTable(spark, f"{out_dir}/quarantine", "request_id bigint, model_choice string").read()
+    quarantine = read_table(spark, out_dir, "quarantine").select("request_id", "model_choice")
     assert [row.request_id for row in scores.collect()] == [1]
     assert sorted(quarantine.collect()) == [(2, "Other"), (3, None)]
 
 
-def test_a_batch_table_counts_replayed_batches_once_across_compactions(spark, out_dir):
-    schema = "key int, n bigint"
-    table = BatchTable(spark, out_dir, schema, lambda rows: aggregate(rows, ["key"], n="sum(n)"), max_parts=2)
-    assert table.read().isEmpty()
+def test_a_batch_table_counts_replays_once_and_does_not_slow_down(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(batch_tables, "PARTS_MERGED", 3)
+    monkeypatch.setattr(batch_tables, "_MANIFESTS_PER_FOLDER", 4)
+    schema, rule, locate = "key int, n bigint", MergeRule(["key"], totals={"n": "sum(n)"}), files._locate
     for _ in range(2):
-        table.start_with(local_table(spark, [(0, 100)], schema))
-    for batch_id in (0, 1, 1, 2, 2, 3, 4):
-        table.add(local_table(spark, [(0, 1), (batch_id, 10)], schema), batch_id)
-    assert dict(table.read().collect()) == {0: 115, 1: 10, 2: 10, 3: 10, 4: 10}
-    assert len(table.read().inputFiles()) == 2
+        table = BatchTable.create(out_dir, local_table(spark, [(0, 100)], schema), rule, filled=True)
+    starting_files, file_calls = set(table.read().inputFiles()), Counter()
+    for batch_id in range(10):
+        batch = local_table(spark, [(0, 1), (batch_id, 10)], schema)
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "_locate", lambda *path: file_calls.update([batch_id]) or locate(*path))
+            table.add(batch, batch_id)
+        table.add(batch, batch_id)
+    assert dict(table.read().collect()) == dict.fromkeys(range(10), 10) | {0: 120}
+    assert len(set(file_calls.values())) == 1
+    assert len(set(table.read().inputFiles()) ^ starting_files) == 2
