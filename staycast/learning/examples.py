@@ -10,7 +10,9 @@ from staycast.learning.settings import Learner
 from staycast.operators.frames import aggregate
 from staycast.runtime import checkpointed
 
+# The number of partitions follows from the rows alone. Even a modest table gets several, to keep some cores busy.
 ROWS_PER_PARTITION = 100_000
+_LEAST_PARTITIONS, _LEAST_ROWS_PER_PARTITION = 8, 8_000
 
 # Weights are multiples of this, which makes their sums exact in whatever order the tasks finish.
 WEIGHT_UNIT = 2.0**-20
@@ -30,7 +32,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with ``features``, ``label``, a random integer ``draw``, and ``part``, a small number such as their fold."""
+    """Rows with ``cells``, ``label``, a random integer ``draw``, and ``part``, a small number such as their fold."""
 
     rows: DataFrame
     counts: dict[tuple[int, int], int]
@@ -38,25 +40,29 @@ class Examples:
     partitions: int
 
     @classmethod
-    def arrange(cls, rows: DataFrame) -> "Examples":
+    def arrange(cls, rows: DataFrame, width: int) -> "Examples":
         """Checkpoint the rows in a layout that follows from their content alone.
 
         MLlib samples rows by their position, so this is what makes a fit repeat on other files or another cluster.
         """
-        summary = aggregate(rows, ["part", "label"], n="count(*)", width="max(size(features))").collect()
-        counts = {(row.part, row.label): row.n for row in summary}
-        partitions = math.ceil(sum(counts.values()) / ROWS_PER_PARTITION)
+        counts = {(row.part, row.label): row.n for row in aggregate(rows, ["part", "label"], n="count(*)").collect()}
+        total = sum(counts.values())
+        least = min(_LEAST_PARTITIONS, total // _LEAST_ROWS_PER_PARTITION)
+        partitions = max(math.ceil(total / ROWS_PER_PARTITION), least)
         arranged = rows.repartition(partitions, "draw").sortWithinPartitions("part", "draw")
-        return cls(checkpointed(arranged), counts, max(row.width for row in summary), partitions)
+        return cls(checkpointed(arranged), counts, width, partitions)
 
     def label_counts(self, fit: Fit) -> np.ndarray:
         return np.array([sum(self.counts.get((part, label), 0) for part in fit.parts) for label in (0, 1)])
 
     def class_weights(self, fit: Fit) -> np.ndarray:
         """The weight of a row of label 0 and of label 1, from the fit's own rows."""
-        counts = self.label_counts(fit)
-        weights = counts.sum() / (2 * counts) if fit.learner.balanced else np.ones(2)
-        return in_weight_units(weights * [1, fit.learner.churn_weight])
+        return class_weights(fit.learner, self.label_counts(fit))
+
+
+def class_weights(learner: Learner, label_counts: np.ndarray) -> np.ndarray:
+    weights = label_counts.sum() / (2 * label_counts) if learner.balanced else np.ones(2)
+    return in_weight_units(weights * [1, learner.churn_weight])
 
 
 def in_weight_units(values: np.ndarray) -> np.ndarray:

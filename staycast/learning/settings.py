@@ -1,6 +1,6 @@
 """The learners' settings, and the four models that training compares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from staycast.runtime import SEED
 
@@ -57,3 +57,8 @@ MODELS: dict[str, Learner] = {
     "Boosted_Depthwise": Boosting(balanced=False, churn_weight=CHURN_WEIGHT, row_share=0.8),
     "Boosted_Leafwise": Boosting(max_leaves=63),
 }
+
+
+def without_overlap(learner: Learner) -> Learner:
+    """A boosted learner that begins a tree only when the one before is finished. That takes 28 times the scans."""
+    return replace(learner, trees_per_scan=1 / (learner.max_depth + 1)) if isinstance(learner, Boosting) else learner

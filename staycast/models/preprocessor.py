@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from staycast.functions.scalars import double, text
+from staycast.functions.scalars import double, quoted, text, texts
 from staycast.operators.frames import derive
 from staycast.operators.inputs import fill_totals
 from staycast.operators.quantiles import exact_medians
-from staycast.runtime import concurrently
 from staycast.schema import CATEGORY_INPUTS, NUMERIC_INPUTS, TABLES
-from staycast.sources.tables import collect_bounded, local_table, read_table, write_table
+from staycast.sources.tables import collect_bounded, local_table, read_table
 
-# Feature arrays are dense, so a free-text column must be an error and not a million indicators.
-MAX_FEATURES = 4096
+# A model is held in memory and sent to every task, so its weights or tree nodes are counted as they are read.
+MAX_MODEL_PARAMETERS = 5_000_000
+
+# Up to this many categories of an input are spelled out one by one in generated code.
+INLINE_CATEGORIES = 64
 
 
 @dataclass(frozen=True)
@@ -38,49 +41,44 @@ class Feature:
         """The feature's value, from inputs whose totals are filled."""
         if not self.is_numeric:
             return f"CAST({self.source_column} = {text(self.category)} AS DOUBLE)"
-        filled = f"coalesce({self.source_column}, {double(self.fill_value)})"
+        return self.scaled
+
+    @property
+    def scaled(self) -> str:
+        filled = f"coalesce({quoted(self.source_column)}, {double(self.fill_value)})"
         return f"(({filled} - {double(self.center)}) / {double(self.spread)})"
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    features: tuple[Feature, ...]
+    """The features of a model, in memory as the model is. ``models.feature_index`` fits them."""
 
-    @classmethod
-    def fit(cls, inputs: DataFrame) -> "Preprocessor":
-        """Fit scaling and indicators. Categories keep the order of their inputs, then code point order."""
-        scaler, observed = concurrently(
-            inputs.sparkSession,
-            lambda: cls.fit_scaler(inputs),
-            lambda: collect_bounded(category_cells(inputs).distinct(), MAX_FEATURES, "distinct categories"),
-        )
-        cells = sorted(zip(*observed.select(["input_no", "category"]).to_pydict().values()))
-        indicators = (
-            Feature(f"{CATEGORY_INPUTS[input_no]}_{category}", number, CATEGORY_INPUTS[input_no], category)
-            for number, (input_no, category) in enumerate(cells, len(NUMERIC_INPUTS))
-        )
-        return cls((*scaler.features, *indicators))
+    features: tuple[Feature, ...]
 
     @classmethod
     def fit_scaler(cls, inputs: DataFrame) -> "Preprocessor":
         """Fit the numeric features only. Totals are filled with their median, other inputs with their mean."""
         median_total = exact_medians(inputs, "total_charges")[0] or 0.0
-        summaries = fill_totals(inputs, double(median_total)).selectExpr(*map(scale_summary, NUMERIC_INPUTS))
+        return cls.standardising(fill_totals(inputs, double(median_total)), NUMERIC_INPUTS, median_total)
+
+    @classmethod
+    def standardising(cls, filled: DataFrame, names: Sequence[str], median_total: float) -> "Preprocessor":
+        """Fit the named numeric columns of rows whose totals have been filled with ``median_total``."""
         features = []
-        for number, (name, summary) in enumerate(zip(NUMERIC_INPUTS, summaries.collect()[0])):
+        for name, summary in zip(names, filled.selectExpr(*map(scale_summary, map(quoted, names))).first()):
             center, spread = center_and_spread(summary)
             fill_value = median_total if name == "total_charges" else center
-            features.append(Feature(name, number, name, "", center, spread, fill_value))
+            features.append(Feature(name, len(features), name, "", center, spread, fill_value))
         return cls(tuple(features))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
-        limit = MAX_FEATURES + len(NUMERIC_INPUTS)
-        rows = collect_bounded(read_table(spark, folder, "saved_features"), limit, "saved features")
+    def of(cls, saved_features: DataFrame) -> "Preprocessor":
+        rows = collect_bounded(saved_features, MAX_MODEL_PARAMETERS, "features in one model")
         return cls(tuple(Feature(**row) for row in rows.sort_by("feature_no").to_pylist()))
 
-    def save(self, spark: SparkSession, folder: str) -> DataFrame:
-        return write_table(self.to_frame(spark).coalesce(1), folder, "saved_features")
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
+        return cls.of(read_table(spark, folder, "saved_features"))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, map(astuple, self.features), TABLES["saved_features"])
@@ -92,10 +90,16 @@ class Preprocessor:
     @property
     def vector(self) -> str:
         """All features as one array expression, from inputs whose totals are filled."""
-        values = f"array({', '.join(feature.expression for feature in self.features)})"
+        arrays = []
+        for source, run in groupby(self.features, lambda feature: feature.source_column):
+            if len(features := list(run)) <= INLINE_CATEGORIES:
+                arrays.append(f"array({', '.join(feature.expression for feature in features)})")
+            else:
+                categories = texts(feature.category for feature in features)
+                arrays.append(f"transform(array({categories}), known -> CAST(known = {source} AS DOUBLE))")
         # The lambda adds no element. It keeps the array out of whole-stage code generation, where it would become
         # one method that is too long for the JVM to compile, and run five times slower.
-        return f"concat({values}, filter(array(tenure), value -> FALSE))"
+        return f"concat({', '.join(arrays)}, filter(array(tenure), value -> FALSE))"
 
     def features_of(self, source_column: str) -> list[Feature]:
         return [feature for feature in self.features if feature.source_column == source_column]
@@ -115,9 +119,9 @@ class Preprocessor:
         return f"({value} IN ({categories}))" if categories else "FALSE"
 
 
-def category_cells(inputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def category_cells(inputs: DataFrame, keep: Sequence[str] = (), names: Sequence[str] = CATEGORY_INPUTS) -> DataFrame:
     """One row per record and category input: the input's position, ``input_no``, and its ``category``."""
-    return inputs.selectExpr(*keep, f"posexplode(array({', '.join(CATEGORY_INPUTS)})) AS (input_no, category)")
+    return inputs.selectExpr(*keep, f"posexplode(array({', '.join(map(quoted, names))})) AS (input_no, category)")
 
 
 def scale_summary(value: str) -> str:

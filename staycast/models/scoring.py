@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staycast.functions.risk import risk_tier, stored_name
 from staycast.functions.scalars import double, text, texts
 from staycast.models.classifiers import Classifier, LinearModel
-from staycast.models.preprocessor import Preprocessor
+from staycast.models.preprocessor import INLINE_CATEGORIES, Preprocessor
 from staycast.models.store import SavedModels
 from staycast.operators.frames import derive, derive_once, stack
 from staycast.operators.vectors import to_arrays, to_matrix
@@ -29,6 +29,9 @@ def weighted_inputs(preprocessor: Preprocessor, model: LinearModel) -> dict[str,
         features = preprocessor.features_of(source)
         if features[0].is_numeric:
             terms[source] = " + ".join(f"{weights[each.feature]} * {each.expression}" for each in features)
+        elif len(features) > INLINE_CATEGORIES:
+            entries = ", ".join(f"{text(each.category)}, {weights[each.feature]}" for each in features)
+            terms[source] = f"coalesce(map({entries})[{source}], 0D)"
         else:
             branches = " ".join(f"WHEN {text(each.category)} THEN {weights[each.feature]}" for each in features)
             terms[source] = f"CASE {source} {branches} ELSE 0D END"
@@ -94,9 +97,8 @@ def score_with_all(inputs: DataFrame, saved: SavedModels, keep: Sequence[str]) -
     return derive(stack(wide, keep, per_model), risk_tier=risk_tier())
 
 
-def score_with_chosen(inputs: DataFrame, saved: SavedModels) -> DataFrame:
-    """Add the ``model_name`` that each row's ``model_choice`` displays, and its ``probability``; null if unknown."""
-    named = stored_name("model_choice")
+def score_with_chosen(inputs: DataFrame, saved: SavedModels, named: str = stored_name("model_choice")) -> DataFrame:
+    """Add the ``model_name`` that an expression gives for each row, and its ``probability``; null if unknown."""
     inputs = derive(inputs, model_name=f"IF({named} IN ({texts(saved.classifiers)}), {named}, NULL)")
     filled = saved.preprocessor.fill(inputs)
     scores, trees = _split_by_kind(saved)

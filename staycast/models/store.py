@@ -3,18 +3,26 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.scalars import texts
+from staycast.functions.scalars import text, texts
 from staycast.models.classifiers import Classifier, LinearModel, TreeEnsemble
-from staycast.models.preprocessor import Preprocessor
+from staycast.models.preprocessor import MAX_MODEL_PARAMETERS, Preprocessor
 from staycast.runtime import concurrently
 from staycast.schema import TABLES
-from staycast.sources.tables import collect_bounded, local_table, read_table, read_table_or_empty, write_table
+from staycast.sources.tables import (
+    TooManyRows,
+    collect_bounded,
+    local_table,
+    read_table,
+    read_table_or_empty,
+    write_table,
+)
 from staycast.sources.versions import current
 
 log = logging.getLogger(__name__)
@@ -22,13 +30,11 @@ log = logging.getLogger(__name__)
 # The model that scores wherever a job or a request does not choose one.
 DEFAULT_MODEL = "Logistic_Regression"
 
-# Models are broadcast to the tasks, so their size is checked as they are loaded.
 MAX_MODELS = 1_000
-MAX_TREE_NODES = 5_000_000
 
 
 class UnusableModel(ValueError):
-    """A saved model that is absent, or whose rows do not make a classifier."""
+    """A saved model that is absent or too large, or whose rows do not make a classifier."""
 
 
 @dataclass(frozen=True)
@@ -61,16 +67,18 @@ class SavedModels:
             raise UnusableModel(f"No model is saved in {folder} as {', '.join(sorted(absent))}.")
         if not (rows or family):
             raise UnusableModel(f"No model is saved in {folder}.")
-        nodes = _read_nodes(spark, folder, [row["model_name"] for row in rows if row["model_family"] != "linear"])
-        classifiers = {}
-        for row in rows:
+
+        def assemble(row: dict) -> Classifier | None:
             try:
-                classifiers[row["model_name"]] = _assemble(row, nodes, preprocessor.names)
+                return _assemble(spark, folder, row, preprocessor.names)
             except UnusableModel as problem:
                 if not skip_unusable:
                     raise
                 log.warning("Skipping a model: %s", problem)
-        return cls(preprocessor, classifiers)
+                return None
+
+        assembled = concurrently(spark, *[partial(assemble, row) for row in rows])
+        return cls(preprocessor, {row["model_name"]: model for row, model in zip(rows, assembled) if model})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         names = self.preprocessor.names
@@ -80,7 +88,7 @@ class SavedModels:
         ]
         concurrently(
             spark,
-            lambda: self.preprocessor.save(spark, folder),
+            lambda: write_table(self.preprocessor.to_frame(spark).coalesce(1), folder, "saved_features"),
             lambda: write_table(local_table(spark, rows, TABLES["saved_models"]).coalesce(1), folder, "saved_models"),
             lambda: write_table(self._tree_rows(spark).coalesce(1), folder, "saved_trees"),
         )
@@ -115,16 +123,16 @@ def _node_lists(model: TreeEnsemble, names: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-def _read_nodes(spark: SparkSession, folder: str, model_names: list[str]) -> pa.Table | None:
-    if not model_names:
-        return None
-    trees = read_table_or_empty(spark, folder, "saved_trees").where(f"model_name IN ({texts(model_names)})")
-    nodes = trees.selectExpr("model_name", "tree_id", "posexplode(nodes) AS (position, node)")
-    flat = nodes.selectExpr("model_name", "tree_id", "position", "node.*")
-    return collect_bounded(flat, MAX_TREE_NODES, "tree nodes")
+def _read_nodes(spark: SparkSession, folder: str, model_name: str) -> pa.Table:
+    trees = read_table_or_empty(spark, folder, "saved_trees").where(f"model_name = {text(model_name)}")
+    nodes = trees.selectExpr("tree_id", "posexplode(nodes) AS (position, node)")
+    try:
+        return collect_bounded(nodes.selectExpr("tree_id", "position", "node.*"), MAX_MODEL_PARAMETERS, "tree nodes")
+    except TooManyRows as problem:
+        raise UnusableModel(f"{model_name} is too large to send to every task. {problem}") from problem
 
 
-def _assemble(row: dict, nodes: pa.Table | None, names: list[str]) -> Classifier:
+def _assemble(spark: SparkSession, folder: str, row: dict, names: list[str]) -> Classifier:
     name, family = row["model_name"], row["model_family"]
     if family == "linear":
         weights = {entry["feature"]: entry["weight"] for entry in row["weights"]}
@@ -134,7 +142,7 @@ def _assemble(row: dict, nodes: pa.Table | None, names: list[str]) -> Classifier
         return LinearModel(row["intercept"], ordered)
     if family not in ("forest", "boosted"):
         raise UnusableModel(f"{name} is of the unknown family {family!r}.")
-    own = nodes.filter(pc.equal(nodes["model_name"], name))
+    own = _read_nodes(spark, folder, name)
     feature_no = pc.index_in(own["feature"], pa.array(names)).fill_null(-1)
     trees = TreeEnsemble.from_nodes(family, row["intercept"], own.append_column("feature_no", feature_no))
     if not trees.is_well_formed:

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.customers import LABEL, high_value, plain_no
-from staycast.functions.scalars import correlation, double, finite, flag, name_at, number_of
+from staycast.functions.customers import LABEL, NUM_SERVICES, TENURE_GROUP, high_value, plain_no, revenue_per_month
+from staycast.functions.scalars import correlation, double, finite, flag, name_at, number_of, quoted
+from staycast.models.feature_index import FeatureIndex, Indicators
 from staycast.models.preprocessor import Preprocessor, category_cells
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.inputs import account_inputs, fill_totals
@@ -18,11 +19,13 @@ from staycast.operators.sampling import assign_folds
 from staycast.operators.vectors import feature_moments
 from staycast.runtime import concurrently, materialize, spread
 from staycast.schema import CATEGORY_COLUMNS, CATEGORY_INPUTS
-from staycast.sources.tables import local_table, read_table, write_csv, write_table
+from staycast.sources.tables import has_table, local_table, read_table, write_table, write_tables
 from staycast.sources.versions import current, job_output
 
 log = logging.getLogger(__name__)
 
+_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract: totals as numbers, filled with their median; 'no service' texts as No; a 0/1 label."""
@@ -54,9 +57,9 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the preprocessor, so that scoring can encode records as training did. Returns its features."""
-    preprocessor = Preprocessor.fit(account_inputs(read_table(spark, data_dir, "accounts")))
+    index = FeatureIndex.fit(account_inputs(read_table(spark, data_dir, "accounts")))
     with job_output(spark, out_dir, "preprocessor").publish() as folder:
-        saved = preprocessor.save(spark, folder)
+        saved = index.save(folder)
     return saved.selectExpr("feature_no", "* EXCEPT (feature_no)")
 
 
@@ -97,30 +100,74 @@ def build_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``features``, their names in order as ``feature_names.csv``, the preprocessor as ``saved_features``,
     and a ``summary`` with the number of accounts and features and the churn rate.
     """
-    preprocessor, rows = encode_accounts(read_table(spark, data_dir, "accounts"))
-    names = preprocessor.to_frame(spark).select("feature_no", "feature").coalesce(1)
-    tally = Observation()
+    accounts, tally = read_table(spark, data_dir, "accounts"), Observation()
+    index = FeatureIndex.fit(account_inputs(accounts))
+    encoded = index.encode(account_inputs(spread(accounts)))
+    rows = index.with_features(encoded).select("customer_id", "label", "features")
     rows = rows.observe(tally, F.count("*").alias("n_accounts"), F.avg("label").alias("churn_rate"))
     with job_output(spark, out_dir, "feature-store").publish() as folder:
-        features, *_ = concurrently(
-            spark,
-            lambda: write_table(rows, folder, "features"),
-            lambda: write_csv(names, f"{folder}/feature_names.csv"),
-            lambda: preprocessor.save(spark, folder),
-        )
-        figures = (tally.get["n_accounts"], len(preprocessor.features), tally.get["churn_rate"])
+        features, _ = concurrently(spark, lambda: write_table(rows, folder, "features"), lambda: index.save(folder))
+        figures = (tally.get["n_accounts"], index.width, tally.get["churn_rate"])
         summary = local_table(spark, [figures], "n_accounts bigint, n_features int, churn_rate double")
         write_table(summary, folder, "summary")
     log.info("Stored %s accounts with %s features; the churn rate is %s.", *figures)
     return features
 
 
+def build_features_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare an extract that has gained columns: every number is scaled and every text gets indicators.
+
+    The extract is ``accounts`` with all the columns it has, those of ``customer_markets`` if that table exists, and
+    the derived inputs with the high-value flag. Columns of other types are left out. Writes ``sparse_features``,
+    ``feature_names.csv``, the preprocessor as ``saved_features``, and the ``inputs`` that were chosen.
+    """
+    extract = spread(read_table(spark, data_dir, "accounts", all_columns=True))
+    total, charge = number_of("total_charges"), finite("monthly_charges")
+    median_total, median_charge = exact_medians(read_table(spark, data_dir, "accounts"), total, charge)
+    if has_table(spark, data_dir, "customer_markets"):
+        extract = extract.join(read_table(spark, data_dir, "customer_markets", all_columns=True), "customer_id", "left")
+    derived = {
+        "tenure_group": TENURE_GROUP,
+        "revenue_per_month": revenue_per_month("total_charges"),
+        "high_value": high_value(median_charge),
+        "num_services": NUM_SERVICES,
+    }
+    extract = extract.withColumn("total_charges", F.expr(f"coalesce({total}, {double(median_total)})"))
+    extract = extract.withColumns({name: F.expr(value) for name, value in derived.items()})
+    types = dict(extract.drop("customer_id", "churn").dtypes)
+    numeric = {name: finite(f"double({quoted(name)})") for name in types if types[name] in _NUMERIC_TYPES}
+    category = {name: f"coalesce({plain_no(quoted(name))}, 'nan')" for name in types if types[name] == "string"}
+    cleaned = [f"{value} AS {quoted(name)}" for name, value in (numeric | category).items()]
+    inputs = materialize(extract.selectExpr("customer_id", "churn", *cleaned))
+    scaler, indicators = concurrently(
+        spark,
+        lambda: Preprocessor.standardising(inputs, list(numeric), median_total or 0.0),
+        lambda: Indicators.fit(inputs, list(category), first=len(numeric)),
+    )
+    index = FeatureIndex(scaler, indicators)
+    rows = project(
+        indicators.locate(inputs),
+        "customer_id",
+        label=LABEL,
+        numeric_features=f"array({', '.join(feature.scaled for feature in scaler.features)})",
+        indicator_nos="indicator_nos",
+        n_features=str(index.width),
+    )
+    roles = dict.fromkeys(types, "left out") | dict.fromkeys(numeric, "numeric") | dict.fromkeys(category, "category")
+    chosen = [(name, role, median_charge if name == "high_value" else None) for name, role in roles.items()]
+    chosen = local_table(spark, chosen, "source_column string, role string, threshold double").coalesce(1)
+    log.info("Numeric inputs: %s. Category inputs: %s.", ", ".join(numeric), ", ".join(category))
+    with job_output(spark, out_dir, "typed-features").publish() as folder:
+        index.save(folder)
+        return write_tables(folder, sparse_features=rows, inputs=chosen)["sparse_features"]
+
+
 def feature_store_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show how each stored feature differs between customers who left and who stayed.
 
     Reads the feature store in ``store_dir``, or else builds one from the accounts first.
     """
-    preprocessor, rows = open_feature_store(spark, data_dir, store_dir)
+    index, rows = open_feature_store(spark, data_dir, store_dir)
     profile = aggregate(
         rows.selectExpr("label", "posexplode(features) AS (feature_no, value)"),
         ["feature_no"],
@@ -128,7 +175,7 @@ def feature_store_profile(spark: SparkSession, data_dir: str, store_dir: str | N
         mean_churned="avg(IF(label = 1, value, NULL))",
         label_correlation=correlation("value", "label"),
     )
-    return profile.selectExpr(f"{name_at(preprocessor.names, 'feature_no')} AS feature", "* EXCEPT (feature_no)")
+    return index.to_frame().select("feature_no", "feature").join(profile, "feature_no").drop("feature_no")
 
 
 def feature_covariance(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -142,19 +189,23 @@ def feature_covariance(spark: SparkSession, data_dir: str, models_dir: str | Non
     return spark.createDataFrame(pa.table(cells | {"covariance": moments.covariance[a, b]}))
 
 
-def encode_accounts(accounts: DataFrame, with_folds: bool = False) -> tuple[Preprocessor, DataFrame]:
-    """Fit a preprocessor on raw accounts; give it and their ``customer_id``, ``label``, ``features`` and ``fold``."""
-    preprocessor = Preprocessor.fit(account_inputs(accounts))
+def encode_accounts(accounts: DataFrame, with_folds: bool = False) -> tuple[FeatureIndex, DataFrame]:
+    """Fit a preprocessor on raw accounts, and store their ``customer_id``, ``label``, ``cells`` and ``fold``.
+
+    The returned rows also have the dense ``features``, which are not stored.
+    """
+    index = FeatureIndex.fit(account_inputs(accounts))
     if with_folds:
         accounts = assign_folds(derive(accounts, label=LABEL))
-    encoded = preprocessor.encode(account_inputs(spread(accounts)))
-    return preprocessor, encoded.selectExpr("customer_id", "label", "features", *["fold"] * with_folds)
+    encoded = index.encode(account_inputs(spread(accounts)))
+    stored = materialize(encoded.select("customer_id", "label", "cells", *["fold"] * with_folds))
+    return index, index.with_features(stored)
 
 
-def open_feature_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Preprocessor, DataFrame]:
+def open_feature_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[FeatureIndex, DataFrame]:
     """The preprocessor and rows of a written feature store. Without ``store_dir``, one is built from the accounts."""
     if not store_dir:
         store_dir = job_output(spark, None, "feature-store").root
         build_feature_store(spark, data_dir, store_dir)
     version = current(spark, store_dir)
-    return Preprocessor.load(spark, version), read_table(spark, version, "features")
+    return FeatureIndex.load(spark, version), read_table(spark, version, "features")
