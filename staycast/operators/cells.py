@@ -54,24 +54,41 @@ class CellTree:
 
     def cells_within(self, points: np.ndarray, roots: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
         """Pairs of row number and cell, in chunks, for every cell that may hold a point nearer than the row's reach."""
-        width = points.shape[1]
         pending = [(np.arange(len(points)), roots.astype(np.int64), np.zeros(points.shape))]
         while pending:
             row, node, gaps = pending.pop()
             near, is_cell = np.sqrt(gaps.sum(axis=1)) < reach[row], self.column[node] < 0
             yield row[near & is_cell], node[near & is_cell]
-            row, node, gaps = (part[near & ~is_cell] for part in (row, node, gaps))
-            column, each = self.column[node], np.arange(len(row))
-            coordinate = points[row, column]
-            to_cut = (coordinate - self.value[node]) ** 2
-            crossing = np.where(column < N_NUMERIC, to_cut, 2 * _is_category(column, width))
-            far_gaps = gaps.copy()
-            far_gaps[each, column] = np.maximum(gaps[each, column], crossing)
-            side = self.goes_right(coordinate, node, width)
-            children = np.concatenate([self.left[node] + side, self.left[node] + ~side])
-            both = np.tile(row, 2), children, np.concatenate([gaps, far_gaps])
-            for start in range(0, len(children), _FRONTIER_ROWS):
-                pending.append(tuple(part[start : start + _FRONTIER_ROWS] for part in both))
+            children = self._children(points, *(part[near & ~is_cell] for part in (row, node, gaps)))
+            for start in range(0, len(children[0]), _FRONTIER_ROWS):
+                pending.append(tuple(part[start : start + _FRONTIER_ROWS] for part in children))
+
+    def nearest_cells(self, points: np.ndarray, roots: np.ndarray, reach: np.ndarray, count: int) -> Iterator[tuple]:
+        """Like ``cells_within``, but only each row's ``count`` nearest. No more nodes than that are ever followed."""
+        step = max(_FRONTIER_ROWS // count, 1)
+        for start in range(0, len(points), step):
+            row = np.arange(start, min(start + step, len(points)))
+            beam = row, roots[row].astype(np.int64), np.zeros((len(row), points.shape[1]))
+            while (inner := self.column[beam[1]] >= 0).any():
+                children = self._children(points, *(part[inner] for part in beam))
+                row, node, gaps = (np.concatenate([part[~inner], more]) for part, more in zip(beam, children))
+                distance = np.sqrt(gaps.sum(axis=1))
+                near = np.flatnonzero(distance < reach[row])
+                near = near[np.lexsort((distance[near], row[near]))]
+                best = near[np.arange(len(near)) - np.searchsorted(row[near], row[near]) < count]
+                beam = row[best], node[best], gaps[best]
+            yield beam[:2]
+
+    def _children(self, points: np.ndarray, row: np.ndarray, node: np.ndarray, gaps: np.ndarray) -> tuple:
+        """Each row with both children of its node. ``gaps`` has the least squared distance to a node, per column."""
+        width, column, each = points.shape[1], self.column[node], np.arange(len(row))
+        coordinate = points[row, column]
+        crossing = np.where(column < N_NUMERIC, (coordinate - self.value[node]) ** 2, 2 * _is_category(column, width))
+        far_gaps = gaps.copy()
+        far_gaps[each, column] = np.maximum(gaps[each, column], crossing)
+        side = self.goes_right(coordinate, node, width)
+        children = np.concatenate([self.left[node] + side, self.left[node] + ~side])
+        return np.tile(row, 2), children, np.concatenate([gaps, far_gaps])
 
     def graft(self, branches: dict[int, "CellTree"]) -> "CellTree":
         """Replace cells by trees of their own."""

@@ -1,12 +1,14 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours without comparing all pairs.
 
 Rows are shuffled into cells of bounded size. Each row first finds its neighbours at home, and the last of them
 bounds how far a better one can be. The row then visits only the cells that come nearer than that bound.
 The denser the data, the fewer the visits; a row with enough exact copies at home makes none.
+The visits of an exact search still grow with the data. With a limit on them, the work per row stays the same.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,17 @@ from staycast.operators.vectors import runs_of, to_matrix
 from staycast.runtime import SEED, materialize, ship_package
 
 NEIGHBOURS = 5
-CELL_ROWS = 1024
+
+
+class Search(NamedTuple):
+    """The size of the cells, and how many of them a row may search, its own included; all if None."""
+
+    cell_rows: int
+    probes: int | None = None
+
+
+EXACT = Search(cell_rows=1024)
+APPROXIMATE = Search(cell_rows=512, probes=12)
 
 _ROWS_PER_TASK = 250_000
 _PAIRS_PER_CHUNK = 1 << 17
@@ -37,37 +49,33 @@ _PAIR = "search_group int, id string, neighbour_id string, distance double"
 
 
 def nearest_neighbours(
-    rows: DataFrame,
-    k: int = NEIGHBOURS,
-    exact_share: float = 1.0,
-    cell_rows: int = CELL_ROWS,
-    group_sizes: dict[int, int] | None = None,
+    rows: DataFrame, k: int = NEIGHBOURS, search: Search = EXACT, group_sizes: dict[int, int] | None = None
 ) -> DataFrame:
     """For every row, the ``k`` nearest other rows of its group: ``neighbour_id``, ``distance``, ``neighbour_rank``.
 
-    ``rows`` has a small integer ``search_group``, an ``id`` that is unique in the group, and ``features`` from a
-    preprocessor that has seen all their categories. With ``exact_share`` below 1, at least that share of the rows
-    gets exact neighbours; the rest, the outliers that would visit the most cells, look no farther than the others.
+    ``rows`` has a small integer ``search_group``, an ``id`` that is unique in the group, and the ``cells`` of its
+    features. A search with a limit on probes may miss a neighbour, but the distances that it gives are true.
     """
     spark = rows.sparkSession
     ship_package(spark)
     if group_sizes is None:
         group_sizes = dict(aggregate(rows, ["search_group"], size="count(*)").collect())
-    indicators = f"filter(sequence({N_NUMERIC}, size(features) - 1), i -> features[i] > 0)"
-    point = f"concat(slice(features, 1, {N_NUMERIC}), {indicators}, array({random_share('copies', SEED, 'id')}))"
+    numbers = f"slice(map_values(cells), 1, {N_NUMERIC})"
+    indicators = f"slice(map_keys(cells), {N_NUMERIC + 1}, size(cells))"
+    point = f"concat({numbers}, {indicators}, array({random_share('copies', SEED, 'id')}))"
     points = rows.selectExpr("search_group", "id", f"{point} AS point")
-    tree = fit_cells(points, group_sizes, cell_rows)
+    tree = fit_cells(points, group_sizes, search.cell_rows)
     n_cells = np.count_nonzero(tree.column < 0)
     tasks = int(max(min(spark.sparkContext.defaultParallelism, n_cells), sum(group_sizes.values()) // _ROWS_PER_TASK))
 
     def search_home(cell: pa.Table) -> pa.Table:
-        return _search_home(cell, k, exact_share)
+        return _search_home(cell, k)
 
     by_cell = with_cells(points, tree).repartition(tasks, "cell").groupBy("cell")
     home = materialize(by_cell.applyInArrow(search_home, _AT_HOME))
     pairs = home.selectExpr("search_group", "id", "inline(found)")
     if n_cells < len(tree.column):
-        route = partial(_route, tree=spark.sparkContext.broadcast(tree))
+        route = partial(_route, tree=spark.sparkContext.broadcast(tree), probes=search.probes)
         visitors = home.drop("found").where("reach > 0").mapInArrow(route, _VISIT)
         everyone = derive(home.drop("found"), is_visitor="FALSE").union(derive(visitors, is_visitor="TRUE"))
         meetings = everyone.repartition(tasks, "cell").sortWithinPartitions("cell", "is_visitor")
@@ -86,15 +94,17 @@ class _Hosts:
         kept = np.delete(np.arange(len(points)), surplus)
         self.k, self.ids, self.points = k, cell["id"].take(kept).combine_chunks(), points[kept]
         self.center = np.median(self.points[:, NUMBERS], axis=0)
-        self.width = int(self.points[:, CATEGORIES].max(initial=N_NUMERIC)) + 2
+        is_hosted = np.bincount(self.points[:, CATEGORIES].astype(np.intp).ravel()) > 0
+        self.width = N_NUMERIC + np.count_nonzero(is_hosted) + 1
+        self.column_of = np.append(np.where(is_hosted, N_NUMERIC + np.cumsum(is_hosted) - 1, -1), -1)
         self.dense = self._dense(self.points)
         self.half_norms = (self.dense**2).sum(axis=1) / 2
 
     def _dense(self, points: np.ndarray) -> np.ndarray:
-        """Points as feature rows again; the last column takes the categories that come after all the hosts'."""
+        """Points as feature rows again; the last column takes the categories that no host has."""
         dense = np.zeros((len(points), self.width))
         dense[:, NUMBERS] = points[:, NUMBERS] - self.center
-        np.put_along_axis(dense, np.minimum(points[:, CATEGORIES], self.width - 1).astype(np.intp), 1, axis=1)
+        np.put_along_axis(dense, self.column_of.take(points[:, CATEGORIES].astype(np.intp), mode="clip"), 1, axis=1)
         return dense
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,25 +131,22 @@ class _Hosts:
         return np.divmod(np.concatenate(cells), n_hosts)
 
 
-def _search_home(cell: pa.Table, k: int, exact_share: float) -> pa.Table:
+def _search_home(cell: pa.Table, k: int) -> pa.Table:
     hosts = _Hosts(cell, k)
     row, host, distance = hosts.nearest(to_matrix(cell["point"]))
-    if cell.num_rows > k:
-        reach = distance[k - 1 :: k]
-        reach = np.minimum(reach, np.quantile(reach, exact_share, method="higher"))
-    else:
-        reach = np.full(cell.num_rows, np.inf)
+    reach = distance[k - 1 :: k] if cell.num_rows > k else np.full(cell.num_rows, np.inf)
     entries = pa.StructArray.from_arrays([hosts.ids.take(host), pa.array(distance)], ["neighbour_id", "distance"])
     found = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(cell.num_rows + 1)).astype(np.int32), entries)
     own = cell.select(["cell", "search_group", "id", "point"])
     return own.append_column("reach", pa.array(reach)).append_column("found", found)
 
 
-def _route(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterator[pa.RecordBatch], tree: Broadcast, probes: int | None) -> Iterator[pa.RecordBatch]:
     """A copy of each row for every other cell that it has to visit."""
+    cells_to_search = partial(tree.value.nearest_cells, count=probes) if probes else tree.value.cells_within
     for batch in batches:
         home, group, reach = (batch[name].to_numpy() for name in ("cell", "search_group", "reach"))
-        for row, cell in tree.value.cells_within(to_matrix(batch["point"]), group, reach):
+        for row, cell in cells_to_search(to_matrix(batch["point"]), group, reach):
             if (away := cell != home[row]).any():
                 yield batch.take(row[away]).set_column(0, "cell", pa.array(cell[away]))
 

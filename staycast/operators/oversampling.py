@@ -1,20 +1,27 @@
 """Synthetic rows of the rarer label, placed between near neighbours (Chawla et al., "SMOTE", 2002)."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staycast.operators.frames import aggregate, derive
-from staycast.operators.neighbours import NEIGHBOURS, nearest_neighbours
+from staycast.operators.frames import aggregate, derive, project
+from staycast.operators.neighbours import APPROXIMATE, NEIGHBOURS, nearest_neighbours
 from staycast.operators.ordered import row_numbers
-from staycast.operators.sampling import random_bits, random_share
-from staycast.runtime import SEED
+from staycast.operators.sampling import FOLDS, random_bits, random_share
+from staycast.runtime import SEED, shuffle_partitions
+from staycast.sources.tables import local_table
 
 # Each row of the rarer label needs a full set of neighbours.
 LEAST_TO_OVERSAMPLE = NEIGHBOURS + 1
 
+# With this many rows of a label, enough remain to oversample whichever fold is held out.
+LEAST_TO_OVERSAMPLE_FOLDS = math.ceil(LEAST_TO_OVERSAMPLE * FOLDS / (FOLDS - 1))
+
+_RANGE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class LabelCounts:
@@ -53,8 +60,8 @@ def synthetic_rows(
 ) -> DataFrame:
     """The rows that balance each training set, given as a condition on ``rows``. A set draws on its own rows only.
 
-    ``rows`` has ``customer_id``, ``label`` and ``features``. The result has ``training_set``, the condition's position,
-    and ``base_id``, ``copy_no``, ``label``, ``neighbour_id``, ``gap`` and ``features``.
+    ``rows`` has ``customer_id``, ``label`` and ``cells``. The result is that of ``interpolate``, in which
+    ``training_set`` is the condition's position.
     """
     counts = count_labels(rows, training_sets)
     memberships = ", ".join(
@@ -62,47 +69,56 @@ def synthetic_rows(
         for number, (condition, count) in enumerate(zip(training_sets, counts))
     )
     candidates = rows.where(f"label IN ({', '.join(str(count.minority_label) for count in counts)})")
-    members = candidates.selectExpr(f"explode(array({memberships})) AS search_group", "customer_id AS id", "features")
-    members = members.where("search_group IS NOT NULL")
-    sizes = {number: count.minority for number, count in enumerate(counts) if count.shortfall}
-    neighbours = nearest_neighbours(members, k, group_sizes=sizes)
+    members = derive(candidates, training_set=f"explode(array({memberships}))").where("training_set IS NOT NULL")
+    return interpolate(members, dict(enumerate(counts)), k, seed)
+
+
+def interpolate(
+    members: DataFrame, counts: Mapping[int, LabelCounts], k: int = NEIGHBOURS, seed: int = SEED
+) -> DataFrame:
+    """Synthetic rows for each numbered ``training_set``, from its label counts and its rows of the rarer label.
 
+    The result has ``training_set``, ``base_id``, ``copy_no``, ``label``, ``neighbour_id``, ``gap`` and ``cells``.
+    The neighbour search is the approximate one, so a few neighbours in a hundred are not among the ``k`` nearest.
+    """
+    members = project(members, "label", "cells", search_group="training_set", id="customer_id")
+    counts = {number: count for number, count in counts.items() if count.shortfall}
+    sizes = {number: count.minority for number, count in counts.items()}
+    neighbours = nearest_neighbours(members, k, APPROXIMATE, sizes)
     pairs = _draw(members, counts, k, seed).join(neighbours, ["search_group", "id", "neighbour_rank"])
-    bases = candidates.selectExpr("customer_id AS id", "label", "features AS origin")
-    targets = candidates.selectExpr("customer_id AS neighbour_id", "features AS target")
-    return (
-        pairs.join(bases, "id")
-        .join(targets, "neighbour_id")
-        .selectExpr(
-            "search_group AS training_set",
-            "id AS base_id",
-            "copy_no",
-            "label",
-            "neighbour_id",
-            "gap",
-            "zip_with(origin, target, (a, b) -> a + gap * (b - a)) AS features",
-        )
+    targets = project(members, "search_group", neighbour_id="id", target="cells")
+    between = "map_zip_with(cells, target, (number, a, b) -> nvl(a, 0D) + gap * (nvl(b, 0D) - nvl(a, 0D)))"
+    return project(
+        pairs.join(members, ["search_group", "id"]).join(targets, ["search_group", "neighbour_id"]),
+        "search_group AS training_set",
+        "id AS base_id",
+        "copy_no",
+        "label",
+        "neighbour_id",
+        "gap",
+        cells=f"map_from_entries(sort_array(map_entries({between})))",
     )
 
 
-def _draw(members: DataFrame, counts: Sequence[LabelCounts], k: int, seed: int) -> DataFrame:
+def _draw(members: DataFrame, counts: Mapping[int, LabelCounts], k: int, seed: int) -> DataFrame:
     """One row per synthetic row: its base, drawn with replacement, its neighbour's rank and its gap."""
-    tickets = [
-        members.sparkSession.range(count.shortfall).selectExpr(
-            f"{number} AS search_group",
-            f"pmod({random_bits('base', seed, str(number), 'id')}, {max(count.minority, 1)}) + 1 AS member_no",
-        )
-        for number, count in enumerate(counts)
-    ]
-    drawn = aggregate(reduce(DataFrame.union, tickets), ["search_group", "member_no"], copies="CAST(count(*) AS INT)")
+    sets = [(number, count.minority, count.shortfall) for number, count in counts.items()]
+    sets = local_table(members.sparkSession, sets, "search_group int, minority bigint, shortfall bigint")
+    member_no = f"pmod({random_bits('base', seed, 'search_group', 'ticket')}, minority) + 1"
+    tickets = derive(_count_up(sets, "shortfall", "ticket"), member_no=member_no)
+    drawn = aggregate(tickets, ["search_group", "minority", "member_no"], copies="CAST(count(*) AS INT)")
     numbered = row_numbers(members.select("search_group", "id"), ["search_group"], ["id"], "member_no")
-    copies = numbered.join(drawn, ["search_group", "member_no"]).selectExpr(
-        "search_group", "id", "explode(sequence(1, copies)) AS copy_no"
-    )
     key = ("search_group", "id", "copy_no")
-    choices = f"array({', '.join(str(min(k, count.minority - 1)) for count in counts)})[search_group]"
-    return derive(
-        copies,
-        neighbour_rank=f"CAST(pmod({random_bits('neighbour', seed, *key)}, {choices}) + 1 AS INT)",
+    return project(
+        _count_up(numbered.join(drawn, ["search_group", "member_no"]), "copies", "copy_no"),
+        *key,
+        neighbour_rank=f"CAST(pmod({random_bits('neighbour', seed, *key)}, least({k}, minority - 1)) + 1 AS INT)",
         gap=random_share("gap", seed, *key),
     )
+
+
+def _count_up(frame: DataFrame, total: str, name: str) -> DataFrame:
+    """Each row with every number from 1 to its ``total``. Ranges of them are dealt out first, so no task makes all."""
+    ranges = derive(frame, first=f"explode(sequence(1, {total}, {_RANGE_ROWS}))")
+    ranges = ranges.repartition(shuffle_partitions(frame.sparkSession), F.hash(*ranges.columns))
+    return derive(ranges, **{name: f"explode(sequence(first, first + least({total} - first, {_RANGE_ROWS - 1})))"})

@@ -8,12 +8,12 @@ from staycast.learning.settings import CHURN_WEIGHT
 from staycast.models.preprocessor import scale_summary
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.inputs import account_inputs, fill_totals
-from staycast.operators.neighbours import nearest_neighbours
+from staycast.operators.neighbours import APPROXIMATE, EXACT, Search, nearest_neighbours
 from staycast.operators.oversampling import count_labels, synthetic_rows
 from staycast.operators.quantiles import exact_medians
 from staycast.operators.sampling import FOLDS, assign_folds, sample_rows
 from staycast.plans.preparation import encode_accounts
-from staycast.runtime import SEED, concurrently, materialize
+from staycast.runtime import SEED, materialize
 from staycast.schema import NUMERIC_INPUTS
 from staycast.sources.tables import read_table, write_table
 from staycast.sources.versions import job_output
@@ -46,29 +46,23 @@ def sample_accounts(spark: SparkSession, data_dir: str, size: int = 500, seed: i
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five exact nearest neighbours of every account of the rarer label, on which oversampling builds."""
-    return minority_neighbours_approx(spark, data_dir, exact_share=1.0)
+    return _minority_neighbours(spark, data_dir, EXACT)
 
 
-def minority_neighbours_approx(spark: SparkSession, data_dir: str, exact_share: float = 0.9) -> DataFrame:
-    """Find five near neighbours of every account of the rarer label, exactly for at least ``exact_share`` of them.
+def minority_neighbours_approx(spark: SparkSession, data_dir: str, probes: int = APPROXIMATE.probes) -> DataFrame:
+    """Find five near neighbours of every account of the rarer label, at a cost per account that does not grow.
 
-    The others are outliers, whose exact search would cost the most.
+    An account is compared with the few hundred in each of the ``probes`` cells nearest to it.
     """
-    accounts = read_table(spark, data_dir, "accounts")
-    (_, rows), [counts] = concurrently(
-        spark, lambda: encode_accounts(accounts), lambda: count_labels(account_inputs(accounts))
-    )
-    minority = project(rows.where(f"label = {counts.minority_label}"), "features", search_group="0", id="customer_id")
-    neighbours = nearest_neighbours(minority, exact_share=exact_share, group_sizes={0: counts.minority})
-    return neighbours.selectExpr("id AS customer_id", "neighbour_rank", "neighbour_id", "distance")
+    return _minority_neighbours(spark, data_dir, APPROXIMATE._replace(probes=probes))
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a balanced training table: all accounts, and synthetic ones of the rarer label between near neighbours."""
-    rows = materialize(encode_accounts(read_table(spark, data_dir, "accounts"))[1])
-    synthetic = synthetic_rows(rows).drop("training_set")
+    index, rows = encode_accounts(read_table(spark, data_dir, "accounts"))
+    balanced = synthetic_rows(rows).drop("training_set").unionByName(_as_originals(rows))
     with job_output(spark, out_dir, "balanced").publish() as folder:
-        return write_table(synthetic.unionByName(_as_originals(rows)), folder, "balanced_features")
+        return write_table(index.with_features(balanced).drop("cells"), folder, "balanced_features")
 
 
 def smote_within_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,13 +70,13 @@ def smote_within_folds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The stored rows have their features; the returned ones only say where each comes from.
     """
-    rows = materialize(encode_accounts(read_table(spark, data_dir, "accounts"), with_folds=True)[1])
+    index, rows = encode_accounts(read_table(spark, data_dir, "accounts"), with_folds=True)
     originals = derive(_as_originals(rows), held_out_fold=_EACH_FOLD)
     originals = derive(originals, row_role="IF(fold = held_out_fold, 'test', 'train')")
     synthetic = synthetic_rows(rows, [f"fold != {fold}" for fold in range(FOLDS)])
     synthetic = derive(synthetic, held_out_fold="training_set", row_role="'synthetic'")
-    columns = ("held_out_fold", "base_id", "copy_no", "row_role", "label", "neighbour_id", "gap", "features")
-    sets = originals.selectExpr(*columns).union(synthetic.selectExpr(*columns))
+    columns = ("held_out_fold", "base_id", "copy_no", "row_role", "label", "neighbour_id", "gap", "cells")
+    sets = index.with_features(originals.selectExpr(*columns).union(synthetic.selectExpr(*columns))).drop("cells")
     with job_output(spark, out_dir, "balanced-folds").publish() as folder:
         return write_table(sets, folder, "fold_features", partition_by=["held_out_fold"]).drop("features")
 
@@ -112,10 +106,18 @@ def scale_within_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(filled, "customer_id", "label", "fold", **{name: scaled(name) for name in NUMERIC_INPUTS})
 
 
+def _minority_neighbours(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+    _, rows = encode_accounts(read_table(spark, data_dir, "accounts"))
+    [counts] = count_labels(rows)
+    minority = project(rows.where(f"label = {counts.minority_label}"), "cells", search_group="0", id="customer_id")
+    neighbours = nearest_neighbours(minority, search=search, group_sizes={0: counts.minority})
+    return neighbours.selectExpr("id AS customer_id", "neighbour_rank", "neighbour_id", "distance")
+
+
 def _as_originals(rows: DataFrame) -> DataFrame:
     """Accounts in the shape of synthetic rows: each is copy 0 of itself."""
     return derive(
-        rows.withColumnRenamed("customer_id", "base_id"),
+        rows.drop("features").withColumnRenamed("customer_id", "base_id"),
         copy_no="0",
         neighbour_id="CAST(NULL AS STRING)",
         gap="CAST(NULL AS DOUBLE)",

@@ -2,18 +2,20 @@
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
-from staycast.operators import cells
-from staycast.operators.neighbours import nearest_neighbours
+from staycast.operators import cells, oversampling
+from staycast.operators.neighbours import APPROXIMATE, Search, nearest_neighbours
 from staycast.operators.sampling import random_share
+from staycast.operators.vectors import to_matrix
 from staycast.plans.balancing import (
     minority_neighbours,
     minority_neighbours_approx,
     smote_oversample,
     smote_within_folds,
 )
+from staycast.plans.preparation import encode_accounts
+from staycast.sources.tables import read_table
 from tests.odd_tables import account
 from tests.support import all_distances, assert_same_rows, defined, matrix_of, written
 
@@ -38,13 +40,35 @@ def share_exact(found: pd.DataFrame, rows: pd.DataFrame) -> float:
 
 
 @pytest.mark.parametrize(("folder", "cell_rows"), [("odd_dir", 4), ("tiny_dir", 32)])
-@pytest.mark.parametrize("exact_share", [1.0, 0.9])
-def test_neighbours_across_many_cells(spark, request, folder, cell_rows, exact_share):
-    rows = features_in(request.getfixturevalue(folder))
-    frame = spark.createDataFrame(pa.table(rows)).selectExpr("label AS search_group", "customer_id AS id", "features")
-    found = nearest_neighbours(frame, exact_share=exact_share, cell_rows=cell_rows).toPandas()
+@pytest.mark.parametrize("probes", [None, 1000])
+def test_neighbours_across_many_cells(spark, request, folder, cell_rows, probes):
+    folder = request.getfixturevalue(folder)
+    rows, (_, encoded) = features_in(folder), encode_accounts(read_table(spark, folder, "accounts"))
+    frame = encoded.selectExpr("label AS search_group", "customer_id AS id", "cells")
+    found = nearest_neighbours(frame, search=Search(cell_rows, probes)).toPandas()
     for label, group in found.rename(columns={"id": "customer_id"}).groupby("search_group"):
-        assert share_exact(group, rows[rows.label == label]) >= exact_share
+        assert share_exact(group, rows[rows.label == label]) == 1
+
+
+def test_the_approximate_search_compares_no_more_pairs_per_row_among_sixteen_times_the_rows(spark):
+    def pairs_per_row(size: int) -> float:
+        draws = [random_share("test", axis, "id") for axis in range(23)]
+        categories = [f"{6 + 2 * number} + round({draw})" for number, draw in enumerate(draws[6:-1])]
+        point = f"array({', '.join([*draws[:6], *categories, draws[-1]])})"
+        points = spark.range(size).selectExpr("0 AS search_group", "id", f"{point} AS point")
+        tree, matrix = cells.fit_cells(points, {0: size}, APPROXIMATE.cell_rows), to_matrix(points.toArrow()["point"])
+        [(_, visited)] = tree.nearest_cells(matrix[:2000], np.zeros(2000), np.full(2000, np.inf), APPROXIMATE.probes)
+        return np.bincount(tree.locate(matrix, np.zeros(size)))[visited].sum() / 2000
+
+    assert pairs_per_row(200_000) < 1.15 * pairs_per_row(12_500) < APPROXIMATE.probes * APPROXIMATE.cell_rows
+
+
+def test_approximate_neighbours_of_the_large_sample(spark, large_sample_dir):
+    rows = features_in(large_sample_dir).query("label == 1")
+    found, features = minority_neighbours_approx(spark, large_sample_dir).toPandas(), matrix_of(rows.features)
+    fifth = {name: np.sort(np.linalg.norm(features - own, axis=1))[5] for name, own in rows.features[::50].items()}
+    checked = found[found.customer_id.isin(fifth)]
+    assert len(found) == 5 * len(rows) and np.mean(checked.distance <= checked.customer_id.map(fifth) + 1e-8) >= 0.9
 
 
 def test_cells_stay_small_among_copies_and_over_several_passes(spark, monkeypatch):
@@ -82,7 +106,8 @@ def check_synthetic_rows(synthetic: pd.DataFrame, training: pd.DataFrame) -> Non
     np.testing.assert_allclose(matrix_of(synthetic.features), between, atol=1e-9)
 
 
-def test_oversampling_keeps_the_accounts_and_fills_the_gap_between_neighbours(spark, odd_dir):
+def test_oversampling_keeps_the_accounts_and_fills_the_gap_between_neighbours(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(oversampling, "_RANGE_ROWS", 2)
     rows, balanced = features_in(odd_dir), smote_oversample(spark, odd_dir).toPandas()
     originals = balanced[balanced.copy_no == 0].set_index("base_id").loc[rows.index]
     np.testing.assert_allclose(matrix_of(originals.features), matrix_of(rows.features), atol=1e-9)
