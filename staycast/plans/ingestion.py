@@ -1,13 +1,15 @@
 """Getting accounts in: CSV extracts, uploaded files and later changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staycast.functions.scalars import finite, number_of
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.ordered import first_rows, row_numbers
+from staycast.runtime import cached, spread
 from staycast.schema import ACCOUNT_COLUMNS, ddl
-from staycast.sources.csv_lines import faulty_lines, parse_account_lines, valid_records
-from staycast.sources.tables import CSV_DIALECT, read_table, table_path, write_table, write_tables
+from staycast.sources.batch_tables import BatchTable
+from staycast.sources.csv_lines import LINE_ORDER, faulty_lines, parse_account_lines, read_lines, valid_records
+from staycast.sources.tables import CSV_DIALECT, read_table, write_table, write_tables
 from staycast.sources.versions import job_output
 
 NEWEST_UPDATE_FIRST = ("changed_at DESC", "update_id DESC")
@@ -34,15 +36,7 @@ def import_uploads(spark: SparkSession, csv_path: str, out_dir: str | None = Non
 
     Lines are numbered file after file. To ingest uploads in several lots, number each lot on from the last.
     """
-    lines = project(
-        spark.read.text(csv_path),
-        file_name="_metadata.file_name",
-        raw_line="value",
-        file_path="_metadata.file_path",
-        block_start="_metadata.file_block_start",
-        read_order="monotonically_increasing_id()",
-    )
-    numbered = row_numbers(lines, [], ["file_path", "block_start", "read_order"], "line_no")
+    numbered = row_numbers(read_lines(spark, csv_path), [], ["file_path", *LINE_ORDER], "line_no")
     with job_output(spark, out_dir, "uploads").publish() as folder:
         lines = numbered.selectExpr(f"line_no + {int(first_line_id) - 1} AS line_id", "file_name", "raw_line")
         return write_table(lines, folder, "account_lines")
@@ -57,39 +51,63 @@ def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_account_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the valid records of uploaded files as typed accounts, and quarantine the faulty lines with their reason.
 
-    Each run adds a version with the lines that no earlier run took in. Returns the records of all versions.
+    Each run adds the lines that no earlier run took in to ``accounts`` and ``quarantine``. Returns all the records.
     """
-    output = job_output(spark, out_dir, "ingested")
-    earlier = list(output.newest_first())
-    lines = read_table(spark, data_dir, "account_lines")
-    if earlier:
-        taken = [table_path(version, name) for version in earlier for name in ("accounts", "quarantine")]
-        lines = lines.join(spark.read.schema("line_id bigint").parquet(*taken), "line_id", "left_anti")
-    parsed = parse_account_lines(lines)
-    with output.publish() as folder:
-        accounts = write_tables(folder, accounts=valid_records(parsed), quarantine=faulty_lines(parsed))["accounts"]
-    return spark.read.schema(accounts.schema).parquet(*[table_path(each, "accounts") for each in (folder, *earlier)])
+    root, lines = job_output(spark, out_dir, "ingested").root, read_table(spark, data_dir, "account_lines")
+    accounts = BatchTable.create(f"{root}/accounts", valid_records(parse_account_lines(lines)))
+    quarantine = BatchTable.create(f"{root}/quarantine", faulty_lines(parse_account_lines(lines)))
+    taken = accounts.read().select("line_id").union(quarantine.read().select("line_id"))
+    with cached(parse_account_lines(spread(lines).join(taken, "line_id", "left_anti"))) as parsed:
+        accounts.add(valid_records(parsed), accounts.count_batches())
+        quarantine.add(faulty_lines(parsed), quarantine.count_batches())
+    return accounts.read()
+
+
+def import_account_files(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, file_name: Column | None = None
+) -> DataFrame:
+    """Import a folder of untrusted CSV files as the extract that training reads, with one row per customer.
+
+    A customer's last valid record wins, by file name and then by line, and ``n_records`` counts all of them. A later
+    run adds the files whose names are new, so lots may come in any order or again. Writes ``accounts``, the faulty
+    lines as ``quarantine``, and ``imported_files``. ``file_name`` can name the files by another part of their path.
+    """
+    output, lines = job_output(spark, out_dir, "accounts"), read_lines(spark, csv_path, file_name)
+    if earlier := output.latest():
+        lines = lines.join(read_table(spark, earlier, "imported_files"), "file_name", "left_anti")
+    with cached(parse_account_lines(lines)) as parsed, output.publish() as folder:
+        tables = {
+            "accounts": derive(valid_records(parsed, LINE_ORDER), n_records="1L"),
+            "quarantine": faulty_lines(parsed, LINE_ORDER),
+            "imported_files": aggregate(parsed, ["file_name"], n_lines="count(*)"),
+        }
+        for name in tables if earlier else ():
+            tables[name] = tables[name].unionByName(read_table(spark, earlier, name, all_columns=True))
+        record = f"max(struct({', '.join(('file_name', *LINE_ORDER, *ACCOUNT_COLUMNS))}))"
+        last = aggregate(tables["accounts"], ["customer_id"], record=record, n_records="sum(n_records)")
+        stored = write_tables(folder, **tables | {"accounts": last.select("record.*", "n_records")})
+    return stored["accounts"].select(*ACCOUNT_COLUMNS, "file_name", "n_records")
 
 
 def merge_account_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each customer's newest update into the stored accounts, so that training sees current records.
 
-    The first run starts from the extract and later runs from the merged table. A row remembers the update it came
-    from, so merging the same or older updates again changes nothing. ``change_kind`` compares with the extract.
+    Every run merges today's extract with the given updates and those that won earlier runs, so merging the same or
+    older updates again changes nothing. ``change_kind`` compares with the extract.
     """
-    output = job_output(spark, out_dir, "merged-accounts")
-    if merged_before := output.latest():
-        stored = spark.read.parquet(table_path(merged_before, "accounts"))
-    else:
-        stored = derive(as_first_updates(read_table(spark, data_dir, "accounts")), change_kind="'kept'")
-    newest = first_rows(read_table(spark, data_dir, "account_updates"), ["customer_id"], NEWEST_UPDATE_FIRST)
-    is_newer = "new.changed_at > old.changed_at OR new.changed_at = old.changed_at AND new.update_id > old.update_id"
-    replaces = f"coalesce({is_newer}, new.update_id IS NOT NULL)"
+    output, updates = job_output(spark, out_dir, "merged-accounts"), read_table(spark, data_dir, "account_updates")
+    if earlier := output.latest():
+        winners = read_table(spark, earlier, "accounts", all_columns=True).where("update_id IS NOT NULL")
+        updates = updates.union(winners.select(updates.columns))
+    newest = first_rows(updates, ["customer_id"], NEWEST_UPDATE_FIRST)
+    extract = derive(read_table(spark, data_dir, "accounts"), is_listed="TRUE")
     merged = project(
-        stored.alias("old").join(newest.alias("new"), "customer_id", "full"),
+        extract.alias("old").join(newest.alias("new"), "customer_id", "full"),
         "customer_id",
-        **{name: f"IF({replaces}, new.{name}, old.{name})" for name in newest.columns if name != "customer_id"},
-        change_kind=f"IF(change_kind = 'kept' AND {replaces}, 'updated', coalesce(change_kind, 'inserted'))",
+        "update_id",
+        "changed_at",
+        **{name: f"IF(update_id IS NULL, old.{name}, new.{name})" for name in ACCOUNT_COLUMNS if name != "customer_id"},
+        change_kind="CASE WHEN update_id IS NULL THEN 'kept' WHEN is_listed THEN 'updated' ELSE 'inserted' END",
     )
     with output.publish() as folder:
         accounts = write_table(derive(merged, monthly_charges=finite("monthly_charges")), folder, "accounts")

@@ -14,7 +14,7 @@ from staycast.models.scoring import score_with, score_with_chosen
 from staycast.models.store import DEFAULT_MODEL, SavedModels
 from staycast.operators.frames import aggregate, derive, project, without_copies
 from staycast.operators.inputs import account_inputs, request_inputs
-from staycast.runtime import spread
+from staycast.runtime import cached, spread
 from staycast.schema import CATEGORY_COLUMNS, CATEGORY_INPUTS
 from staycast.sources.tables import read_table, write_tables
 from staycast.sources.versions import job_output
@@ -52,9 +52,10 @@ def validate_score_requests(
     problems = _form_problems(Preprocessor.load(spark, models_dir or data_dir))
     requests = read_table(spark, data_dir, "score_requests")
     passes = f"forall(array({', '.join(problems.values())}), problem -> problem IS NULL)"
-    with job_output(spark, out_dir, "validated-requests").publish() as folder:
-        tables = {"score_requests": requests.where(passes), "failing_requests": requests.where(f"NOT {passes}")}
-        failing = write_tables(folder, **tables)["failing_requests"]
+    output = job_output(spark, out_dir, "validated-requests")
+    with cached(derive(requests, passes=passes)) as judged, output.publish() as folder:
+        passing, failing = (judged.where(outcome).drop("passes") for outcome in ("passes", "NOT passes"))
+        failing = write_tables(folder, score_requests=passing, failing_requests=failing)["failing_requests"]
     found = project(failing, "request_id", **problems).unpivot("request_id", None, "column_name", "problem")
     return found.where("problem IS NOT NULL").distinct()
 

@@ -12,7 +12,7 @@ from staycast.operators.frames import aggregate, derive, over, project
 from staycast.operators.inputs import account_inputs, uncleaned_inputs
 from staycast.operators.ordered import top_rows
 from staycast.operators.quantiles import exact_medians
-from staycast.runtime import concurrently, spread
+from staycast.runtime import cached, concurrently, spread
 from staycast.sources.csv_lines import faulty_lines, parse_account_lines, valid_records
 from staycast.sources.tables import local_table, read_table, write_csv, write_table, write_tables
 from staycast.sources.versions import job_output
@@ -37,7 +37,7 @@ def score_uploaded_csv(
 ) -> DataFrame:
     """Score the valid records of uploaded files, write each file's predictions as CSV and quarantine faulty lines."""
     saved = SavedModels.load(spark, models_dir or data_dir, [model_name])
-    parsed = parse_account_lines(read_table(spark, data_dir, "account_lines"))
+    parsed = parse_account_lines(spread(read_table(spark, data_dir, "account_lines")))
     predictions = project(
         score_with(account_inputs(valid_records(parsed)), saved, model_name),
         "line_id",
@@ -47,7 +47,7 @@ def score_uploaded_csv(
         "risk_tier",
         retention_score=RETENTION_SCORE,
     )
-    with job_output(spark, out_dir, "predictions").publish() as folder:
+    with cached(parsed), job_output(spark, out_dir, "predictions").publish() as folder:
         predictions = write_tables(folder, predictions=predictions, quarantine=faulty_lines(parsed))["predictions"]
         write_csv(predictions, f"{folder}/predictions.csv", partition_by=["file_name"])
     return predictions

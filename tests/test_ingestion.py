@@ -7,10 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from staycast.plans import ingestion
+from staycast.plans.exploration import table_shape
 from staycast.plans.preparation import clean_accounts
 from staycast.runtime import session_settings
 from staycast.schema import ACCOUNT_COLUMNS
-from tests.odd_tables import account, add_file, all_tables, csv_line, numbered_lines
+from staycast.sources.tables import read_table
+from tests.odd_tables import START, account, add_file, all_tables, csv_line, numbered_lines
 from tests.support import assert_same_rows, defined, written
 
 
@@ -18,12 +20,39 @@ def test_a_rerun_ingests_only_new_lines(spark, make_dir, out_dir):
     good = csv_line(account("a"))
     folder = make_dir(account_lines=numbered_lines([good, '"unclosed', "", good]))
     assert ingestion.ingest_account_csv(spark, folder, out_dir).count() == 2
-    assert written(spark, out_dir, "quarantine").collect() == [(2, "upload 0.csv", "bad_quotes", '"unclosed')]
+    assert read_table(spark, out_dir, "quarantine").collect() == [(2, "upload 0.csv", "bad_quotes", '"unclosed')]
 
     add_file(folder, "account_lines", numbered_lines([good, "too,short"], first=5))
-    assert_same_rows(ingestion.ingest_account_csv(spark, folder, out_dir), defined("ingest_account_csv", folder))
-    assert written(spark, out_dir, "accounts").select("line_id").collect() == [(5,)]
-    assert written(spark, out_dir, "quarantine").select("line_id", "reason").collect() == [(6, "field_count")]
+    for _ in range(2):
+        assert_same_rows(ingestion.ingest_account_csv(spark, folder, out_dir), defined("ingest_account_csv", folder))
+        assert table_shape(spark, out_dir).collect() == [(3, 21)]
+    faults = read_table(spark, out_dir, "quarantine").select("line_id", "reason")
+    assert sorted(faults.collect()) == [(2, "bad_quotes"), (6, "field_count")]
+
+
+def test_an_account_that_is_added_between_two_merges_is_kept(spark, make_dir, out_dir):
+    update = account("late", tenure=9) | {"update_id": 1, "changed_at": START}
+    ingestion.merge_account_updates(spark, make_dir(accounts=[account("a")], account_updates=[update]), out_dir)
+    merged = ingestion.merge_account_updates(spark, make_dir(accounts=[*map(account, ("a", "b", "late"))]), out_dir)
+    found = sorted(merged.select("customer_id", "change_kind", "update_id").collect())
+    assert found == [("a", "kept", None), ("b", "kept", None), ("late", "updated", 1)]
+
+
+def test_files_give_the_same_extract_in_any_lots_and_again(spark, tmp_path, out_dir):
+    files = {
+        "é 100%+.csv": [csv_line(account("a", tenure=3)), '"unclosed', csv_line(account("a", tenure=None))],
+        "first.csv": [",".join(ACCOUNT_COLUMNS), "", *[csv_line(account(name, tenure=1)) for name in "abb"]],
+    }
+    for lot, names in enumerate((["é 100%+.csv"], ["first.csv"], files)):
+        (tmp_path / str(lot)).mkdir()
+        for name in names:
+            (tmp_path / str(lot) / name).write_text("\n".join(files[name]), encoding="utf-8")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+            extract = ingestion.import_account_files(spark, str(tmp_path / str(lot)), out_dir)
+    found = sorted(extract.select("customer_id", "tenure", "file_name", "n_records").collect())
+    assert found == [("a", None, "é 100%+.csv", 3), ("b", 1, "first.csv", 2)]
+    assert written(spark, out_dir, "quarantine").select("reason", "raw_line").collect() == [("bad_quotes", '"unclosed')]
+    assert clean_accounts(spark, out_dir).count() == 2
 
 
 def test_updates_merge_in_any_order_and_any_number_of_times(spark, make_dir, odd_dir, out_dir):
