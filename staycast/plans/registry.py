@@ -10,6 +10,7 @@ from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.ordered import first_rows
 from staycast.plans.tracking import recorded_candidates
 from staycast.schema import TABLES
+from staycast.sources import files
 from staycast.sources.tables import read_table, read_table_or_empty, table_path, write_table, write_tables
 from staycast.sources.versions import Versions, job_output
 
@@ -23,24 +24,31 @@ class NoTrainingResults(LookupError):
     """There is no run to register."""
 
 
-def register_champion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_champion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, promotion_id: str | None = None
+) -> DataFrame:
     """Promote the best run of each experiment's latest session to Production, and return the whole registry.
 
-    The first run starts from the ``model_versions`` in ``data_dir``, if any, and later runs from the registry
-    in ``out_dir``. A run that this job has already put into Production there is not registered again.
+    The first run starts from the ``model_versions`` in ``data_dir``, if any, and later runs from the registry in
+    ``out_dir``. Every finished run adds versions and a stopped one adds none. A caller that cannot tell whether its
+    run finished names it with ``promotion_id``: a name that the registry already has only gives its result again.
 
     Writes ``model_versions``; ``stage_changes``, the way of each new version through Staging; ``session_models``,
     with the champion marked; and ``promotions``, with the name and run id of each experiment's Production model.
     """
-    candidates = recorded_candidates(spark, data_dir)
-    output = job_output(spark, out_dir, "registry")
-    registry = _stored_registry(output, data_dir)
-    with output.publish() as folder:
-        promotions = write_table(_number_versions(runs.champions(candidates), registry), folder, "promotions")
-        if promotions.isEmpty():
-            raise NoTrainingResults(f"No finished run in {data_dir} has a cross-validated AUC. Train the models first.")
-        registry = _promote(registry, promotions, candidates, "BEST", folder)
-    return registry.selectExpr("experiment", "version_no", "run_id", "model_stage", "algorithm", "is_new")
+    output, marker = job_output(spark, out_dir, "registry"), f"_PROMOTION_{(promotion_id or '').encode().hex()}"
+    named = (version for version in output.newest_first() if files.exists(spark, f"{version}/{marker}"))
+    if not (folder := promotion_id and next(named, None)):
+        candidates, registry = recorded_candidates(spark, data_dir), _stored_registry(output, data_dir)
+        with output.publish() as folder:
+            promotions = write_table(_number_versions(runs.champions(candidates), registry), folder, "promotions")
+            if promotions.isEmpty():
+                raise NoTrainingResults(f"No finished run in {data_dir} has a validated AUC. Train the models first.")
+            _promote(registry, promotions, candidates, "BEST", folder)
+            files.create_marker(spark, f"{folder}/{marker}")
+    registry = read_table(spark, folder, "model_versions", all_columns=True)
+    algorithm = "IF(is_new, algorithm, NULL) AS algorithm"
+    return registry.selectExpr("experiment", "version_no", "run_id", "model_stage", algorithm, "is_new")
 
 
 def register_model_override(
@@ -76,13 +84,7 @@ def production_models(spark: SparkSession, data_dir: str, registry_dir: str | No
     """Resolve the version that each experiment serves, and whether a run with a better AUC is on record."""
     all_runs = read_table(spark, data_dir, "training_runs")
     aucs = runs.current_metrics(read_table(spark, data_dir, "run_metrics"), {"auc": "cv_auc_mean"})
-    served = aggregate(
-        read_table(spark, registry_dir or data_dir, "model_versions").where(_IN_PRODUCTION),
-        ["experiment"],
-        version_no="max(version_no)",
-        n_production="count(*)",
-        run_id="max_by(run_id, version_no)",
-    )
+    served = served_versions(read_table(spark, registry_dir or data_dir, "model_versions"))
     best = aggregate(all_runs.where(runs.IS_FINISHED).join(aucs, "run_id"), ["experiment"], best_auc="max(auc)")
     described = served.join(all_runs.select("run_id", "model_name"), "run_id", "left").join(aucs, "run_id", "left")
     return project(
@@ -98,6 +100,12 @@ def production_models(spark: SparkSession, data_dir: str, registry_dir: str | No
     )
 
 
+def served_versions(registry: DataFrame) -> DataFrame:
+    """Per experiment, its highest Production version with that version's run, and how many there are."""
+    measures = {"version_no": "max(version_no)", "n_production": "count(*)", "run_id": "max_by(run_id, version_no)"}
+    return aggregate(registry.where(_IN_PRODUCTION), ["experiment"], **measures)
+
+
 def _stored_registry(output: Versions, data_dir: str) -> DataFrame:
     """The registry so far. Versions that these jobs added name their ``algorithm``."""
     if latest := output.latest():
@@ -108,31 +116,21 @@ def _stored_registry(output: Versions, data_dir: str) -> DataFrame:
 
 def _number_versions(chosen: DataFrame, registry: DataFrame) -> DataFrame:
     """Per experiment, the ``outcome`` for its chosen run, the version it gets and how many it displaces."""
-    standing = aggregate(
-        registry,
-        ["experiment"],
-        highest="max(version_no)",
-        n_production=f"count_if({_IN_PRODUCTION})",
-        promoted_before=f"max(IF({_IN_PRODUCTION} AND algorithm IS NOT NULL, run_id, NULL))",
-    )
-    outcome = """
-        CASE WHEN run_id IS NULL THEN 'not_found'
-             WHEN run_id = promoted_before THEN 'unchanged'
-             ELSE 'promoted'
-        END"""
+    n_production = f"count_if({_IN_PRODUCTION})"
+    standing = aggregate(registry, ["experiment"], highest="max(version_no)", n_production=n_production)
     return project(
-        derive(chosen.join(standing, "experiment", "left"), outcome=outcome),
+        derive(chosen.join(standing, "experiment", "left"), outcome="IF(run_id IS NULL, 'not_found', 'promoted')"),
         "experiment",
         "session_id",
         "outcome",
         "run_id",
         "model_name",
-        version_no="CASE outcome WHEN 'promoted' THEN coalesce(highest, 0) + 1 WHEN 'unchanged' THEN highest END",
+        version_no="IF(outcome = 'promoted', coalesce(highest, 0) + 1, NULL)",
         n_archived="IF(outcome = 'promoted', coalesce(n_production, 0), 0)",
     )
 
 
-def _promote(registry: DataFrame, promotions: DataFrame, listed_runs: DataFrame, mark: str, folder: str) -> DataFrame:
+def _promote(registry: DataFrame, promotions: DataFrame, listed_runs: DataFrame, mark: str, folder: str) -> None:
     """Write the new registry, the stages that its versions went through, and the models that were on offer."""
     promoted = promotions.where("outcome = 'promoted'")
     old = registry.join(project(promoted, "experiment", has_successor="TRUE"), "experiment", "left")
@@ -154,13 +152,13 @@ def _promote(registry: DataFrame, promotions: DataFrame, listed_runs: DataFrame,
     versions = old.unionByName(new, allowMissingColumns=True)
     steps = versions.selectExpr("*", "posexplode(slice(stages, 2, 2)) AS (step, to_stage)")
     on_offer = listed_runs.join(project(promotions, *_SESSION, chosen="run_id"), _SESSION)
-    return write_tables(
+    write_tables(
         folder,
-        model_versions=derive(versions, model_stage="element_at(stages, -1)").drop("stages"),
+        model_versions=derive(versions, model_stage="element_at(stages, -1)").drop("stages", "has_successor"),
         stage_changes=project(
             steps, "experiment", "version_no", step_no="step + 1", from_stage="stages[step]", to_stage="to_stage"
         ),
         session_models=project(
             on_offer, *_SESSION, "run_id", "model_name", "auc", "f1", mark=f"IF(run_id = chosen, {text(mark)}, NULL)"
         ),
-    )["model_versions"]
+    )

@@ -38,16 +38,16 @@ def test_the_champion_goes_through_staging_and_is_marked(spark, folder, out_dir)
     assert (served.version_no, served.model_name, served.is_behind) == (5, "Logistic_Regression", False)
 
 
-def test_a_stop_or_a_rerun_registers_nothing_twice(spark, folder, out_dir, monkeypatch):
+def test_a_restart_before_or_after_publishing_registers_nothing_twice(spark, folder, out_dir, monkeypatch):
     def write_then_stop(*arguments, **tables):
         write_tables(*arguments, **tables)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(registry, "write_tables", write_then_stop)
-        registry.register_champion(spark, folder, out_dir)
+        registry.register_champion(spark, folder, out_dir, "monday")
     for _ in range(2):
-        registry.register_champion(spark, folder, out_dir)
+        assert registry.register_champion(spark, folder, out_dir, "monday").where("is_new").first().version_no == 5
         assert stages(spark, out_dir) == [(4, "old", "Archived"), (5, "linear", "Production")]
 
     add_file(folder, "training_runs", [run("later", "north", 2, "Random_Forest")])
@@ -56,6 +56,17 @@ def test_a_stop_or_a_rerun_registers_nothing_twice(spark, folder, out_dir, monke
     assert stages(spark, out_dir)[1:] == [(5, "linear", "Archived"), (6, "later", "Production")]
 
 
+def test_every_finished_promotion_adds_a_version_even_of_the_same_run(spark, folder, out_dir):
+    registry.register_champion(spark, folder, out_dir)
+    found = sorted(registry.register_champion(spark, folder, out_dir).drop("experiment").collect())
+    assert found[1] == (5, "linear", "Archived", None, False)
+    assert found[2:] == [(6, "linear", "Production", "Logistic_Regression", True)]
+    for version_no in (7, 8):
+        [outcome] = registry.register_model_override(spark, folder, out_dir).collect()
+        assert (outcome.outcome, outcome.version_no, outcome.n_archived) == ("promoted", version_no, 1)
+    assert written(spark, out_dir, "model_versions").columns[5:] == ["algorithm", "is_new"]
+
+
 def test_an_override_promotes_the_named_model_or_lists_the_others(spark, folder, out_dir, caplog):
     with caplog.at_level(logging.WARNING):
         [outcome] = registry.register_model_override(spark, folder, out_dir, "Other").collect()
