@@ -76,21 +76,22 @@ def threshold_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall point of every distinct probability, its label counts and those of its group."""
     points = running_totals(score_levels(scores, keys), keys, ["probability DESC"], {"tp": "churned", "fp": "stayed"})
     totals = aggregate(scores, keys, **{f"all_{name}": count for name, count in _LABEL_COUNTS.items()})
+    # Stored, the totals have a known size: Spark plans their broadcast from the start, and shuffles no points.
     return derive(
-        points.withColumnRenamed("probability", "threshold").join(totals, list(keys)),
+        points.withColumnRenamed("probability", "threshold").join(materialize(totals), list(keys)),
         recall="try_divide(tp, all_churned)",
         false_positive_rate="try_divide(fp, all_stayed)",
         precision="tp / (tp + fp)",
     )
 
 
-def summarise_folds(fold_metrics: DataFrame) -> DataFrame:
+def summarise_folds(fold_metrics: DataFrame, key: str = "model_name") -> DataFrame:
     """Per model, the plain means and population deviations of its folds' metrics."""
     measures = {"n_folds": "CAST(count(*) AS INT)"}
     for name in ("accuracy", "f1", "auc"):
         measures |= {f"cv_{name}_mean": f"avg({name})", f"cv_{name}_std": f"stddev_pop({name})"}
     measures |= {f"cv_{name}_mean": f"avg({name})" for name in ("precision", "recall")}
-    return aggregate(fold_metrics, ["model_name"], **measures)
+    return aggregate(fold_metrics, [key], **measures)
 
 
 def confusion_cells(counts: DataFrame) -> DataFrame:

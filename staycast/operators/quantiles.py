@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from staycast.functions.scalars import double
 from staycast.operators.frames import aggregate, project, stack
+from staycast.operators.ordered import running_totals
+from staycast.runtime import materialize
 
 # The logarithms of all doubles lie between -745 and 710, which bounds the first histogram of a series.
 CELLS_PER_LOG_UNIT = 64
@@ -92,6 +94,15 @@ def exact_medians(frame: DataFrame, *series: str) -> list[float | None]:
     return [found.values[0] for found in exact_quantiles(frame, dict(enumerate(series)), [0.5]).values()]
 
 
+def grouped_medians(frame: DataFrame, key: str, column: str) -> DataFrame:
+    """The exact ``median`` of a column for each key that has values, however many keys and however large one is."""
+    levels = aggregate(frame.where(f"{column} IS NOT NULL"), [key, column], size="count(*)")
+    ranked = running_totals(levels, [key], [column], {"through": "size"})
+    ranked = ranked.join(materialize(aggregate(frame, [key], total=f"count({column})")), key)
+    middle = ranked.where("2 * (through - size) <= total AND total <= 2 * through")
+    return aggregate(middle, [key], median=f"min({column}) / 2 + max({column}) / 2")
+
+
 def _histograms(values: DataFrame, spans: Sequence[_Span]) -> list[_Histogram]:
     """The histogram of each span, all in one scan."""
     placed = [{"span": str(number), "value": span.column, "cell": span.cell} for number, span in enumerate(spans)]
