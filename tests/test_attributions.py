@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from staycast.models import store
 from staycast.models.attribution import RIDGE, LinearExplainer
 from staycast.models.classifiers import LinearModel, sigmoid
 from staycast.models.store import SavedModels, UnusableModel
@@ -16,7 +17,7 @@ from staycast.operators.vectors import Moments
 from staycast.plans import explanation
 from staycast.plans.importance import attribution_top_features
 from tests.odd_tables import all_tables
-from tests.support import assert_same_rows, defined, written
+from tests.support import assert_same_rows, defined, query, written
 
 
 def shapley_values(players: list, worth) -> dict:
@@ -137,6 +138,66 @@ def test_a_broken_model_is_skipped_in_explaining_but_refused_in_scoring(spark, t
         SavedModels.load(spark, folder)
 
 
+def test_an_oversized_model_is_skipped_on_its_own(spark, tiny_dir, monkeypatch, caplog):
+    models = SavedModels.load(spark, tiny_dir).classifiers
+    sizes = {name: len(getattr(model, "left", ())) for name, model in models.items()}
+    largest = max(sizes, key=sizes.get)
+    monkeypatch.setattr(store, "MAX_MODEL_PARAMETERS", sizes[largest] - 1)
+    with caplog.at_level(logging.WARNING):
+        assert set(SavedModels.load(spark, tiny_dir, skip_unusable=True).classifiers) == set(sizes) - {largest}
+    assert f"{largest} is too large" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def all_terms(spark, odd_dir, tmp_path_factory):
+    """Every account's attributions under every saved model."""
+    out_dir = str(tmp_path_factory.mktemp("explained"))
+    explanation.explain_saved_models(spark, odd_dir, out_dir)
+    return written(spark, out_dir, "explanations").selectExpr("model_name", "customer_id", "inline(terms)").toPandas()
+
+
+@pytest.mark.parametrize("chosen", [None, " c1"])
+def test_one_customer_is_explained_as_among_all(spark, odd_dir, out_dir, all_terms, chosen):
+    found = explanation.explain_customer(spark, odd_dir, out_dir, customer_id=chosen).toPandas()
+    first_leaver = defined("account_inputs", odd_dir).to_pandas().query("label == 1").customer_id.min()
+    assert set(found.customer_id) == {chosen or first_leaver} and len(found) == 4 * 46
+    both = found.merge(all_terms, on=["model_name", "customer_id", "feature", "feature_value"])
+    both = both.merge(defined("score_accounts", odd_dir).to_pandas(), on=["model_name", "customer_id"])
+    np.testing.assert_allclose(both[["phi_y", "probability_y"]], found[["phi", "probability"]], atol=1e-7)
+    for _, own in found.assign(size=-found.phi.abs()).sort_values(["size", "feature"]).groupby("model_name"):
+        assert own.step_no.tolist() == [*range(1, 15), *[15] * 32]
+    steps = written(spark, out_dir, "waterfall").toPandas().set_index(["model_name", "step_no"]).phi.sort_index()
+    np.testing.assert_allclose(steps, found.groupby(["model_name", "step_no"]).phi.sum(), atol=1e-12)
+
+
+def test_each_latest_run_is_explained_on_its_own_market(spark, odd_dir, out_dir, all_terms, as_if_large):
+    latest = """
+        FROM training_runs WHERE run_status = 'FINISHED'
+        QUALIFY session_id = max(session_id) OVER (PARTITION BY experiment)
+    """
+    runs, markets = (query(sql, odd_dir).to_pandas() for sql in (latest, "FROM customer_markets"))
+    terms = runs.merge(markets).merge(all_terms)
+    found = explanation.explain_session_runs(spark, odd_dir, out_dir).toPandas().sort_values("importance_rank")
+    assert set(found.run_id) == set(terms.run_id) and found.run_id.nunique() > 5
+    for run_id, own in found.groupby("run_id"):
+        expected = terms[terms.run_id == run_id]
+        means = expected.phi.abs().groupby(expected.feature).mean()
+        np.testing.assert_allclose([means.nlargest(10), means[own.feature]], [own.mean_abs_phi] * 2, atol=1e-7)
+        assert set(own.n_accounts) == {expected.customer_id.nunique()}
+    skipped = written(spark, out_dir, "skipped_runs").toPandas()
+    assert set(skipped.run_id) == set(runs.run_id[~runs.model_name.isin(all_terms.model_name)])
+    for chart in ("explanations", "beeswarm", "waterfall"):
+        assert written(spark, out_dir, chart).select("run_id").distinct().count() == found.run_id.nunique()
+
+
+def test_without_runs_or_the_chosen_customer_there_are_no_rows(spark, empty_dir, tiny_dir, caplog):
+    with caplog.at_level(logging.WARNING):
+        assert explanation.explain_session_runs(spark, empty_dir).isEmpty()
+    assert "no finished run" in caplog.text
+    assert explanation.explain_customer(spark, empty_dir).isEmpty()
+    assert explanation.explain_customer(spark, tiny_dir, customer_id="nobody").isEmpty()
+
+
 def test_without_the_table_of_trees_only_the_linear_model_loads(spark, tiny_dir, tmp_path):
     for name in ("saved_features", "saved_models"):
         shutil.copy(f"{tiny_dir}/{name}.parquet", tmp_path)
