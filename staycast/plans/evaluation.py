@@ -61,8 +61,9 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points = metrics.threshold_curve(_held_out_scores(spark, data_dir), ["model_name"])
     calls = "decile * (all_churned + all_stayed) / 10"
-    deciles = derive(derive(points, decile="explode(sequence(1, 10))"), n_called=calls)
-    ends = deciles.where("tp + fp - churned - stayed < n_called AND n_called <= tp + fp")
+    complete = "CAST(10 * ({}) DIV (all_churned + all_stayed) AS INT)"
+    spans = derive(points, before=complete.format("tp + fp - churned - stayed"), after=complete.format("tp + fp"))
+    ends = derive(derive(spans.where("before < after"), decile="explode(sequence(before + 1, after))"), n_called=calls)
     return project(
         derive(ends, n_reached="tp - churned * (tp + fp - n_called) / (churned + stayed)"),
         "model_name",
