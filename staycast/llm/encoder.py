@@ -18,7 +18,7 @@ _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_CHARS = 64
 
 # Made-up text with the neighbourhoods of white space in which tokenizers differ.
-_PROBE = "It's a  test.\nA\n\n b,\r\n\tc 12 345 ?\n é ́x  y 漢字 ΟΔΟΣ z of the \n"
+_PROBE = "It's a  test.\nA\n\n b,\r\n\tc 12 345 ?\n é \u0301x\u00a0 y 漢字 ΟΔΟΣ z of the \n"
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -69,10 +69,6 @@ def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFr
     return documents.alias("document").join(verdicts.alias("verdict").hint("shuffle_hash"), F.expr(same), how)
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened with underscores until the frame has no such column."""
     taken = {name.lower() for name in frame.columns}

@@ -7,7 +7,8 @@ count nor interrupt a run. The corpus is ordered by ``doc_id``, null last, and t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.frames import digest, join_verdicts, quoted
+from staycast.functions.scalars import quoted
+from staycast.llm.frames import digest, join_verdicts
 from staycast.llm.suffix_array import later_runs
 from staycast.operators.frames import aggregate, derive, over, project
 from staycast.runtime import materialize
