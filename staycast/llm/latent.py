@@ -24,6 +24,7 @@ PASSAGE_WORDS = 32
 HASHED_TERMS = 4096
 
 _OVERSAMPLING = 16
+_NOISE = 1e-7
 _PASSAGES_AT_ONCE = 8192
 _CACHED_ROWS = 512
 
@@ -91,6 +92,18 @@ def gram_product(idf: np.ndarray, basis: np.ndarray, passages: np.ndarray) -> np
     return idf[:, None] * segment_sums(sum_rows(projected, choices), offsets_of(rows_per_term))
 
 
+def _inverse_root(square: np.ndarray) -> np.ndarray:
+    """A symmetric matrix's eigenvectors over the roots of their values, strongest first, without rounding noise."""
+    values, vectors = np.linalg.eigh(square)
+    real = np.flatnonzero(values > _NOISE * values[-1])[::-1]
+    return vectors[:, real] / np.sqrt(values[real])
+
+
+def _orthonormal(tall: np.ndarray) -> np.ndarray:
+    """The left singular vectors of a tall matrix, strongest first. Only a small square is decomposed."""
+    return tall @ _inverse_root(tall.T @ tall)
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """The terms' weights, and their coordinates along the leading right singular vectors, times these weights."""
@@ -122,11 +135,9 @@ def fit_latent_space(
         idf = np.append(0, np.log((counts[0] + 1) / (counts[1:] + 0.5))).astype(np.float32)
         product = np.random.default_rng(SEED).standard_normal((vocabulary.size, rank + _OVERSAMPLING), np.float32)
         for _ in range(1 + power_iterations):
-            basis = np.linalg.qr(product)[0]
+            basis = _orthonormal(product)
             product = over_corpus(partial(gram_product, idf, basis), np.zeros_like(basis)) / max(int(in_corpus[0]), 1)
             product += gram_product(idf, basis, sought) / len(sought)
     # The last product is itself a better basis; Nystrom's method uses it without a further scan.
-    energies, axes = np.linalg.eigh(basis.T.astype(float) @ product)
-    real = energies > 1e-6 * energies.max()
-    singular_vectors = np.linalg.svd(product @ (axes[:, real] / np.sqrt(energies[real])), full_matrices=False)[0]
-    return LatentSpace(idf, np.ascontiguousarray(idf[:, None] * singular_vectors[:, :rank], np.float32))
+    factor = product @ _inverse_root(basis.T @ product)
+    return LatentSpace(idf, idf[:, None] * _orthonormal(factor)[:, :rank])

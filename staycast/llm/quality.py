@@ -4,8 +4,10 @@ A document is a bag of passages, and only the bag has a label. Every passage is
 passages decide, and the attention-weighted encoding is scored.
 """
 
+import pickle
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import offsets_of, owners, ranges, scrambled, segment_sums, sigmoid
 from staycast.llm.descent import Weights, minimise
-from staycast.llm.frames import text_function
+from staycast.llm.frames import apply_to_groups, text_function
 from staycast.llm.text import Words, byte_table
 from staycast.runtime import SEED
 
@@ -148,12 +150,16 @@ class QualityModel:
     spread: np.ndarray
     weights: Weights
 
+    @classmethod
+    def accepting_all(cls) -> "QualityModel":
+        weights = initial_weights(np.random.default_rng(SEED)) | {"bias": np.array([np.inf])}
+        return cls(np.zeros(_FEATURES), np.ones(_FEATURES), weights)
+
     @classmethod
     def fit(cls, passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, steps: int) -> "QualityModel":
-        random = np.random.default_rng(SEED)
-        start = initial_weights(random)
         if labels.all():
-            return cls(np.zeros(_FEATURES), np.ones(_FEATURES), start | {"bias": np.array([np.inf])})
+            return cls.accepting_all()
+        random = np.random.default_rng(SEED)
         # The floor keeps a kind of character that the sample hardly has from swamping a later text.
         centre, spread = passages.mean(axis=0, dtype=float), np.maximum(passages.std(axis=0, dtype=float), 0.1)
         scaled, sizes = (passages - centre) / spread, np.diff(bags)
@@ -164,7 +170,7 @@ class QualityModel:
             slopes = Attention.of(weights, batch, offsets_of(sizes[drawn])).gradient(weights, batch, labels[drawn])
             return {name: slope + _PENALTY * weights[name] for name, slope in slopes.items()}
 
-        return cls(centre, spread, minimise(gradient, start, steps, rate=0.02))
+        return cls(centre, spread, minimise(gradient, initial_weights(random), steps, rate=0.02))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         passages, bags = passage_features(texts)
@@ -179,6 +185,13 @@ def _flat_features(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bags * _FEATURES, passages.ravel())
 
 
+def _fit_sample(steps: int, sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("taken")
+    passages = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
+    bags = offsets_of(pc.list_value_length(sample["features"]).to_numpy() // _FEATURES)
+    return pa.table({"model": [pickle.dumps(QualityModel.fit(passages, bags, sample["label"].to_numpy(), steps))]})
+
+
 def fit_quality_model(
     documents: DataFrame, labels: DataFrame, max_documents: int = 16_000, max_passages: int = 200_000, steps: int = 800
 ) -> QualityModel:
@@ -197,10 +210,9 @@ def fit_quality_model(
     room = max_passages * _FEATURES
     bags = bags.where(F.size("features") <= room // 4).distinct().orderBy("draw", "features").limit(max_documents)
     taken = F.sum(F.size("features")).over(Window.orderBy("draw", "features"))
-    sample = bags.withColumn("taken", taken).where(F.col("taken") <= room).toArrow().sort_by("taken")
-    passages = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _FEATURES)
-    sizes = pc.list_value_length(sample["features"]).to_numpy() // _FEATURES
-    return QualityModel.fit(passages, offsets_of(sizes), sample["label"].to_numpy(), steps)
+    sample = bags.withColumn("taken", taken).where(F.col("taken") <= room)
+    fitted = apply_to_groups(sample.groupBy(), partial(_fit_sample, steps), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else QualityModel.accepting_all()
 
 
 def _judgement(spark: SparkSession, model: QualityModel) -> Column:
