@@ -1,8 +1,8 @@
 """A latent semantic space of passages, by a distributed randomised SVD (Halko, Martinsson and Tropp, 2011).
 
 The matrix ``A`` has one unit TF-IDF row for every passage of the corpus and of the texts to be sought. It is never
-stored: each scan of the term ids multiplies a thin matrix by ``A`` and then by its transpose, and only that product,
-whose size follows from the vocabulary, is merged across tasks.
+stored. One scan of the term ids adds the rows, with random signs, into a thin sketch of their span. Each further scan
+multiplies that by ``A`` and its transpose. Only these products, as large as the vocabulary, are merged across tasks.
 """
 
 import zlib
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staycast.llm.arrays import in_blocks, offsets_of, segment_sums
+from staycast.llm.arrays import in_blocks, offsets_of, scrambled, segment_sums
 from staycast.llm.frames import text_function
 from staycast.llm.text import Words, binary_array, byte_view
 from staycast.operators.vectors import summarise
@@ -24,6 +24,8 @@ PASSAGE_WORDS = 32
 HASHED_TERMS = 4096
 
 _OVERSAMPLING = 16
+# The sought passages are few and heavy, so each is spread over several columns of the sketch.
+_SIGNS_PER_SOUGHT_PASSAGE = 16
 _NOISE = 1e-7
 _PASSAGES_AT_ONCE = 8192
 _CACHED_ROWS = 512
@@ -83,10 +85,24 @@ def _frequencies(size: int, passages: np.ndarray) -> np.ndarray:
     return counts
 
 
-def gram_product(idf: np.ndarray, basis: np.ndarray, passages: np.ndarray) -> np.ndarray:
+def _square_norms(idf: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    return ((2 * _earlier_copies(passages) + 1) * np.square(idf)[passages]).sum(axis=1, keepdims=True)
+
+
+def _sketch(idf: np.ndarray, width: int, repeats: int, passages: np.ndarray) -> np.ndarray:
+    """``A.T`` times a sparse random matrix, with ``repeats`` signs per passage, which are drawn from its terms."""
+    weights, sketch = idf[passages] / np.sqrt(repeats * _square_norms(idf, passages)), np.zeros(len(idf) * width, "f")
+    draws = scrambled(np.arange(len(idf)) + SEED)[passages].sum(axis=1, keepdims=True)
+    for _ in range(repeats):
+        draws = scrambled(draws)
+        cells = passages.astype(np.int64) * width + (draws % width).astype(np.int64)
+        np.add.at(sketch, cells.ravel(), np.where(draws >> 63, weights, -weights).ravel())
+    return sketch.reshape(-1, width)
+
+
+def _gram_product(idf: np.ndarray, basis: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis`` for the unit TF-IDF rows ``A`` of some sorted passages."""
-    square_norms = ((2 * _earlier_copies(passages) + 1) * np.square(idf)[passages]).sum(axis=1, keepdims=True)
-    projected = np.pad(sum_rows(idf[:, None] * basis, passages) / square_norms, ((1, 0), (0, 0)))
+    projected = np.pad(sum_rows(idf[:, None] * basis, passages) / _square_norms(idf, passages), ((1, 0), (0, 0)))
     by_term = np.argsort(passages, axis=None, kind="stable") // passages.shape[1] + 1
     choices, rows_per_term = in_blocks(by_term, np.bincount(passages.ravel(), minlength=len(idf)), 16)
     return idf[:, None] * segment_sums(sum_rows(projected, choices), offsets_of(rows_per_term))
@@ -127,17 +143,19 @@ def fit_latent_space(
         packed_terms = text_function(spark, vocabulary.packed_terms, "binary")
         corpus = materialize(documents.select(packed_terms("text").alias("terms")))
 
-        def over_corpus(measure: partial, nothing: np.ndarray) -> np.ndarray:
-            return summarise(corpus, lambda batch: sum(map(measure, vocabulary.passages(batch))), np.add, nothing)
+        def over_corpus(measure: partial) -> np.ndarray:
+            return summarise(corpus, lambda batch: sum(map(measure, vocabulary.passages(batch))), np.add, np.zeros(1))
 
-        in_corpus = over_corpus(partial(_frequencies, vocabulary.size), np.zeros(vocabulary.size))
+        in_corpus = over_corpus(partial(_frequencies, vocabulary.size))
         counts = in_corpus + _frequencies(vocabulary.size, sought)
         idf = np.append(0, np.log((counts[0] + 1) / (counts[1:] + 0.5))).astype(np.float32)
-        product = np.random.default_rng(SEED).standard_normal((vocabulary.size, rank + _OVERSAMPLING), np.float32)
-        for _ in range(1 + power_iterations):
+        width, corpus_weight = rank + _OVERSAMPLING, 1 / max(int(in_corpus[0]), 1)
+        product = _sketch(idf, width, _SIGNS_PER_SOUGHT_PASSAGE, sought)
+        product += corpus_weight**0.5 * over_corpus(partial(_sketch, idf, width, 1))
+        for _ in range(max(power_iterations, 1)):
             basis = _orthonormal(product)
-            product = over_corpus(partial(gram_product, idf, basis), np.zeros_like(basis)) / max(int(in_corpus[0]), 1)
-            product += gram_product(idf, basis, sought) / len(sought)
+            product = _gram_product(idf, basis, sought)
+            product += corpus_weight * over_corpus(partial(_gram_product, idf, basis))
     # The last product is itself a better basis; Nystrom's method uses it without a further scan.
     factor = product @ _inverse_root(basis.T @ product)
     return LatentSpace(idf, idf[:, None] * _orthonormal(factor)[:, :rank])
