@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from staycast.runtime import ship_package
 
-_PARTS_PER_MERGE = 16
+_PARTS_PER_MERGE = 8
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,7 +81,7 @@ def summarise[T](frame: DataFrame, of_batch: Callable[[pa.RecordBatch], T], merg
 
     ship_package(frame.sparkSession)
     parts = frame.mapInArrow(scan, "part binary")
-    mergers = max(frame.sparkSession.sparkContext.defaultParallelism, 2)
+    mergers = max(frame.sparkSession.sparkContext.defaultParallelism, len(frame.inputFiles()), 2)
     while mergers > 1:
         mergers = -(-mergers // _PARTS_PER_MERGE)
         parts = parts.repartition(mergers).mapInArrow(combine, "part binary")
