@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,8 @@ from staycast import plans, streaming
 from staycast.runtime import start_session
 from staycast.streaming.batches import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _INPUTS = ("data_dir", "csv_path")
 _FOLDERS = {
     "data_dir": "the folder of the input tables, or another job's output folder",
@@ -27,24 +30,31 @@ _FOLDERS = {
 _OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of the job packages that turn a session and an input into a DataFrame."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions that turn a session and an input into a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_input = any(parameter in signature.parameters for parameter in _INPUTS)
+        if not name.startswith("_") and takes_input and signature.return_annotation is DataFrame:
+            found[name] = function
+    return found
+
+
+def jobs() -> Jobs:
+    """All batch and streaming churn jobs by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_input = any(parameter in signature.parameters for parameter in _INPUTS)
-                if not name.startswith("_") and takes_input and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found |= jobs_in(import_module(module.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One command per job, with its docstring as help and its parameters as options."""
-    parser = argparse.ArgumentParser(prog="staycast", description="Churn prediction jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="staycast", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -70,8 +80,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=kind, default=parameter.default, help=purpose)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, save_as, show = (options.pop(name) for name in ("job", "save_as", "show"))
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
