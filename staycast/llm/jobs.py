@@ -19,7 +19,7 @@ from staycast.llm.token_counts import count_tokens
 from staycast.llm.top_k import quantised, top_k_join
 from staycast.operators.frames import derive, project
 from staycast.runtime import spread
-from staycast.sources.tables import table_path
+from staycast.sources.tables import read_table
 from staycast.sources.versions import job_output
 
 COUNTING_VOCABULARY, TOKEN_LIMIT = "word_bpe_49k.json", 2048
@@ -46,12 +46,8 @@ NEAREST_EMBEDDINGS_SQL = f"""
 """
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def _marking_held_out(scored: DataFrame) -> DataFrame:
@@ -60,7 +56,7 @@ def _marking_held_out(scored: DataFrame) -> DataFrame:
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     """The quality classifier, fitted on the labelled documents that are not held out."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    labels = read_table(documents.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     return fit_quality_model(documents, project(labels, "doc_id", label="quality"))
 
 
@@ -72,13 +68,13 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, having learnt from the ``lang`` of those that are not held out."""
-    model = fit_language_model(read_corpus_table(spark, data_dir, "documents").where(f"NOT ({HELD_OUT})"))
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(f"NOT ({HELD_OUT})"))
     return _marking_held_out(identify_languages(_documents(spark, data_dir), model))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families that each document announces, with the paragraphs that do."""
-    model = fit_licence_model(read_corpus_table(spark, data_dir, "documents"))
+    model = fit_licence_model(read_table(spark, data_dir, "documents"))
     return scan_licences(_documents(spark, data_dir), model)
 
 
@@ -99,7 +95,7 @@ def sharded_documents(
 ) -> DataFrame:
     """Write the documents as shards of bounded size, and list each written document with its shard."""
     with job_output(spark, out_dir, "sharded_documents").publish() as folder:
-        written, directory = write_shards(read_corpus_table(spark, data_dir, "documents"), folder, max_bytes)
+        written, directory = write_shards(read_table(spark, data_dir, "documents"), folder, max_bytes)
     listed = project(written, "doc_id", shard=written.columns[-1], n_bytes="bigint(coalesce(octet_length(text), 0))")
     shards = project(directory, "shard", "depth", "prefix", "oversized", shard_bytes="n_bytes")
     return listed.join(shards, "shard").select("doc_id", "n_bytes", *shards.columns)
@@ -107,13 +103,13 @@ def sharded_documents(
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others of highest inner product, on a fixed integer grid."""
-    vectors = quantised(read_corpus_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
     return top_k_join(vectors.where(f"vec_id % {QUERY_EVERY} = 0"), vectors, NEIGHBOURS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which benchmark items it copies or paraphrases."""
-    return find_benchmark_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return find_benchmark_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from staycast.llm.decontamination import (
 )
 from staycast.llm.latent import PASSAGE_WORDS, Vocabulary, fit_latent_space
 from staycast.llm.text import Words
-from staycast.sources.tables import local_table
+from staycast.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, documents, in_order, prose, rows_of
 
 TERMS = st.lists(st.integers(1, 4), min_size=1, max_size=64)
@@ -100,7 +100,7 @@ def test_empty_tables(spark):
 
 def test_the_job_finds_what_a_search_for_shared_runs_of_words_finds(spark, sample_dir):
     def runs(table: str, key: str) -> dict[int, set]:
-        rows = rows_of(jobs.read_corpus_table(spark, sample_dir, table), key, "text")
+        rows = rows_of(read_table(spark, sample_dir, table), key, "text")
         words = {number: re.findall(r"[^\W_]+", text.lower()) for number, text in rows}
         return {number: set(zip(*(own[shift:] for shift in range(13)))) for number, own in words.items()}
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from staycast.llm import jobs
 from staycast.llm.language import CrossParser, LanguageModel, fit_language_model, identify_languages
-from staycast.sources.tables import local_table
+from staycast.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_of
 
 GREEK = str.maketrans("bdfgklmnpsaeiou", "βδφγκλμνπσαειου")
@@ -65,6 +65,6 @@ def test_empty_tables(spark, model):
 
 def test_held_out_accuracy(spark, sample_dir):
     found = jobs.document_languages(spark, sample_dir).where("held_out")
-    compared = found.join(jobs.read_corpus_table(spark, sample_dir, "documents"), "doc_id")
+    compared = found.join(read_table(spark, sample_dir, "documents"), "doc_id")
     count, accuracy = compared.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert 200 < count < 300 and accuracy > 0.98

@@ -8,6 +8,7 @@ from staycast.llm import jobs
 from staycast.llm.arrays import softmax
 from staycast.llm.licence_texts import FAMILIES
 from staycast.llm.licences import calibration, fit_licence_model, scan_licences
+from staycast.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_of
 
 
@@ -74,6 +75,6 @@ def test_the_notices_of_the_sample_are_found(spark, sample_dir):
     cues = {"MIT": "MIT License", "Apache": "Apache License", "GPL": "GNU General", "CC-BY-NC": "CC BY-NC"}
     cues["proprietary"] = "All rights reserved"
     scanned = jobs.document_licences(spark, sample_dir)
-    found = rows_of(scanned.join(jobs.read_corpus_table(spark, sample_dir, "documents"), "doc_id"), "text", "families")
+    found = rows_of(scanned.join(read_table(spark, sample_dir, "documents"), "doc_id"), "text", "families")
     assert any(families for _, families in found)
     assert all(families == [name for name, cue in cues.items() if cue in text] for text, families in found)

@@ -7,7 +7,7 @@ from staycast.llm import jobs
 from staycast.llm.encoder import Encoder
 from staycast.llm.genetic import Island
 from staycast.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces
-from staycast.sources.tables import local_table
+from staycast.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, rows_of
 
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -81,7 +81,7 @@ def test_no_pieces_and_impossible_pieces(spark):
 
 
 def test_the_job_gives_the_checksums_of_the_library_and_wastes_little(spark, tiny_dir):
-    pieces = expected_pieces(rows_of(jobs.read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text"), 1024)
+    pieces = expected_pieces(rows_of(read_table(spark, tiny_dir, "documents"), "doc_id", "text"), 1024)
     packed = jobs.packed_sequences(spark, tiny_dir)
     wanted = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == wanted

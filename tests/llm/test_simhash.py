@@ -11,7 +11,7 @@ from staycast.llm import hamming, jobs
 from staycast.llm.components import connected_components
 from staycast.llm.hamming import GrayIndex, hamming_links, key_choices
 from staycast.llm.simhash import drop_near_duplicates, simhash_groups
-from staycast.sources.tables import local_table
+from staycast.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, documents, in_order, prose, rows_of
 
 UNSIGNED = 2**64 - 1
@@ -100,6 +100,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_equals_a_plain_computation_on_the_sample(spark, tiny_dir):
-    rows = rows_of(jobs.read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, tiny_dir, "documents"), "doc_id", "text")
     wanted = [(doc_id, f"{own:016x}", group) for doc_id, own, group in plain_groups(rows)]
     assert rows_of(jobs.near_duplicate_groups(spark, tiny_dir), "doc_id", "fingerprint", "component_id") == wanted

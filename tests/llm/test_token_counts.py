@@ -9,12 +9,13 @@ from tokenizers import Tokenizer
 from staycast.llm import jobs
 from staycast.llm.encoder import Encoder
 from staycast.llm.token_counts import count_tokens
+from staycast.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_of
 
 # Made-up fragments whose tokens depend on their neighbours.
 FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1f", "'s", "'ll", "'", "."]
 FRAGMENTS += ["the", "Tokenisation", "12345", "...", "e", "\u0301", "\u0316", "İ", "Σ", "漢字", "🙂", "가"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|", "|>"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|", "|>", "é", "É", "×", "Да", ",", "!", '"', ")"]
 
 
 def awkward(seed: int, length: int) -> str:
@@ -33,6 +34,7 @@ def library_ids(encoder: Encoder, texts: list[str | None]) -> list[list[int]]:
 
 def assert_encodes_like_the_library(encoder: Encoder) -> None:
     texts = ["", *(awkward(seed, seed % 40) for seed in range(2000))]
+    texts += [f"{each} a{each}. {each}{each},\n{each}b" for each in map(chr, range(0x600))]
     ids, offsets = encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(encoder, texts)
     assert np.array_equal(encoder.count(pa.array(texts)), np.diff(offsets))
@@ -76,7 +78,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_counts_the_sample_like_the_library(spark, tiny_dir):
-    rows = rows_of(jobs.read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, tiny_dir, "documents"), "doc_id", "text")
     ids = library_ids(Encoder.load(jobs.COUNTING_VOCABULARY), [text for _, text in rows])
     wanted = [(doc_id, len(text.encode()), len(own), len(own) > 2048) for (doc_id, text), own in zip(rows, ids)]
     assert rows_of(jobs.document_token_counts(spark, tiny_dir), "doc_id", "n_bytes", "n_tokens", "over_limit") == wanted
