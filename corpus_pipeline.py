@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.decontamination import drop_contaminated
-from staycast.llm.jobs import packing_plan, quality_model, read_corpus_table
+from staycast.llm.jobs import packing_plan, quality_model
 from staycast.llm.line_dedup import drop_repeated_lines
 from staycast.llm.quality import drop_low_quality
 from staycast.llm.simhash import drop_near_duplicates
 from staycast.runtime import spread, start_session, temporary_tables
-from staycast.sources.tables import write_table
+from staycast.sources.tables import read_table, write_table
 from staycast.sources.versions import job_output
 
 
@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that leak an item of the ``benchmark`` table."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     Every stage is written as a Parquet table of its name and read again. The tables are published together, as a new
     version in ``out_dir``, by default under ``spark.checkpoint.dir``.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     with job_output(spark, out_dir, "corpus_pipeline").publish() as folder:
         for name, stage in STAGES:
             with temporary_tables(spark):
