@@ -60,6 +60,18 @@ def numbered(frame: DataFrame, order: list[Column | str], name: str) -> tuple[Da
     return shifted.selectExpr(*frame.columns, f"_serial + _shift AS {name}"), total
 
 
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, having: str = "TRUE", **totals: str) -> DataFrame:
+    """The rows of the groups that meet ``having``, each with its group's aggregates.
+
+    A group's totals are copied once for each of the 64 salts that its rows drew from ``spread_by``, so a hot group is
+    joined in many tasks, which adaptive execution can split further.
+    """
+    salted = derive(rows, salt=f"pmod(hash({spread_by}), 64)")
+    groups = aggregate(salted, [key], **totals, salts="bit_or(shiftleft(1L, salt))").where(having)
+    copies = derive(groups, salt="explode(filter(sequence(0, 63), salt -> getbit(salts, salt) = 1))")
+    return salted.join(copies, [key, "salt"]).drop("salt", "salts")
+
+
 def join_verdicts(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Join documents, as ``document``, to narrow rows with their ``doc_id`` and ``text_digest``, as ``verdict``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.scalars import quoted
-from staycast.llm.frames import digest, join_verdicts
+from staycast.llm.frames import digest, join_verdicts, with_group_totals
 from staycast.llm.suffix_array import later_runs
 from staycast.operators.frames import aggregate, derive, over, project
 from staycast.runtime import materialize
@@ -40,11 +40,9 @@ def _positioned_lines(documents: DataFrame) -> DataFrame:
 
 def _stretches(lines: DataFrame) -> DataFrame:
     """The unbroken stretches of lines that occur more than once. No repeated run reaches beyond one of them."""
-    ids = aggregate(lines, ["line_digest"], line_id="min(position)", copies="count(*)").where("copies > 1")
+    lines = with_group_totals(lines, "line_digest", "position", "n > 1", line_id="min(position)", n="count(*)")
     so_far = over(_DOCUMENT, ["position"], "ROWS UNBOUNDED PRECEDING")
-    repeated = derive(
-        lines.join(ids, "line_digest"), stretch=f"position - count(*) {so_far}", chars_so_far=f"sum(chars) {so_far}"
-    )
+    repeated = derive(lines, stretch=f"position - count(*) {so_far}", chars_so_far=f"sum(chars) {so_far}")
     members = "sort_array(collect_list(struct(line_no, line_id, chars, chars_so_far)))"
     return aggregate(repeated, [*_DOCUMENT, "stretch"], start="min(position)", chars="sum(chars)", lines=members)
 

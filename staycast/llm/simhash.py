@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from staycast.llm.arrays import offsets_of, owners, ranges
 from staycast.llm.components import connected_components
-from staycast.llm.frames import digest, join_verdicts, text_function
+from staycast.llm.frames import digest, join_verdicts, text_function, with_group_totals
 from staycast.llm.hamming import hamming_links
 from staycast.llm.text import Words, byte_table
 from staycast.operators.frames import aggregate, derive
@@ -68,7 +68,7 @@ def simhash_groups(
     the smallest id reachable; null ids take part, but name a component only if it has no other.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
-    named = grouped.join(aggregate(grouped, ["root"], component_id="min(doc_id)"), "root")
+    named = with_group_totals(grouped, "root", "doc_id", component_id="min(doc_id)")
     return named.select("doc_id", "fingerprint", "component_id")
 
 
