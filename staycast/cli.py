@@ -14,6 +14,8 @@ from staycast import plans, streaming
 from staycast.runtime import start_session
 from staycast.streaming.batches import Pace
 
+log = logging.getLogger(__name__)
+
 Jobs = dict[str, Callable[..., DataFrame]]
 
 _INPUTS = ("data_dir", "csv_path")
@@ -87,7 +89,10 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(start_session(f"staycast {job.__name__}"), **options)
+    spark = start_session(f"staycast {job.__name__}")
+    if options.get("out_dir", "") is None and not spark.conf.get("spark.checkpoint.dir", None):
+        log.warning("Without --out-dir or spark.checkpoint.dir, what this job writes is gone when it ends.")
+    result = job(spark, **options)
     if save_as:
         result.write.parquet(save_as)
     else:
