@@ -12,6 +12,7 @@ A share must also be reached by weight of the passage's different words, so that
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +23,14 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import in_blocks, offsets_of, owners
 from staycast.llm.frames import text_function
-from staycast.llm.latent import PASSAGE_WORDS, LatentSpace, Vocabulary, fit_latent_space
+from staycast.llm.latent import (
+    EMBEDDED_WORDS,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Vocabulary,
+    fit_latent_space,
+    without_repeats,
+)
 from staycast.llm.text import Words
 from staycast.operators.frames import derive, project
 from staycast.operators.ordered import running_totals
@@ -31,7 +39,6 @@ from staycast.runtime import materialize
 # A benchmark passage fits one machine word, a bit per word.
 SOUGHT_WORDS = 64
 
-_STRIDE = PASSAGE_WORDS // 2
 _CLOSING_WORDS = 4
 _ANSWER_REACH = 128
 _COSINES_AT_ONCE = 1 << 20
@@ -57,10 +64,24 @@ class LeakRules:
     lot_bytes: int = 2 << 20
 
 
-def match_masks(passages: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """For each word of each context, a bit for every equal word of its passage. Term 0 equals nothing."""
-    equal = contexts[:, :, None] == passages[:, None, :]
-    return np.packbits(equal, bitorder="little").view("<u8").reshape(contexts.shape) * (contexts > 0)
+class Matcher:
+    """Tells where in a passage a term stands, by one table lookup for each byte of the term. Term 0 stands nowhere."""
+
+    def __init__(self, passages: np.ndarray):
+        self.tables = np.zeros((int(passages.max()).bit_length() // 8 + 1, len(passages) << 8), np.uint64)
+        passage, place = np.nonzero(passages)
+        for table, cells in zip(self.tables, self._cells(passage, passages[passage, place])):
+            np.bitwise_or.at(table, cells, np.uint64(1) << place.astype(np.uint64))
+
+    def masks(self, passage: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """For each word of each context, a bit for every equal word of that context's passage."""
+        return reduce(np.bitwise_and, map(np.take, self.tables, self._cells(passage[:, None], contexts)))
+
+    def _cells(self, passage: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+        for _ in self.tables[1:]:
+            yield passage << 8 | terms & 255
+            terms = terms >> 8
+        yield passage << 8 | np.minimum(terms, 255)
 
 
 def common_subsequences(masks: np.ndarray) -> np.ndarray:
@@ -104,7 +125,7 @@ class LeakFinder:
     @classmethod
     def fit(cls, documents: DataFrame, items: pa.Table, rules: LeakRules) -> "LeakFinder":
         words, given = (Words.folded(items[name].to_pylist()) for name in ("text", "answer"))
-        vocabulary = Vocabulary(pa.concat_arrays([words.to_arrow(), given.to_arrow()]).unique())
+        vocabulary = Vocabulary.of(words, given)
         terms = vocabulary.terms(words)
         answers = np.split(vocabulary.terms(given), given.first[1:-1])
         closings = [item[-_CLOSING_WORDS:] for item in np.split(terms, words.first[1:-1])]
@@ -113,7 +134,9 @@ class LeakFinder:
         space, item = fit_latent_space(documents, vocabulary, passages, rules.rank), owners(np.diff(passages_of_item))
         answers = [answers[number] if len(answers[number]) else closings[number] for number in item]
         item_ids = items["item_id"].take(item).to_pylist()
-        return cls(rules, vocabulary, space, item_ids, passages, answers, _unit(space.embed(passages)))
+        embedded = space.embed(without_repeats(passages).reshape(-1, EMBEDDED_WORDS))
+        directions = _unit(embedded.reshape(len(passages), -1, embedded.shape[1]).sum(axis=1))
+        return cls(rules, vocabulary, space, item_ids, passages, answers, directions)
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         words = Words.folded(texts)
@@ -128,12 +151,12 @@ class LeakFinder:
 
     def _candidates(self, words: Words, terms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of windows with a near passage: the window's text and first word, the passage, and their cosine."""
-        halves, halves_per_text = in_blocks(terms, words.counts, _STRIDE)
+        halves, halves_per_text = in_blocks(terms, words.counts, EMBEDDED_WORDS)
         text = owners(halves_per_text)
         number = np.arange(len(text)) - offsets_of(halves_per_text)[text]
-        has_next, starts = number + 1 < halves_per_text[text], words.first[text] + number * _STRIDE
-        halves, step = np.pad(halves, ((0, 1), (0, 0))), min(512, _COSINES_AT_ONCE // len(self.passages) + 1)
-        waiting = []
+        has_next, starts = number + 1 < halves_per_text[text], words.first[text] + number * EMBEDDED_WORDS
+        halves = np.pad(without_repeats(halves), ((0, 1), (0, 0)))
+        step, waiting = min(512, _COSINES_AT_ONCE // len(self.passages) + 1), []
         for low in range(0, len(text), step):
             embedded, goes_on = self.space.embed(halves[low : low + step + 1]), has_next[low : low + step]
             cosines = _unit(embedded[:-1] + embedded[1:] * goes_on[:, None]) @ self.directions.T
@@ -150,24 +173,38 @@ class LeakFinder:
         self, terms: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, passage: np.ndarray
     ) -> Iterator[tuple[int, dict]]:
         """The number and the evidence of each candidate that is a leak. Its text has the words ``low`` to ``high``."""
-        sought, rules = self.passages[passage], self.rules
-        lengths = np.count_nonzero(sought, axis=1)
+        lengths, rules = self._lengths[passage], self.rules
         places = np.maximum(start - lengths, low)[:, None] + np.arange(PASSAGE_WORDS + 2 * lengths.max(initial=0))
         inside = places < np.minimum(start + PASSAGE_WORDS + lengths, high)[:, None]
-        masks = match_masks(sought, terms.take(places, mode="clip") * inside)
-        in_order, runs = common_subsequences(masks) / lengths, common_runs(masks)
-        for row in np.flatnonzero((in_order >= rules.paraphrase_share) | (runs >= rules.copied_words)):
-            different = np.unique(sought[row])
-            weights = self.space.idf[different]
-            present = (different[:, None] == terms[places[row, inside[row]]]).any(axis=1)
-            share, answer = min(in_order[row], weights[present].sum() / weights.sum()), self.answers[passage[row]]
-            if share < rules.paraphrase_share and runs[row] < rules.copied_words:
+        masks = self._matcher.masks(passage, terms.take(places, mode="clip") * inside)
+        present = np.bitwise_or.reduce(masks, axis=1, keepdims=True)
+        covered = np.vecdot(np.unpackbits(present.view(np.uint8), axis=1, bitorder="little"), self._weights[passage])
+        may_be_copy = reduce(np.bitwise_and, (present[:, 0] >> shift for shift in range(rules.copied_words))) > 0
+        rows = np.flatnonzero(may_be_copy | (covered >= rules.paraphrase_share))
+        for row, common, run in zip(rows, common_subsequences(masks[rows]), common_runs(masks[rows])):
+            in_order, answer = common / lengths[row], self.answers[passage[row]]
+            share, reach = min(in_order, covered[row]), _ANSWER_REACH + len(answer)
+            if share < rules.paraphrase_share and run < rules.copied_words:
                 continue
-            reach = _ANSWER_REACH + len(answer)
             nearby = terms[max(start[row] - reach, low[row]) : min(start[row] + PASSAGE_WORDS + reach, high[row])]
             answered = _contains(nearby, answer)
-            if runs[row] >= rules.copied_words or share >= rules.close_share or answered:
-                yield row, {"subsequence_share": in_order[row], "longest_run": runs[row], "answer_found": answered}
+            if run >= rules.copied_words or share >= rules.close_share or answered:
+                yield row, {"subsequence_share": in_order, "longest_run": run, "answer_found": answered}
+
+    @cached_property
+    def _matcher(self) -> Matcher:
+        return Matcher(self.passages)
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.count_nonzero(self.passages, axis=1)
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        """Each word's share of the weight of its passage's different words. Equal words divide theirs."""
+        copies = np.bitwise_count(self._matcher.masks(np.arange(len(self.passages)), self.passages))
+        weights = self.space.idf[self.passages] / np.maximum(copies, 1)
+        return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:

@@ -1,11 +1,11 @@
 """A latent semantic space of passages, by a distributed randomised SVD (Halko, Martinsson and Tropp, 2011).
 
-The matrix ``A`` has one unit TF-IDF row for every passage of the corpus and of the texts to be sought. It is never
-stored. One scan of the term ids adds the rows, with random signs, into a thin sketch of their span. Each further scan
-multiplies that by ``A`` and its transpose. Only these products, as large as the vocabulary, are merged across tasks.
+The matrix ``A`` has one unit TF-IDF row, with binary term frequencies, for every passage of the corpus and of the texts
+to be sought. It is never stored. One scan of the term ids adds the rows, with random signs, into a thin sketch of their
+span, and each further scan multiplies that by ``A`` and its transpose. Only these products, which are as large as the
+vocabulary, are merged across tasks.
 """
 
-import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,28 +14,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staycast.llm.arrays import in_blocks, offsets_of, scrambled, segment_sums
+from staycast.llm.arrays import in_blocks, offsets_of, ranges, scrambled
 from staycast.llm.frames import text_function
 from staycast.llm.text import Words, binary_array, byte_view
 from staycast.operators.vectors import summarise
 from staycast.runtime import SEED, materialize, temporary_tables
 
 PASSAGE_WORDS = 32
-HASHED_TERMS = 4096
+EMBEDDED_WORDS = PASSAGE_WORDS // 2
+HASHED_TERMS = 1 << 12
 
 _OVERSAMPLING = 16
 # The sought passages are few and heavy, so each is spread over several columns of the sketch.
 _SIGNS_PER_SOUGHT_PASSAGE = 16
 _NOISE = 1e-7
-_PASSAGES_AT_ONCE = 8192
-_CACHED_ROWS = 512
+_PASSAGES_AT_ONCE = 16_384
+_CACHED_ROWS = 1024
+_SUMMED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Term 0 is padding, each sought word has a term of its own, and all other words share ``HASHED_TERMS``."""
 
-    sought: pa.Array
+    sought: np.ndarray
+
+    @classmethod
+    def of(cls, *sought: Words) -> "Vocabulary":
+        return cls(np.unique(np.concatenate([words.hashes() for words in sought])))
 
     @property
     def size(self) -> int:
@@ -46,47 +52,64 @@ class Vocabulary:
         return np.min_scalar_type(self.size)
 
     def terms(self, words: Words) -> np.ndarray:
-        distinct, codes = words.distinct()
-        own = pc.index_in(distinct, self.sought).fill_null(-1).to_numpy()
-        hashed = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
-        return (1 + np.where(own >= 0, own, len(self.sought) + hashed % HASHED_TERMS)).astype(self.dtype)[codes]
+        hashes = words.hashes()
+        own = pc.index_in(pa.array(hashes), pa.array(self.sought)).fill_null(-1).to_numpy()
+        shared = len(self.sought) + (hashes & HASHED_TERMS - 1).astype(np.int32)
+        return (1 + np.where(own >= 0, own, shared)).astype(self.dtype)
 
     def packed_terms(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
         return binary_array(self.terms(words), words.first)
 
     def passages(self, packed: pa.RecordBatch) -> list[np.ndarray]:
-        """The passages of some ``packed_terms``, as a few matrices with one sorted row of terms each."""
+        """The passages of some ``packed_terms``, as a few matrices with one row of different terms each."""
         data, offsets = byte_view(packed["terms"])
         rows, _ = in_blocks(data.view(self.dtype), np.diff(offsets) // self.dtype.itemsize, PASSAGE_WORDS)
-        rows.sort(axis=1)
-        return np.array_split(rows, len(rows) // _PASSAGES_AT_ONCE + 1)
+        return np.array_split(without_repeats(rows), len(rows) // _PASSAGES_AT_ONCE + 1)
+
+
+def without_repeats(rows: np.ndarray) -> np.ndarray:
+    """Rows with each term once, and padding for its repeats. Else one repeated word would drown out a passage."""
+    rows = np.sort(rows, axis=1)
+    rows[:, 1:] *= rows[:, 1:] != rows[:, :-1]
+    return rows
 
 
 def sum_rows(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """For each row of ``choices``, the sum of the table rows it names. The steps are small enough to stay in cache."""
     sums, step = np.empty((len(choices), table.shape[1]), table.dtype), _CACHED_ROWS // choices.shape[1]
     for start in range(0, len(choices), step):
-        table.take(choices[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+        table.take(choices[start : start + step].T, axis=0).sum(0, table.dtype, out=sums[start : start + step])
     return sums
 
 
-def _earlier_copies(passages: np.ndarray) -> np.ndarray:
-    """How often each term of a sorted row has come before in that row."""
-    places = np.arange(passages.shape[1], dtype=np.uint8)
-    is_new = np.pad(passages[:, 1:] != passages[:, :-1], ((0, 0), (1, 0)))
-    return places - np.maximum.accumulate(places * is_new, axis=1)
+def _short_integers(table: np.ndarray, summed: int, axis: int | None = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A table in 16 bits, with room to add up so many rows, and its unit. That halves the memory traffic of sums."""
+    unit = np.maximum(np.abs(table).max(axis=axis), 1e-30) / (np.iinfo(np.int16).max // summed)
+    return np.rint(table / unit).astype(np.int16), unit
+
+
+def _sum_segments(table: np.ndarray, choices: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``sum_rows`` for segments of any length, as a tree of short sums. The integer table begins with zeros."""
+    blocks, counts = in_blocks(choices, lengths, _SUMMED_AT_ONCE)
+    partial_sums = sum_rows(table, np.pad(blocks, ((1, 0), (0, 0))))
+    first, long = offsets_of(counts)[:-1] + 1, counts > 1
+    sums = partial_sums[first * (counts > 0)].astype(np.int32)
+    if long.any():
+        rest = partial_sums[np.append(0, ranges(first[long], counts[long]))].astype(np.int32)
+        sums[long] = _sum_segments(rest, np.arange(1, len(rest)), counts[long])
+    return sums
 
 
 def _frequencies(size: int, passages: np.ndarray) -> np.ndarray:
     """In how many passages each term occurs. The place of the padding term counts the passages."""
-    counts = np.bincount(passages[_earlier_copies(passages) == 0], minlength=size)
+    counts = np.bincount(passages.ravel(), minlength=size)
     counts[0] = len(passages)
     return counts
 
 
 def _square_norms(idf: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    return ((2 * _earlier_copies(passages) + 1) * np.square(idf)[passages]).sum(axis=1, keepdims=True)
+    return np.square(idf)[passages].sum(axis=1, keepdims=True)
 
 
 def _sketch(idf: np.ndarray, width: int, repeats: int, passages: np.ndarray) -> np.ndarray:
@@ -101,11 +124,13 @@ def _sketch(idf: np.ndarray, width: int, repeats: int, passages: np.ndarray) ->
 
 
 def _gram_product(idf: np.ndarray, basis: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for the unit TF-IDF rows ``A`` of some sorted passages."""
-    projected = np.pad(sum_rows(idf[:, None] * basis, passages) / _square_norms(idf, passages), ((1, 0), (0, 0)))
+    """``A.T @ A @ basis`` for the unit TF-IDF rows ``A`` of some passages."""
+    weighted, unit = _short_integers(idf[:, None] * basis, passages.shape[1])
+    projected = np.pad(sum_rows(weighted, passages) / _square_norms(idf, passages), ((1, 0), (0, 0)))
+    projected, second_unit = _short_integers(projected, _SUMMED_AT_ONCE)
     by_term = np.argsort(passages, axis=None, kind="stable") // passages.shape[1] + 1
-    choices, rows_per_term = in_blocks(by_term, np.bincount(passages.ravel(), minlength=len(idf)), 16)
-    return idf[:, None] * segment_sums(sum_rows(projected, choices), offsets_of(rows_per_term))
+    sums = _sum_segments(projected, by_term, np.bincount(passages.ravel(), minlength=len(idf)))
+    return np.outer(idf, unit * second_unit) * sums.astype(np.float32)
 
 
 def _inverse_root(square: np.ndarray) -> np.ndarray:
@@ -127,8 +152,9 @@ class LatentSpace:
     idf: np.ndarray
     coordinates: np.ndarray
 
-    def embed(self, passages: np.ndarray) -> np.ndarray:
-        return sum_rows(self.coordinates, passages)
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of rows of ``EMBEDDED_WORDS`` terms. That of a longer text is the sum over its rows."""
+        return sum_rows(self.coordinates, rows).astype(np.float32)
 
 
 def fit_latent_space(
@@ -138,7 +164,7 @@ def fit_latent_space(
 
     The sought passages together weigh as much as the corpus, so their directions stay in the space at any corpus size.
     """
-    spark, sought = documents.sparkSession, np.sort(sought, axis=1)
+    spark, sought = documents.sparkSession, without_repeats(sought)
     with temporary_tables(spark):
         packed_terms = text_function(spark, vocabulary.packed_terms, "binary")
         corpus = materialize(documents.select(packed_terms("text").alias("terms")))
@@ -158,4 +184,5 @@ def fit_latent_space(
             product += corpus_weight * over_corpus(partial(_gram_product, idf, basis))
     # The last product is itself a better basis; Nystrom's method uses it without a further scan.
     factor = product @ _inverse_root(basis.T @ product)
-    return LatentSpace(idf, idf[:, None] * _orthonormal(factor)[:, :rank])
+    coordinates, _ = _short_integers(idf[:, None] * _orthonormal(factor)[:, :rank], EMBEDDED_WORDS, axis=None)
+    return LatentSpace(idf, coordinates)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staycast.llm.arrays import offsets_of, owners
+from staycast.llm.arrays import offsets_of, owners, ranges, scrambled, segment_sums
 
 SLICE_BYTES = 2 << 20
 SPACE = ord(" ")
@@ -21,6 +21,7 @@ def byte_table(separators: str, lower: bool = False) -> bytes:
 
 
 _ALPHANUMERIC_ONLY = byte_table("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
+_ODD_NUMBER = 3**40
 _OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 
@@ -93,6 +94,21 @@ class Words:
         encoded = pc.dictionary_encode(self.to_arrow())
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """64 bits for each word, mixed from its bytes eight at a time."""
+        eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        starts, lengths = self.bounds[:-1], np.diff(self.bounds) - 1
+
+        def mixed(word: np.ndarray | slice, skipped: np.ndarray | int) -> np.ndarray:
+            left = (lengths[word] - skipped).astype(np.uint64)
+            return scrambled((eights[starts[word] + skipped] << 64 - 8 * np.minimum(left, 8)) ^ left * _ODD_NUMBER)
+
+        hashes, long = mixed(slice(None), 0), np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        rest = mixed(long.repeat(further), 8 * ranges(np.ones_like(long), further))
+        hashes[long] += segment_sums(rest, offsets_of(further))
+        return hashes
+
     def passages(self, most_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Cut every text into the fewest passages of about equal length; an empty text has one empty passage.
 

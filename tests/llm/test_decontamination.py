@@ -11,18 +11,18 @@ from staycast.llm import jobs
 from staycast.llm.arrays import in_blocks
 from staycast.llm.decontamination import (
     LeakRules,
+    Matcher,
     common_runs,
     common_subsequences,
     drop_contaminated,
     find_benchmark_leaks,
-    match_masks,
 )
 from staycast.llm.latent import PASSAGE_WORDS, Vocabulary, fit_latent_space
 from staycast.llm.text import Words
 from staycast.sources.tables import local_table, read_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, documents, in_order, prose, rows_of
 
-TERMS = st.lists(st.integers(1, 4), min_size=1, max_size=64)
+TERMS = st.lists(st.sampled_from([1, 255, 257, 65537]), min_size=1, max_size=64)
 
 
 def benchmark(spark, rows):
@@ -43,25 +43,26 @@ def test_bit_vectors_agree_with_dynamic_programming(passage, context):
     table = np.zeros((len(passage) + 1, len(context) + 1), int)
     for (i, j), _ in np.ndenumerate(table[1:, 1:]):
         table[i + 1, j + 1] = table[i, j] + 1 if passage[i] == context[j] else max(table[i, j + 1], table[i + 1, j])
-    masks = match_masks(np.pad([passage], ((0, 0), (0, 64 - len(passage)))), np.array([[*context, 0, 0]]))
+    matcher = Matcher(np.pad([passage], ((0, 0), (0, 64 - len(passage)))))
+    masks = matcher.masks(np.array([0]), np.array([[*context, 0, 0]]))
     assert common_subsequences(masks) == table[-1, -1]
     assert common_runs(masks) == difflib.SequenceMatcher(None, passage, context).find_longest_match().size
 
 
 def test_the_randomised_svd_captures_what_an_exact_one_does(spark):
     texts, sought_texts = [prose(seed, 100, vocabulary=200) for seed in range(80)], [prose(99, 30, vocabulary=200)]
-    vocabulary = Vocabulary(Words.folded(sought_texts).distinct()[0])
+    vocabulary = Vocabulary.of(Words.folded(sought_texts))
     corpus, sought = (
         in_blocks(vocabulary.terms(words), words.counts, PASSAGE_WORDS)[0]
         for words in map(Words.folded, (texts, sought_texts))
     )
     space = fit_latent_space(documents(spark, enumerate(texts)).repartition(3), vocabulary, sought, rank=10)
-    counts = np.array([np.bincount(row, minlength=vocabulary.size) for row in (*corpus, *sought)])[:, 1:]
-    assert space.idf[1:] == pytest.approx(np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 0.5)), rel=1e-5)
+    counts = np.array([np.bincount(row, minlength=vocabulary.size) > 0 for row in (*corpus, *sought)])[:, 1:]
+    assert space.idf[1:] == pytest.approx(np.log((len(counts) + 1) / (counts.sum(axis=0) + 0.5)), rel=1e-5)
     matrix = counts * space.idf[1:] / np.linalg.norm(counts * space.idf[1:], axis=1, keepdims=True)
     matrix[: len(corpus)] /= np.sqrt(len(corpus))
-    axes = space.coordinates[1:] / space.idf[1:, None]
-    assert axes.T @ axes == pytest.approx(np.eye(10), abs=1e-4)
+    axes, scales = np.linalg.qr(space.coordinates[1:] / space.idf[1:, None])
+    assert np.abs(scales / scales[0, 0]) == pytest.approx(np.eye(10), abs=1e-3)
     assert np.square(matrix @ axes).sum() > 0.98 * np.linalg.eigvalsh(matrix @ matrix.T)[-10:].sum()
 
 
