@@ -48,6 +48,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def may_be_among_lowest(count: int, size: int | str) -> str:
+    """A condition on a 64-bit hash, ``draw``, that about twice ``count`` of ``size`` rows meet: the lowest ones."""
+    return f"(draw / pow(2, 64) + 0.5) * {size} <= {2 * count + 64}"
+
+
+def lowest_draws(frame: DataFrame, count: int) -> DataFrame:
+    """A sample by the hash ``draw``. A plain top-k would gather ``count`` rows from every partition."""
+    return frame.where(may_be_among_lowest(count, frame.count())).orderBy("draw").limit(count)
+
+
 def numbered(frame: DataFrame, order: list[Column | str], name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 in a total order, and their count. Only one count per sorted range is collected."""
     placed = derive(frame.orderBy(*order), _range="spark_partition_id()", _serial="monotonically_increasing_id()")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import offsets_of, owners, segment_sums, softmax
 from staycast.llm.descent import Weights, minimise
-from staycast.llm.frames import text_function
+from staycast.llm.frames import lowest_draws, text_function
 from staycast.llm.licence_texts import FAMILIES, FRAMES, LOOKALIKES, UNLISTED_NAMES, Family
 from staycast.llm.text import Words
 from staycast.operators.frames import derive, project
@@ -191,9 +191,9 @@ def fit_licence_model(
     The sample is bounded: ``background_paragraphs`` short paragraphs are drawn by hash, and those that resemble no
     template show the unknown class. Half of them serve the fit and half the calibration. The corpus may be empty.
     """
-    paragraphs = documents.select(F.explode(F.split("text", "\n")).alias("paragraph"))
+    paragraphs = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("paragraph"))
     paragraphs = paragraphs.where(F.octet_length("paragraph").between(1, _BACKGROUND_CHARS))
-    drawn = derive(paragraphs, draw="xxhash64(paragraph)").orderBy("draw").limit(background_paragraphs)
+    drawn = lowest_draws(derive(paragraphs, draw="xxhash64(doc_id, paragraph)"), background_paragraphs)
     sample = [text for text, in drawn.select(F.make_valid_utf8("paragraph")).collect()]
     templates, random = Templates.of(families), np.random.default_rng(SEED)
     background = templates.unlike(sample, MIN_SIMILARITY / 2)
