@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import in_blocks, offsets_of, segment_sums, softmax
-from staycast.llm.frames import text_function
+from staycast.llm.frames import may_be_among_lowest, text_function
 from staycast.llm.text import Words
 from staycast.operators.frames import aggregate
 from staycast.operators.ordered import top_rows
+from staycast.runtime import materialize
 from staycast.sources.tables import collect_bounded
 
 UNDETERMINED = "und"
@@ -121,6 +122,15 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
 
+def _draws_per_language(rows: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` lowest draws. Only about twice as many are ranked, so a hot language is no hot key."""
+    draws = materialize(rows.select("lang", "draw").distinct())
+    sizes = collect_bounded(aggregate(draws, ["lang"], size="count(*)"), MAX_LANGUAGES, "languages")
+    sized = draws.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "lang")
+    low = sized.where(may_be_among_lowest(count, "size"))
+    return top_rows(low, ["lang"], ["draw"], count, "place")
+
+
 def fit_language_model(
     labelled: DataFrame, documents_per_language: int = 256, reference_bytes: int = 1 << 15
 ) -> LanguageModel:
@@ -128,15 +138,12 @@ def fit_language_model(
 
     The sample is bounded: ``documents_per_language`` documents are drawn by hash, and different excerpts from all
     over them make a reference text of at most ``reference_bytes``. Rows with a null ``lang`` or without a letter
-    teach nothing, and repeated rows count once. A sample too large for ``MAX_LANGUAGES`` languages is an error.
+    teach nothing, and repeated rows count once. More than ``MAX_LANGUAGES`` languages are an error.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = top_rows(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], documents_per_language, "place")
-    drawn = collect_bounded(draws, MAX_LANGUAGES * documents_per_language, "sampled documents")
-    if len(drawn["lang"].unique()) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
-    sample = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(drawn)), ["lang", "draw"], "semi")
+    drawn = _draws_per_language(usable, documents_per_language)
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "semi")
     excerpts = sample.selectExpr("lang", f"explode(regexp_extract_all(text, '.{{1,{_EXCERPT_CHARS}}}', 0)) AS excerpt")
     excerpts = excerpts.where(F.col("excerpt").rlike(_LETTER)).distinct()
     chosen = top_rows(excerpts, ["lang"], ["xxhash64(excerpt)"], _EXCERPTS_PER_LANGUAGE, "place")
