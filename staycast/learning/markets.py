@@ -52,7 +52,8 @@ class MarketFeatures:
         """Fit and apply a preprocessor for each ``market_no`` of stored account inputs, and deal out its folds."""
 
         def fit_scalers() -> DataFrame:
-            filled = inputs.join(grouped_medians(inputs, "market_no", "total_charges"), "market_no", "left")
+            medians = materialize(grouped_medians(inputs, "market_no", "total_charges"))
+            filled = inputs.join(medians, "market_no", "left")
             filled = fill_totals(derive(filled, median="coalesce(median, 0D)"), "median")
             scalings = {f"{name}_scale": _scaling(name) for name in NUMERIC_INPUTS}
             return materialize(aggregate(filled, ["market_no", "median"], **scalings))

@@ -52,7 +52,7 @@ class Indicators:
         return sum(map(len, self.blocks.values()))
 
     def locate(self, inputs: DataFrame) -> DataFrame:
-        """Add ``indicator_nos`` to the rows that were fitted on: the feature number of each input's category.
+        """Add ``indicator_nos``: the feature number of each input's category, if it has one.
 
         An input with few categories is looked up in an expression, and any other by a join with the table.
         """
@@ -67,8 +67,8 @@ class Indicators:
             else:
                 numbers.append(f"_indicator_{len(numbers)}")
                 lookup = self.table.where(f"source_column = {text(name)}").select("category", "feature_no")
-                joined = joined.join(lookup.toDF(name, numbers[-1]), name)
-        positions = f"CAST(array({', '.join(numbers)}) AS array<int>) AS indicator_nos"
+                joined = joined.join(lookup.toDF(name, numbers[-1]), name, "left")
+        positions = f"array_compact(CAST(array({', '.join(numbers)}) AS array<int>)) AS indicator_nos"
         return joined.selectExpr(*map(quoted, inputs.columns), positions)
 
 
@@ -85,9 +85,9 @@ class FeatureIndex:
         return cls(*concurrently(inputs.sparkSession, *fits))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str, numeric_inputs: Sequence[str] = NUMERIC_INPUTS) -> Self:
         saved = read_table(spark, folder, "saved_features")
-        is_numeric = saved.source_column.isin(*NUMERIC_INPUTS)
+        is_numeric = saved.source_column.isin(*numeric_inputs)
         return cls(Preprocessor.of(saved.where(is_numeric)), Indicators.of(saved.where(~is_numeric)))
 
     @property

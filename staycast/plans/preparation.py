@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.customers import LABEL, NUM_SERVICES, TENURE_GROUP, high_value, plain_no, revenue_per_month
-from staycast.functions.scalars import correlation, double, finite, flag, name_at, number_of, quoted
-from staycast.models.feature_index import FeatureIndex, Indicators
+from staycast.functions.customers import LABEL, high_value, plain_no
+from staycast.functions.scalars import correlation, double, finite, flag, name_at, number_of
+from staycast.models.feature_index import FeatureIndex
 from staycast.models.preprocessor import Preprocessor, category_cells
 from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.inputs import account_inputs, fill_totals
@@ -19,13 +19,11 @@ from staycast.operators.sampling import assign_folds
 from staycast.operators.vectors import feature_moments
 from staycast.runtime import concurrently, materialize, spread
 from staycast.schema import CATEGORY_COLUMNS, CATEGORY_INPUTS
-from staycast.sources.tables import has_table, local_table, read_table, write_table, write_tables
+from staycast.sources.tables import local_table, read_table, write_table
 from staycast.sources.versions import current, job_output
 
 log = logging.getLogger(__name__)
 
-_NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
-
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extract: totals as numbers, filled with their median; 'no service' texts as No; a 0/1 label."""
@@ -114,54 +112,6 @@ def build_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     return features
 
 
-def build_features_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare an extract that has gained columns: every number is scaled and every text gets indicators.
-
-    The extract is ``accounts`` with all the columns it has, those of ``customer_markets`` if that table exists, and
-    the derived inputs with the high-value flag. Columns of other types are left out. Writes ``sparse_features``,
-    ``feature_names.csv``, the preprocessor as ``saved_features``, and the ``inputs`` that were chosen.
-    """
-    extract = spread(read_table(spark, data_dir, "accounts", all_columns=True))
-    total, charge = number_of("total_charges"), finite("monthly_charges")
-    median_total, median_charge = exact_medians(read_table(spark, data_dir, "accounts"), total, charge)
-    if has_table(spark, data_dir, "customer_markets"):
-        extract = extract.join(read_table(spark, data_dir, "customer_markets", all_columns=True), "customer_id", "left")
-    derived = {
-        "tenure_group": TENURE_GROUP,
-        "revenue_per_month": revenue_per_month("total_charges"),
-        "high_value": high_value(median_charge),
-        "num_services": NUM_SERVICES,
-    }
-    extract = extract.withColumn("total_charges", F.expr(f"coalesce({total}, {double(median_total)})"))
-    extract = extract.withColumns({name: F.expr(value) for name, value in derived.items()})
-    types = dict(extract.drop("customer_id", "churn").dtypes)
-    numeric = {name: finite(f"double({quoted(name)})") for name in types if types[name] in _NUMERIC_TYPES}
-    category = {name: f"coalesce({plain_no(quoted(name))}, 'nan')" for name in types if types[name] == "string"}
-    cleaned = [f"{value} AS {quoted(name)}" for name, value in (numeric | category).items()]
-    inputs = materialize(extract.selectExpr("customer_id", "churn", *cleaned))
-    scaler, indicators = concurrently(
-        spark,
-        lambda: Preprocessor.standardising(inputs, list(numeric), median_total or 0.0),
-        lambda: Indicators.fit(inputs, list(category), first=len(numeric)),
-    )
-    index = FeatureIndex(scaler, indicators)
-    rows = project(
-        indicators.locate(inputs),
-        "customer_id",
-        label=LABEL,
-        numeric_features=f"array({', '.join(feature.scaled for feature in scaler.features)})",
-        indicator_nos="indicator_nos",
-        n_features=str(index.width),
-    )
-    roles = dict.fromkeys(types, "left out") | dict.fromkeys(numeric, "numeric") | dict.fromkeys(category, "category")
-    chosen = [(name, role, median_charge if name == "high_value" else None) for name, role in roles.items()]
-    chosen = local_table(spark, chosen, "source_column string, role string, threshold double").coalesce(1)
-    log.info("Numeric inputs: %s. Category inputs: %s.", ", ".join(numeric), ", ".join(category))
-    with job_output(spark, out_dir, "typed-features").publish() as folder:
-        index.save(folder)
-        return write_tables(folder, sparse_features=rows, inputs=chosen)["sparse_features"]
-
-
 def feature_store_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show how each stored feature differs between customers who left and who stayed.
 

@@ -12,7 +12,8 @@ from staycast.operators.vectors import to_matrix
 from staycast.plans import preparation
 from staycast.plans.scoring import score_accounts
 from staycast.plans.training import fit_logistic
-from tests.odd_tables import account, all_tables
+from staycast.plans.typed_features import apply_features_by_type, build_features_by_type
+from tests.odd_tables import account, all_tables, member
 from tests.support import assert_same_rows, defined, matrix_of, pairwise_auc, query, written
 
 
@@ -52,7 +53,7 @@ def test_inputs_are_chosen_by_type_whatever_their_names(spark, make_dir, out_dir
     texts = rows.select_dtypes(object).replace(["No internet service", "No phone service"], "No").fillna("nan")
     indicators = pd.get_dummies(texts)
 
-    found = preparation.build_features_by_type(spark, folder, out_dir).toPandas()
+    found = build_features_by_type(spark, folder, out_dir).toPandas()
     found = found.set_index("customer_id").loc[rows.index]
     scaled = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
     assert matrix_of(found.numeric_features) == pytest.approx(scaled.to_numpy()) and found.label.equals(cleaned.label)
@@ -63,5 +64,15 @@ def test_inputs_are_chosen_by_type_whatever_their_names(spark, make_dir, out_dir
     assert [row.source_column for row in left_out.collect()] == ["is_vip", "assigned_at"]
 
 
+def test_the_saved_choice_of_inputs_encodes_a_later_extract(spark, make_dir, out_dir):
+    accounts = all_tables()["accounts"]
+    markets = [member(row["customer_id"], f"market {number % 100}") for number, row in enumerate(accounts)]
+    built = build_features_by_type(spark, make_dir(accounts=accounts, customer_markets=markets), out_dir)
+    later = make_dir(accounts=[*accounts[:10], account("new", gender="unseen")], customer_markets=markets)
+    encoded = apply_features_by_type(spark, later, out_dir)
+    assert_same_rows(encoded.where("customer_id != 'new'"), built.where("customer_id LIKE 'c_'"), tolerance=0)
+    assert len(encoded.where("customer_id = 'new'").first().indicator_nos) == len(built.first().indicator_nos) - 2
+
+
 def test_an_empty_extract_has_no_rows(spark, empty_dir):
-    assert preparation.build_features_by_type(spark, empty_dir).isEmpty()
+    assert build_features_by_type(spark, empty_dir).isEmpty()
