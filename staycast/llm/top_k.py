@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import owners, ranges
+from staycast.llm.frames import lowest_draws
 from staycast.llm.voronoi import CellSummary, Routing, Witnesses, choose_pivots, locate, padded_matrix
 from staycast.operators.frames import aggregate, project
 from staycast.operators.ordered import first_rows, top_rows
@@ -128,7 +129,7 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int, tiling: Tiling = Til
         return local_table(spark, [], "query_id bigint, rank int, vec_id bigint, score bigint")
     ship_package(spark)
     width = max(*widths, 1)
-    sample = data.orderBy("draw").limit(tiling.pivots * _SAMPLE_PER_PIVOT).toArrow()
+    sample = lowest_draws(data, tiling.pivots * _SAMPLE_PER_PIVOT).toArrow()
     pivots = choose_pivots(padded_matrix(sample["vector"], width), tiling.pivots)
 
     located = materialize(_map_vectors(data, width, partial(_locate_data, pivots), _LOCATED))
