@@ -1,7 +1,7 @@
 """The training table that all fits of a job share."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -46,11 +46,14 @@ class Examples:
         MLlib samples rows by their position, so this is what makes a fit repeat on other files or another cluster.
         """
         counts = {(row.part, row.label): row.n for row in aggregate(rows, ["part", "label"], n="count(*)").collect()}
-        total = sum(counts.values())
-        least = min(_LEAST_PARTITIONS, total // _LEAST_ROWS_PER_PARTITION)
-        partitions = max(math.ceil(total / ROWS_PER_PARTITION), least)
+        least = min(_LEAST_PARTITIONS, sum(counts.values()) // _LEAST_ROWS_PER_PARTITION)
+        return cls(rows, counts, width, 0).laid_out(rows, least)
+
+    def laid_out(self, rows: DataFrame, least_partitions: int = 1) -> "Examples":
+        """The same examples, from rows that may have other columns."""
+        partitions = max(math.ceil(sum(self.counts.values()) / ROWS_PER_PARTITION), least_partitions)
         arranged = rows.repartition(partitions, "draw").sortWithinPartitions("part", "draw")
-        return cls(checkpointed(arranged), counts, width, partitions)
+        return replace(self, rows=checkpointed(arranged), partitions=partitions)
 
     def label_counts(self, fit: Fit) -> np.ndarray:
         return np.array([sum(self.counts.get((part, label), 0) for part in fit.parts) for label in (0, 1)])
