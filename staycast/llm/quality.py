@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.llm.arrays import offsets_of, owners, ranges, scrambled, segment_sums, sigmoid
 from staycast.llm.descent import Weights, minimise
-from staycast.llm.frames import apply_to_groups, text_function
+from staycast.llm.frames import apply_to_groups, lowest_draws, text_function
 from staycast.llm.text import Words, byte_table
 from staycast.runtime import SEED
 
@@ -203,10 +203,10 @@ def fit_quality_model(
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
     known = known.join(documents.select("doc_id"), "doc_id", "semi")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    drawn = lowest_draws(known.withColumn("draw", F.xxhash64("doc_id")), max_documents)
     encode = text_function(documents.sparkSession, _flat_features, "array<float>")
     bags = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    bags = bags.select(F.xxhash64("doc_id").alias("draw"), "label", encode("text").alias("features"))
+    bags = bags.select("draw", "label", encode("text").alias("features"))
     room = max_passages * _FEATURES
     bags = bags.where(F.size("features") <= room // 4).distinct().orderBy("draw", "features").limit(max_documents)
     taken = F.sum(F.size("features")).over(Window.orderBy("draw", "features"))
