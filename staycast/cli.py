@@ -26,6 +26,7 @@ _FOLDERS = {
     "models_dir": "where the preprocessor and models are saved; default: data_dir",
     "store_dir": "a written feature store; default: build one",
     "training_dir": "the output folder of training",
+    "markets_dir": "the output folder of retrain_markets; default: retrain first",
     "runs_dir": "where the training runs are recorded; default: data_dir",
     "registry_dir": "where the model registry is",
 }

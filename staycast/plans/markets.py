@@ -12,17 +12,19 @@ from staycast.learning.markets import REFIT, MarketFeatures, market_scores
 from staycast.learning.sessions import describe_run, utc_now
 from staycast.learning.settings import MODELS
 from staycast.learning.validation import run_quality
+from staycast.models.market_models import score_by_market
 from staycast.models.scoring import score_with_chosen
 from staycast.models.store import SavedModels
 from staycast.operators.frames import aggregate, derive, project, without_copies
 from staycast.operators.inputs import account_inputs, request_inputs
+from staycast.operators.joins import salted_lookup
 from staycast.operators.ordered import row_numbers
 from staycast.operators.oversampling import LEAST_TO_OVERSAMPLE
 from staycast.plans.registry import served_versions
 from staycast.runtime import materialize, spread
 from staycast.schema import RUN_METRICS, TABLES
 from staycast.sources.tables import local_table, read_table, read_table_or_empty, write_table, write_tables
-from staycast.sources.versions import job_output
+from staycast.sources.versions import current, job_output
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,7 @@ def retrain_markets(spark: SparkSession, data_dir: str, out_dir: str | None = No
     accounts of a label are listed in ``skipped_markets``.
     """
     started_at, output = utc_now(), job_output(spark, out_dir, "markets")
-    assigned = read_table(spark, data_dir, "customer_markets").where("experiment IS NOT NULL").drop("assigned_at")
+    assigned = _assigned_customers(spark, data_dir)
     inputs = materialize(account_inputs(spread(read_table(spark, data_dir, "accounts"))).join(assigned, "customer_id"))
     sizes = aggregate(inputs, ["experiment"], n_stayed="count_if(label = 0)", n_churned="count_if(label = 1)")
     is_trained = f"least(n_stayed, n_churned) >= {LEAST_TO_OVERSAMPLE}"
@@ -90,11 +92,10 @@ def score_with_production_model(
     """
     served = served_versions(read_table(spark, registry_dir or data_dir, "model_versions"))
     runs = project(read_table(spark, data_dir, "training_runs"), "run_id", served_model="model_name")
-    markets = read_table(spark, data_dir, "customer_markets").where("experiment IS NOT NULL")
-    routes = markets.join(materialize(served.join(runs, "run_id", "left")), "experiment", "left")
-    requests = spread(read_table(spark, data_dir, "score_requests")).join(routes, "customer_id", "left")
+    served = materialize(served.join(runs, "run_id", "left"))
+    routes = _assigned_customers(spark, data_dir).join(served, "experiment", "left")
     saved = SavedModels.load(spark, models_dir or data_dir)
-    scored = score_with_chosen(request_inputs(requests), saved, "served_model")
+    scored = score_with_chosen(_routed_requests(data_dir, routes), saved, "served_model")
     links = ("request_id", "experiment", "version_no", "run_id", "model_name")
     answers = without_copies(scored.select(*links, "probability"))
     with job_output(spark, out_dir, "served-scores").publish() as folder:
@@ -102,6 +103,38 @@ def score_with_production_model(
         return write_table(answers, folder, "served_scores")
 
 
+def score_with_market_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, markets_dir: str | None = None
+) -> DataFrame:
+    """Answer every request with the preprocessor and model that were fitted on its customer's market alone.
+
+    ``markets_dir`` is the output of ``retrain_markets``, or one version of it; without it the markets are retrained
+    first. ``outcome`` is 'scored', 'no_market', or 'no_model' for a market that was not trained. Copies count once.
+    """
+    if not markets_dir:
+        markets_dir = job_output(spark, None, "markets").root
+        retrain_markets(spark, data_dir, markets_dir)
+    trained = current(spark, markets_dir)
+    features, models = (read_table(spark, trained, name) for name in ("market_features", "market_models"))
+    scored = score_by_market(_routed_requests(data_dir, _assigned_customers(spark, data_dir)), features, models)
+    links = ("request_id", "experiment", "run_id")
+    answers = without_copies(scored.select(*links, "probability"))
+    outcome = "CASE WHEN experiment IS NULL THEN 'no_market' WHEN run_id IS NULL THEN 'no_model' ELSE 'scored' END"
+    with job_output(spark, out_dir, "market-scores").publish() as folder:
+        answers = project(answers, *links, outcome=outcome, probability="probability", risk_tier=risk_tier())
+        return write_table(answers, folder, "market_scores")
+
+
+def _assigned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "customer_markets").where("experiment IS NOT NULL").drop("assigned_at")
+
+
+def _routed_requests(data_dir: str, routes: DataFrame) -> DataFrame:
+    """The inputs of all requests, each with its customer's route. Many requests are anonymous, or of one customer."""
+    requests = read_table(routes.sparkSession, data_dir, "score_requests")
+    return request_inputs(salted_lookup(spread(requests), routes, "customer_id", "request_id"))
+
+
 def _saved_models(runs: DataFrame, features: DataFrame, refits: DataFrame) -> DataFrame:
     """Each market's row of ``saved_models``, after its experiment and run."""
     entries = "sort_array(collect_list(struct(feature_no, struct(feature, weights[feature_no] AS weight) AS entry)))"

@@ -5,14 +5,16 @@ import pytest
 
 from staycast.learning import markets as market_learning
 from staycast.models.classifiers import sigmoid
-from staycast.plans.markets import retrain_markets, score_with_production_model
+from staycast.plans.markets import retrain_markets, score_with_market_models, score_with_production_model
 from staycast.plans.registry import register_champion
 from tests.odd_tables import all_tables, member, request, run, version
 from tests.support import (
+    DEFINITIONS,
     assert_same_rows,
     defined,
     optimal_coefficients,
     pairwise_auc,
+    query,
     with_intercept,
     written,
 )
@@ -48,8 +50,32 @@ def test_every_market_gets_the_models_of_its_own_extract(spark, odd_dir, make_di
     assert dict(promoted.collect()) == {market: model.run_id for market, model in models.items()}
 
 
-def test_without_markets_nothing_is_trained(spark, empty_dir):
-    assert retrain_markets(spark, empty_dir).isEmpty()
+def test_without_markets_nothing_is_trained_or_scored(spark, empty_dir, odd_dir, out_dir):
+    assert retrain_markets(spark, empty_dir, out_dir).isEmpty()
+    assert score_with_market_models(spark, empty_dir, markets_dir=out_dir).isEmpty()
+    answers = score_with_market_models(spark, odd_dir, markets_dir=out_dir).toPandas()
+    assert set(answers.outcome) == {"no_market", "no_model"} and answers.risk_tier.isna().all()
+
+
+def test_a_request_is_scored_as_if_its_market_had_the_only_model(spark, odd_dir, make_dir, out_dir):
+    retrain_markets(spark, odd_dir, out_dir)
+    answers, tables = score_with_market_models(spark, odd_dir, markets_dir=out_dir).toPandas(), all_tables()
+    market_of = {row["customer_id"]: row["experiment"] for row in tables["customer_markets"]}
+    asked = {row["request_id"]: market_of.get(row["customer_id"]) for row in tables["score_requests"]}
+    features = written(spark, out_dir, "market_features").toArrow().to_pylist()
+    models = written(spark, out_dir, "market_models").toArrow().to_pylist()
+    outcomes = {None: "no_market"} | {model["experiment"]: "scored" for model in models}
+    wanted = [(number, outcomes.get(market, "no_model")) for number, market in asked.items()]
+    assert sorted(zip(answers.request_id, answers.outcome)) == sorted(wanted)
+    assert answers.probability.notna().equals(answers.outcome == "scored") and answers.run_id.nunique() > 1
+    linear_scores = f"WITH inputs AS ({DEFINITIONS['request_inputs']}) FROM ({DEFINITIONS['linear_scores']})"
+    for model in models:
+        own_features = [row for row in features if row["experiment"] == model["experiment"]]
+        alone = make_dir(score_requests=tables["score_requests"], saved_features=own_features, saved_models=[model])
+        expected = query(linear_scores, alone).to_pandas().set_index("row_key").probability
+        own = answers[answers.experiment == model["experiment"]]
+        assert (own.run_id == model["run_id"]).all()
+        np.testing.assert_allclose(own.probability, expected.loc[own.request_id], atol=1e-9)
 
 
 def test_a_request_reports_the_first_link_that_is_missing(spark, make_dir):
