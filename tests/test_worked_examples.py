@@ -1,10 +1,24 @@
 """Reports on inputs small enough to work out by hand, and laws that tie reports to one another."""
 
+import math
+
 import numpy as np
 import pytest
 
-from staycast.plans import evaluation, explanation, exploration, importance, preparation, scoring, tracking
-from tests.odd_tables import account, metric, run
+from staycast.plans import (
+    balancing,
+    evaluation,
+    explanation,
+    exploration,
+    importance,
+    ingestion,
+    preparation,
+    requests,
+    scoring,
+    tracking,
+)
+from staycast.schema import ACCOUNT_COLUMNS, ADD_ONS
+from tests.odd_tables import account, csv_line, metric, request, run
 from tests.support import matrix_of
 
 
@@ -96,3 +110,115 @@ def test_segments_call_lists_and_reasons_follow_from_the_scores(spark, tiny_dir)
     assert set(reasons.customer_id) == set(staying.customer_id[staying.probability >= 0.7])
     for customer, own in reasons.groupby("customer_id"):
         assert dict(zip(own.source_column, own.phi)) == pytest.approx(phi[customer].nlargest(3).to_dict())
+
+
+@pytest.fixture
+def four_accounts(make_dir):
+    """One leaver among four accounts, with a missing charge, a blank total and a null partner."""
+    names = ("customer_id", "churn", "tenure", "monthly_charges", "total_charges", "partner")
+    cells = [
+        ("a", "Yes", 0, 10.0, "1", "Yes"),
+        ("b", "No", 2, 20.0, "2", "Yes"),
+        ("c", "No", 4, 60.0, "10", "No"),
+        ("d", None, 60, math.nan, " ", None),
+    ]
+    return make_dir(accounts=[account(senior_citizen=0, **dict(zip(names, row))) for row in cells])
+
+
+@pytest.fixture
+def tenure_model():
+    """The saved tables of one model. Its odds of leaving are 4 at tenure 0, and fall to a third with every month."""
+    feature = {"feature": "tenure", "feature_no": 0, "source_column": "tenure", "category": ""}
+    model = {"model_name": "Logistic_Regression", "model_family": "linear", "intercept": math.log(4)}
+    return {
+        "saved_features": [feature | {"center": 0.0, "spread": 1.0, "fill_value": 2.0}],
+        "saved_models": [model | {"weights": [{"feature": "tenure", "weight": -math.log(3)}]}],
+        "saved_trees": [],
+    }
+
+
+def test_fold_metrics_pooled_auc_and_tier_outcomes(spark, ten_scores):
+    by_fold = rows(evaluation.fold_metrics(spark, ten_scores), "fold", "accuracy", "precision", "recall", "f1", "auc")
+    assert by_fold == [(0, 0.8, 2 / 3, 1, 0.8, 1), (1, 0.6, 0.5, 0.5, 0.5, 0.5)]
+    pairs_won = 6 + 5.5 + 4.5 + 2.5
+    assert rows(evaluation.roc_auc(spark, ten_scores), "n_churned", "n_stayed", "auc") == [(4, 6, pairs_won / 24)]
+    tiers = evaluation.risk_tier_outcomes(spark, ten_scores)
+    assert rows(tiers, "risk_tier", "n_customers", "churn_rate", "mean_probability", "share_of_churners") == [
+        ("HIGH RISK", 3, 2 / 3, 2.5 / 3, 0.5),
+        ("LOW RISK", 5, 0.2, 0.18, 0.25),
+        ("MEDIUM RISK", 2, 0.5, 0.6, 0.25),
+    ]
+
+
+def test_profiles_and_value_counts(spark, four_accounts):
+    profile = exploration.column_profile(spark, four_accounts).where("n_missing + n_blank > 0")
+    gaps = [("churn", 3, 1, 0), ("monthly_charges", 3, 1, 0), ("partner", 3, 1, 0), ("total_charges", 4, 0, 1)]
+    assert rows(profile, "column_name", "n_present", "n_missing", "n_blank") == gaps
+    counts = exploration.category_value_counts(spark, four_accounts).where("column_name = 'partner'")
+    assert rows(counts, "frequency_rank", "cell_value", "pct") == [(1, "Yes", 200 / 3), (2, "No", 100 / 3)]
+    rates = exploration.churn_rate_by_category(spark, four_accounts).where("source_column = 'partner'")
+    assert rows(rates, "category", "churn_rate", "lift") == [("No", 0, 0), ("Yes", 0.5, 2), ("nan", 0, 0)]
+
+
+def test_medians_histogram_and_correlation(spark, four_accounts):
+    medians = rows(exploration.column_medians(spark, four_accounts), "column_name", "n_skipped", "median")
+    assert medians == [("monthly_charges", 1, 20), ("tenure", 0, 3), ("total_charges", 1, 2)]
+    bins = exploration.tenure_histogram(spark, four_accounts).where("n_accounts > 0")
+    assert rows(bins, "label", "bin_no", "bin_low") == [(0, 1, 2), (0, 2, 4), (0, 29, 58), (1, 0, 0)]
+    pairs = exploration.numeric_correlation(spark, four_accounts).where("column_a = 'tenure'")
+    expected = [("monthly_charges", 3, 100 / (8 * 1400) ** 0.5), ("senior_citizen", 4, None), ("tenure", 4, 1)]
+    assert rows(pairs, "column_b", "n_pairs", "correlation") == expected
+
+
+def test_weights_and_feature_means_by_label(spark, four_accounts):
+    weights = rows(balancing.class_weights(spark, four_accounts), "customer_id", "balanced_weight", "positive_weight")
+    assert weights == [("a", 2, 3), *[(name, 2 / 3, 1) for name in "bcd"]]
+    profile = preparation.feature_store_profile(spark, four_accounts).where("feature = 'partner_Yes'")
+    assert rows(profile, "mean_stayed", "mean_churned", "label_correlation") == [(1 / 3, 1, 3**-0.5)]
+
+
+def test_each_line_is_counted_under_its_first_fault(spark, make_dir):
+    good, wordy = csv_line(account("a")), csv_line(account("b", tenure="ten"))
+    nameless = csv_line(account(None, tenure="ten"))
+    texts = [",".join(ACCOUNT_COLUMNS), good, None, " ", 'a"b', "a,b", nameless, wordy, good]
+    lines = [{"line_id": number, "file_name": "f.csv", "raw_line": line} for number, line in enumerate(texts)]
+    audit = ingestion.csv_line_audit(spark, make_dir(account_lines=lines))
+    kinds = ("header", "valid", "blank", "bad_quotes", "field_count", "no_id", "bad_number")
+    expected = zip((0, 1, 2, 4, 5, 6, 7), kinds, (1, 2, 2, 1, 1, 1, 1))
+    assert rows(audit, "first_line_id", "line_kind", "n_lines") == list(expected)
+
+
+def test_the_radar_keeps_an_axis_that_was_never_logged(spark, make_dir):
+    logged = [metric("r", 0.8), metric("r", 0.1, "cv_f1_mean"), metric("r", 0.6, "cv_f1_mean", minute=1)]
+    radar = tracking.metrics_radar(spark, make_dir(training_runs=[run("r", "north", 1, "m")], run_metrics=logged))
+    axes = [(1, "AUC", 0.8), (2, "F1", 0.6), (3, "Accuracy", None), (4, "Precision", None), (5, "Recall", None)]
+    assert rows(radar, "axis_no", "axis_name", "metric_value") == axes
+
+
+def test_bands_and_quality_of_a_model_of_tenure_alone(spark, make_dir, tenure_model):
+    """The probabilities are 4/5, 4/7, 4/13 and 4/31."""
+    accounts = [account(str(n), tenure=n, churn=churn) for n, churn in enumerate(("Yes", "No", "Yes", "No"))]
+    folder = make_dir(accounts=accounts, **tenure_model)
+    bands = rows(scoring.risk_band_counts(spark, folder), "risk_tier", "pct_accounts", "n_above_half")
+    assert bands == [("HIGH RISK", 25, 1), ("LOW RISK", 50, 0), ("MEDIUM RISK", 25, 1)]
+    quality = rows(evaluation.evaluate_saved_models(spark, folder), "tn", "fp", "fn", "tp", "f1", "auc")
+    assert quality == [(1, 1, 1, 1, 0.5, 0.75)]
+
+
+def test_requests_are_answered_once_with_their_display_texts(spark, make_dir, tenure_model):
+    asked = [request(1, "a", 0, tenure=1), request(1, "a", 0, tenure=1), request(2, None, 0, tenure=None)]
+    folder = make_dir(score_requests=[*asked, request(3, "a", 0, model_choice="Unknown")], **tenure_model)
+    answers = requests.score_requests_batch(spark, folder)
+    expected = [(1, "MEDIUM RISK", "57.1%", "42.9%"), (2, "LOW RISK", "30.8%", "69.2%"), (3, None, None, None)]
+    assert rows(answers, "request_id", "risk_tier", "probability_text", "retention_text") == expected
+
+
+def test_the_inputs_and_unseen_categories_of_requests(spark, make_dir):
+    cells = dict.fromkeys(ADD_ONS, "Yes") | {"tech_support": "yes", "contract": "Weekly"}
+    estimated = request(1, "a", 0, tenure=3, monthly_charges=65.0, senior_citizen="Yes", **cells)
+    stated = request(2, "b", 0, tenure=24, monthly_charges=65.5, total_charges=100.0, **cells)
+    folder = make_dir(score_requests=[estimated, estimated, stated], accounts=[account("a", contract="Weekly")])
+    columns = ("request_id", "senior_citizen", "total_charges", "revenue_per_month", "high_value", "num_services")
+    assert rows(requests.serving_features(spark, folder), *columns) == [(1, 1, 195, 48.75, 0, 5), (2, 0, 100, 4, 1, 5)]
+    unseen = rows(requests.unseen_categories(spark, folder), "source_column", "category", "n_accounts", "n_requests")
+    assert unseen == [("contract", "Weekly", 1, 2), ("tech_support", "yes", 0, 2)]
