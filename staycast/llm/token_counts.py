@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from staycast.llm.encoder import Encoder
 from staycast.llm.frames import digest, text_function, union_all
 from staycast.operators.frames import aggregate, derive, over, project
+from staycast.operators.joins import salted_lookup
 from staycast.runtime import materialize, ship_package
 
 WIDENING = 8
@@ -87,42 +88,45 @@ def _splice(texts: DataFrame, encoder: Encoder, step: int, overlap: int) -> Data
     return aggregate(
         seams,
         ["text_digest"],
-        spliced_tokens="sum(if(next_head IS NULL, n_tokens, tail[joint] - next_head[joint]))",
+        n_tokens="sum(if(next_head IS NULL, n_tokens, tail[joint] - next_head[joint]))",
         aligned="every(next_head IS NULL OR joint IS NOT NULL)",
         n_chunks="count(*)",
         overlap_chars=f"if(count(*) > 1, {overlap}L, 0)",
     )
 
 
+def _aligned_counts(texts: DataFrame, encoder: Encoder, chunk_chars: int, overlap: int) -> DataFrame:
+    """One count for each different text, from the first overlap at which all its seams aligned."""
+    pending, attempts = texts, []
+    while True:
+        attempts.append(materialize(_splice(pending, encoder, max(chunk_chars, 2 * overlap), overlap)))
+        failed = attempts[-1].where("NOT aligned")
+        if failed.isEmpty():
+            return union_all(attempts).where("aligned")
+        pending, overlap = texts.join(failed, "text_digest", "semi"), overlap * WIDENING
+
+
 def count_tokens(
     documents: DataFrame, encoder: Encoder, chunk_chars: int = 16_384, overlap_chars: int = 256
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``n_chunks`` and ``overlap_chars``.
 
     The count is the one that the tokenizer gives for the whole text, special strings in it being single tokens.
-    A text of up to ``chunk_chars`` is one chunk, with overlap 0; a longer one reports the overlap at which it aligned,
-    and its copies are encoded once. A null text counts as empty. Ids, null or repeated, are only handed on.
+    A text of up to ``chunk_chars`` is one chunk, with overlap 0, and meets no shuffle; a longer one reports the overlap
+    at which it aligned, and its copies are encoded once. A null text counts as empty. Ids, null or repeated, are only
+    handed on. Other columns are ignored, and an empty table gives no rows.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character.")
-    texts = project(documents, "doc_id", text="coalesce(text, '')", text_digest=digest("text"))
-    is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-    pending = long_texts = project(texts.where(is_long), "text_digest", text="make_valid_utf8(text)")
-    attempts, overlap = [], overlap_chars
-    while True:
-        attempts.append(materialize(_splice(pending, encoder, max(chunk_chars, 2 * overlap), overlap)))
-        failed = attempts[-1].where("NOT aligned")
-        if failed.isEmpty():
-            break
-        pending, overlap = long_texts.join(failed, "text_digest", "semi"), overlap * WIDENING
+    is_long = f"octet_length(text) > {chunk_chars} AND length(text) > {chunk_chars}"
+    long_digest = f"if({is_long}, {digest('text')}, NULL)"
+    texts = project(documents, "doc_id", text="coalesce(text, '')", text_digest=long_digest)
+    long_texts = project(texts.where(is_long), "text_digest", text="make_valid_utf8(text)")
+    spliced = _aligned_counts(long_texts, encoder, chunk_chars, overlap_chars)
     count = text_function(documents.sparkSession, encoder.count, "bigint")
-    sizes = [F.octet_length("text").cast("bigint").alias("n_bytes"), count(F.when(~is_long, texts.text)).alias("whole")]
-    spliced = union_all(attempts).where("aligned")
-    return project(
-        texts.select("doc_id", "text_digest", *sizes).join(spliced, "text_digest", "left"),
-        "doc_id",
-        "n_bytes",
-        n_tokens="coalesce(spliced_tokens, whole)",
-        n_chunks="coalesce(n_chunks, 1)",
-        overlap_chars="coalesce(overlap_chars, 0)",
-    )
+    sizes = texts.withColumn("whole", count(F.expr(f"if({is_long}, NULL, text)")))
+    sizes = materialize(project(sizes, "doc_id", "text_digest", "whole", n_bytes="bigint(octet_length(text))"))
+    short = derive(sizes.where("text_digest IS NULL"), n_tokens="whole", n_chunks="1L", overlap_chars="0L")
+    long = salted_lookup(sizes.where("text_digest IS NOT NULL"), spliced, "text_digest", "doc_id")
+    columns = ["doc_id", "n_bytes", "n_tokens", "n_chunks", "overlap_chars"]
+    return short.select(columns).union(long.select(columns))

@@ -73,6 +73,14 @@ def test_an_overlap_is_widened_until_it_holds_a_boundary(spark, encoder):
     assert (found.n_tokens, found.overlap_chars) == (len(library_ids(encoder, [text])[0]), 800) and found.n_chunks > 5
 
 
+def test_every_copy_of_a_long_or_short_text_gets_its_count(spark, encoder, as_if_large):
+    texts = [prose(1, 200), prose(2, 5), None]
+    counts = [len(ids) for ids in library_ids(encoder, texts)]
+    copies = documents(spark, [(number, texts[number % 3]) for number in range(300)])
+    found = rows_of(count_tokens(copies, encoder, chunk_chars=200, overlap_chars=100), "doc_id", "n_tokens")
+    assert found == [(number, counts[number % 3]) for number in range(300)]
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), Encoder.load(jobs.COUNTING_VOCABULARY)).isEmpty()
 
