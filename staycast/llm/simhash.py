@@ -15,6 +15,7 @@ from staycast.llm.frames import digest, join_verdicts, text_function, with_group
 from staycast.llm.hamming import hamming_links
 from staycast.llm.text import Words, byte_table
 from staycast.operators.frames import aggregate, derive
+from staycast.operators.joins import salted_lookup
 from staycast.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -48,13 +49,21 @@ def fingerprints_of(shingle_words: int, texts: pa.Array) -> np.ndarray:
     return np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, *carried: str) -> DataFrame:
-    """``doc_id``, ``fingerprint``, the carried expressions and ``root``, a fingerprint that stands for the group."""
+def _fingerprinted(documents: DataFrame, shingle_words: int, *carried: str) -> DataFrame:
+    """A stored table of ``doc_id``, ``fingerprint`` and the carried expressions."""
     fingerprint = text_function(documents.sparkSession, partial(fingerprints_of, shingle_words), "bigint")
-    prints = materialize(documents.select("doc_id", fingerprint("text").alias("fingerprint"), *map(F.expr, carried)))
-    links = hamming_links(materialize(prints.select("fingerprint").distinct()), max_distance)
+    return materialize(documents.select("doc_id", fingerprint("text").alias("fingerprint"), *map(F.expr, carried)))
+
+
+def _grouped(prints: DataFrame, max_distance: int, **totals: str) -> DataFrame:
+    """Each different ``fingerprint`` with its rows' totals and ``root``, a fingerprint that stands for its group.
+
+    Copies are merged first, so however many there are, they make one entry of the index and one row of the join.
+    """
+    different = materialize(aggregate(prints, ["fingerprint"], **totals))
+    links = hamming_links(different.select("fingerprint"), max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    return derive(prints.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")
+    return derive(different.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")
 
 
 def simhash_groups(
@@ -67,9 +76,10 @@ def simhash_groups(
     fingerprint 0, linked like any other. Fingerprints within ``max_distance`` bits are linked, and the component id is
     the smallest id reachable; null ids take part, but name a component only if it has no other.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    named = with_group_totals(grouped, "root", "doc_id", component_id="min(doc_id)")
-    return named.select("doc_id", "fingerprint", "component_id")
+    prints = _fingerprinted(documents, shingle_words)
+    grouped = _grouped(prints, max_distance, first_id="min(doc_id)")
+    names = with_group_totals(grouped, "root", "fingerprint", component_id="min(first_id)")
+    return salted_lookup(prints, names, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -79,10 +89,11 @@ def drop_near_duplicates(
 
     Null ids come last. Among rows with one id the text's digest decides, and of rows equal in both any one stays.
     """
-    grouped = _grouped(documents, shingle_words, max_distance, f"{digest('text')} AS text_digest")
-    rows = aggregate(grouped, ["root", "doc_id", "text_digest"], repeated="count(*) > 1")
-    kept = aggregate(rows, ["root"], kept="min(struct(doc_id IS NULL AS nameless, doc_id, text_digest, repeated))")
-    kept = materialize(kept.select("kept.*"))
+    prints = _fingerprinted(documents, shingle_words, f"{digest('text')} AS text_digest")
+    rows = aggregate(prints, ["fingerprint", "doc_id", "text_digest"], repeated="count(*) > 1")
+    first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_digest, repeated))"
+    grouped = _grouped(rows, max_distance, kept=first)
+    kept = materialize(aggregate(grouped, ["root"], kept="min(kept)").select("kept.*"))
     once, repeated = join_verdicts(documents, kept.where("NOT repeated"), "semi"), kept.where("repeated")
     if repeated.isEmpty():
         return once
