@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import in_blocks, offsets_of, owners
-from staycast.llm.frames import text_function
+from staycast.llm.frames import digest, join_verdicts, text_function, union_all
 from staycast.llm.latent import (
     EMBEDDED_WORDS,
     PASSAGE_WORDS,
@@ -32,13 +32,14 @@ from staycast.llm.latent import (
     without_repeats,
 )
 from staycast.llm.text import Words
-from staycast.operators.frames import derive, project
+from staycast.operators.frames import aggregate, derive, project
 from staycast.operators.ordered import running_totals
 from staycast.runtime import materialize
 
 # A benchmark passage fits one machine word, a bit per word.
 SOUGHT_WORDS = 64
 
+_DOCUMENT_KEY = f"struct(doc_id, {digest('text')} AS text_digest)"
 _CLOSING_WORDS = 4
 _ANSWER_REACH = 128
 _COSINES_AT_ONCE = 1 << 20
@@ -52,7 +53,8 @@ _LEAKS = """array<struct<
 class LeakRules:
     """Items of fewer than ``min_item_words`` words are no evidence of a leak, and are not sought.
 
-    The benchmark is sought in lots of about ``lot_bytes`` of text, which bounds what is collected and broadcast.
+    The benchmark is sought in lots of about ``lot_bytes`` of text, one after another, which bounds what is collected,
+    broadcast and held by a task.
     """
 
     rank: int = 192
@@ -207,19 +209,33 @@ class LeakFinder:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
+def _lots(benchmark: DataFrame, rules: LeakRules) -> list[DataFrame]:
+    """The different items, in at least one lot."""
     answer = "coalesce(string(answer), '')" if "answer" in benchmark.columns else "''"
     items = project(benchmark.where("text IS NOT NULL"), "text", item_id="bigint(item_id)", answer=answer).distinct()
     items = running_totals(items, [], ["item_id", "text", "answer"], {"size": "octet_length(text || answer) + 1"})
     items = materialize(derive(items, lot=f"size DIV {rules.lot_bytes}"))
-    found = [F.array().cast(_LEAKS)]
-    for (lot,) in sorted(items.select("lot").distinct().collect()):
-        sought = items.where(f"lot = {lot}").toArrow().sort_by("size")
+    return [items.where(f"lot = {lot}") for (lot,) in sorted(items.select("lot").distinct().collect())] or [items]
+
+
+def _leaks(documents: DataFrame, lot: DataFrame, rules: LeakRules) -> Column:
+    """The column ``leaks``: what each document has of one lot."""
+    sought = lot.toArrow().sort_by("size")
+    if len(sought):
         sought = sought.filter(Words.folded(sought["text"].to_pylist()).counts >= max(rules.min_item_words, 1))
-        if len(sought):
-            finder = LeakFinder.fit(documents, sought, rules)
-            found.append(text_function(documents.sparkSession, finder.find, _LEAKS)("text"))
-    return F.concat(*found)
+    if not len(sought):
+        return F.array().cast(_LEAKS).alias("leaks")
+    finder = LeakFinder.fit(documents, sought, rules)
+    return text_function(documents.sparkSession, finder.find, _LEAKS)("text").alias("leaks")
+
+
+def _stored_leaks(documents: DataFrame, lots: list[DataFrame], rules: LeakRules) -> DataFrame:
+    """The ``key`` of each document that leaks some of these lots, and its ``stored`` leaks, from one job per lot."""
+    hits = []
+    for number, lot in enumerate(lots):
+        found = documents.select("doc_id", "text", _leaks(documents, lot, rules)).where("size(leaks) > 0")
+        hits.append(materialize(project(found, "leaks", key=_DOCUMENT_KEY, lot=str(number))))
+    return aggregate(union_all(hits), ["key"], stored="flatten(sort_array(collect_set(struct(lot, leaks))).leaks)")
 
 
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -230,11 +246,20 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
     passage, and of several matches of an item the closest is given, the first on a tie. Null and empty texts are
     clean, and so is everything if the benchmark is empty. Repeated items count once, and null ids are only handed on.
     """
-    found = documents.select("doc_id", _leaks(documents, benchmark, rules).alias("leaks"))
+    *earlier, last = _lots(benchmark, rules)
+    found = documents.select("doc_id", "text", _leaks(documents, last, rules))
+    if earlier:
+        found = derive(found, key=_DOCUMENT_KEY).join(_stored_leaks(documents, earlier, rules), "key", "left")
+        found = derive(found, leaks="concat(coalesce(stored, array()), leaks)")
     item_ids = "array_sort(array_distinct(leaks.item_id))"
     return project(found, "doc_id", contaminated="size(leaks) > 0", item_ids=item_ids, leaks="leaks")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that ``find_benchmark_leaks`` finds clean, with all their columns. The texts are never shuffled."""
-    return documents.where(F.size(_leaks(documents, benchmark, rules)) == 0)
+    """The rows that ``find_benchmark_leaks`` finds clean, with all their columns.
+
+    The texts are shuffled once if the benchmark has several lots, and otherwise never.
+    """
+    *earlier, last = _lots(benchmark, rules)
+    clean = documents.where(F.size(_leaks(documents, last, rules)) == 0)
+    return join_verdicts(clean, _stored_leaks(documents, earlier, rules).select("key.*"), "anti") if earlier else clean

@@ -1,6 +1,8 @@
 import difflib
 import random
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import numpy as np
 import pytest
@@ -91,6 +93,20 @@ def test_answers_partial_copies_lots_and_odd_rows(spark):
     assert_columns_untouched(kept)
 
 
+def test_a_benchmark_of_several_lots_is_sought_one_lot_at_a_time(spark):
+    items = [(number, prose(700 + number, 30, vocabulary=10**6), None) for number in range(3)]
+    first, second, third = (text for _, text, _ in items)
+    rows = [(1, f"{third} {prose(1, 90)} {first}"), (2, second), (2, second), (2, prose(2, 50))]
+    rows += [(None, first), (3, None)]
+    rules = LeakRules(lot_bytes=100)
+    found = find_benchmark_leaks(documents(spark, rows, clashing=True), benchmark(spark, items), rules)
+    wanted = [(1, [0, 2], 2), (2, [1], 1), (2, [1], 1), (2, [], 0), (None, [0], 1), (3, [], 0)]
+    assert rows_of(found.selectExpr("*", "size(leaks) AS n"), "doc_id", "item_ids", "n") == in_order(wanted)
+    with redirect_stdout(StringIO()) as plan:
+        found.explain()
+    assert plan.getvalue().count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 20), None)])).isEmpty()
     found = find_benchmark_leaks(documents(spark, [(1, "words")]), benchmark(spark, []))
