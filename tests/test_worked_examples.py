@@ -222,3 +222,12 @@ def test_the_inputs_and_unseen_categories_of_requests(spark, make_dir):
     assert rows(requests.serving_features(spark, folder), *columns) == [(1, 1, 195, 48.75, 0, 5), (2, 0, 100, 4, 1, 5)]
     unseen = rows(requests.unseen_categories(spark, folder), "source_column", "category", "n_accounts", "n_requests")
     assert unseen == [("contract", "Weekly", 1, 2), ("tech_support", "yes", 0, 2)]
+
+
+def test_churn_is_counted_as_stored_and_crossed_with_contracts_as_a_label(spark, make_dir):
+    cells = [("A", "Yes"), ("A", " YES "), ("A", "No"), ("A", "Yes"), ("a", None), (None, "No")]
+    folder = make_dir(accounts=[account(str(n), contract=kind, churn=churn) for n, (kind, churn) in enumerate(cells)])
+    stored = rows(exploration.churn_value_counts(spark, folder), "cell_value", "pct", "frequency_rank")
+    assert stored == [(" YES ", 20, 3), ("No", 40, 1), ("Yes", 40, 2)]
+    crossed = exploration.contract_churn_crosstab(spark, folder)
+    assert rows(crossed, "contract", "n_accounts", "pct_stayed", "pct_churned") == [("A", 4, 25, 75), ("a", 1, 100, 0)]
