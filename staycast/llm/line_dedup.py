@@ -2,6 +2,9 @@
 
 Lines end at a line feed and are compared without surrounding spaces, tabs and carriage returns. Blank lines neither
 count nor interrupt a run. The corpus is ordered by ``doc_id``, null last, and then by line.
+
+A short line may recur by chance, so its count decides: it is boilerplate if it occurs far more often than chance would
+bring a line of its length in a corpus of this size.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,12 @@ from staycast.runtime import materialize
 MIN_LINES = 1
 MIN_CHARS = 20
 
+# Boilerplate has at least so many copies, and at least this share of all lines times the factor for each character.
+# Chance repeats grow with the corpus and get rarer with length, so no fixed count would tell the two apart.
+BOILERPLATE_COPIES = 10
+BOILERPLATE_SHARE = 0.01
+BOILERPLATE_FACTOR = 2 / 3
+
 _DOCUMENT = ["doc_id", "text_digest"]
 _TRIMMED_LINES = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
 
@@ -40,10 +49,12 @@ def _positioned_lines(documents: DataFrame) -> DataFrame:
 
 def _stretches(lines: DataFrame) -> DataFrame:
     """The unbroken stretches of lines that occur more than once. No repeated run reaches beyond one of them."""
+    above_chance = f"{lines.count() * BOILERPLATE_SHARE} * pow({BOILERPLATE_FACTOR}, chars)"
     lines = with_group_totals(lines, "line_digest", "position", "n > 1", line_id="min(position)", n="count(*)")
+    lines = derive(lines, boilerplate=f"n >= greatest({BOILERPLATE_COPIES}, {above_chance})")
     so_far = over(_DOCUMENT, ["position"], "ROWS UNBOUNDED PRECEDING")
     repeated = derive(lines, stretch=f"position - count(*) {so_far}", chars_so_far=f"sum(chars) {so_far}")
-    members = "sort_array(collect_list(struct(line_no, line_id, chars, chars_so_far)))"
+    members = "sort_array(collect_list(struct(line_no, line_id, chars, chars_so_far, boilerplate)))"
     return aggregate(repeated, [*_DOCUMENT, "stretch"], start="min(position)", chars="sum(chars)", lines=members)
 
 
@@ -51,22 +62,27 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_cha
     """The maximal runs of lines that also begin earlier in the corpus, in the same document or another.
 
     Returns ``doc_id``, ``text_digest``, ``first_line`` and ``last_line`` (from 0), ``n_lines`` and ``n_chars``, for
-    runs of at least ``min_lines`` lines and ``min_chars`` characters. A short line that recurs by chance is thus kept,
-    unless it is part of a longer copy. Runs may overlap. Rows equal in id and text are one document.
+    runs of at least ``min_lines`` lines that have ``min_chars`` characters or a line of boilerplate. A short line that
+    recurs by chance is thus kept, unless it is part of such a copy. Runs may overlap. Rows equal in id and text are
+    one document.
     """
     stretches = _stretches(materialize(_positioned_lines(documents)))
-    stretches = materialize(stretches.where(f"size(lines) >= {min_lines} AND chars >= {min_chars}"))
+    stretches = stretches.where(f"chars >= {min_chars} OR array_contains(lines.boilerplate, true)")
+    stretches = materialize(stretches.where(f"size(lines) >= {min_lines}"))
     runs = later_runs(project(stretches, "start", symbols="lines.line_id"))
     runs = stretches.join(aggregate(runs, ["start"], runs="collect_list(struct(offset, length))"), "start")
     runs = runs.selectExpr(*_DOCUMENT, "lines", "inline(runs)")
+    runs = derive(runs, opening="lines[offset]", closing="lines[offset + length - 1]")
+    runs = derive(runs, chars="closing.chars_so_far - opening.chars_so_far + opening.chars")
+    has_boilerplate = "array_contains(slice(lines, offset + 1, length).boilerplate, true)"
     return project(
-        derive(runs, opening="lines[offset]", closing="lines[offset + length - 1]"),
+        runs.where(f"length >= {min_lines} AND (chars >= {min_chars} OR {has_boilerplate})"),
         *_DOCUMENT,
         first_line="opening.line_no",
         last_line="closing.line_no",
         n_lines="length",
-        n_chars="closing.chars_so_far - opening.chars_so_far + opening.chars",
-    ).where(f"n_lines >= {min_lines} AND n_chars >= {min_chars}")
+        n_chars="chars",
+    )
 
 
 def _with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

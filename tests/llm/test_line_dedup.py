@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 from os.path import commonprefix
 
 from staycast.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -45,9 +46,16 @@ def test_later_runs_equal_a_search_of_all_pairs_across_three_levels_of_blocks(sp
     assert rows_of(found, "start", "offset", "length") == maximal
 
 
+def boilerplate_of(rows) -> set[str]:
+    counts = Counter(line.strip(" \t\r") for _, text in set(rows) for line in (text or "").split("\n"))
+    del counts[""]
+    total = counts.total()
+    return {line for line, n in counts.items() if n >= max(10, total / 100 * (2 / 3) ** len(line))}
+
+
 def without_later_runs(rows, min_lines: int, min_chars: int) -> list[tuple]:
     """Line deduplication by trying every earlier place of every line."""
-    corpus, places, texts = [], {}, {}
+    corpus, places, texts, boilerplate = [], {}, {}, boilerplate_of(rows)
     for doc_id, _, text in in_order({(n, hashlib.md5((text or "").encode()).digest(), text) for n, text in rows}):
         lines, first = (text or "").split("\n"), len(corpus)
         numbers = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -56,7 +64,8 @@ def without_later_runs(rows, min_lines: int, min_chars: int) -> list[tuple]:
         for here in range(first, first + len(numbers)):
             for there in places.setdefault(corpus[here], []):
                 length = next(n for n in range(len(numbers) + 1) if corpus[here + n] != corpus[there + n])
-                if length >= min_lines and sum(map(len, corpus[here : here + length])) >= min_chars:
+                run = corpus[here : here + length]
+                if length >= min_lines and (sum(map(len, run)) >= min_chars or boilerplate.intersection(run)):
                     removed |= set(range(numbers[here - first], numbers[here - first + length - 1] + 1))
             places[corpus[here]].append(here)
         texts[doc_id, text] = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -68,6 +77,8 @@ def test_texts_equal_those_of_a_plain_search(spark):
     stock = ["", " ", "ok", "ok\r", "yes", *(prose(seed, seed) for seed in range(1, 9))]
     rows = [(doc_id, "\n".join(draw.choices(stock, k=draw.randint(1, 25)))) for doc_id in range(100, 160)]
     rows += [*ODD_ROWS, (12, "new\n" + "\n\n".join(ODD_ROWS[-1][1].split("\n")[700:740]) + "\nend")]
+    rare_pairs = [f"{'a' * 14}{chars}\n{'b' * (chars - 16)}" for chars in (28, 29, 30, 31)]
+    rows += enumerate(rare_pairs * 2, 200)
     found = dedup_lines(documents(spark, rows, clashing=True), min_lines=2, min_chars=30)
     assert rows_of(found, "doc_id", "text") == without_later_runs(rows, 2, 30)
     assert rows_of(found.where("doc_id = 12"), "text", "removed_runs") == [("new\nend", [(1, 79)])]
@@ -82,5 +93,17 @@ def test_copies_go_but_first_copies_short_lines_and_empty_texts_stay(spark):
     assert_columns_untouched(kept)
 
 
+def test_frequent_short_headers_and_footers_go_but_chance_repeats_stay(spark):
+    def body(n: int) -> str:
+        lines = [f"line {number} of text {n}" for number in range(60)]
+        by_chance = ["So."] * (n % 8 == 0) + ["Quite rare."] * (n % 30 == 1)
+        return "\n".join(lines[:30] + by_chance + lines[30:])
+
+    frames = ["{}\nRead more", "Ad\n{}", "{}"]
+    rows = [(n, frames[n % 3].format(body(n))) for n in range(90)]
+    wanted = rows[:2] + [(n, body(n)) for n in range(2, 90)]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text") == wanted
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
