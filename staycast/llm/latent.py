@@ -175,7 +175,7 @@ def fit_latent_space(
         in_corpus = over_corpus(partial(_frequencies, vocabulary.size))
         counts = in_corpus + _frequencies(vocabulary.size, sought)
         idf = np.append(0, np.log((counts[0] + 1) / (counts[1:] + 0.5))).astype(np.float32)
-        width, corpus_weight = rank + _OVERSAMPLING, 1 / max(int(in_corpus[0]), 1)
+        width, corpus_weight = rank + _OVERSAMPLING, len(sought) / max(int(in_corpus[0]), 1)
         product = _sketch(idf, width, _SIGNS_PER_SOUGHT_PASSAGE, sought)
         product += corpus_weight**0.5 * over_corpus(partial(_sketch, idf, width, 1))
         for _ in range(max(power_iterations, 1)):

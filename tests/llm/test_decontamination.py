@@ -68,6 +68,18 @@ def test_the_randomised_svd_captures_what_an_exact_one_does(spark):
     assert np.square(matrix @ axes).sum() > 0.98 * np.linalg.eigvalsh(matrix @ matrix.T)[-10:].sum()
 
 
+def test_many_sought_passages_together_weigh_as_much_as_the_corpus(spark):
+    topics = [" ".join(f"topic{topic}word{n}" for n in range(PASSAGE_WORDS)) for topic in range(4)]
+    items = Words.folded([" ".join(f"item{item}word{n}" for n in range(PASSAGE_WORDS)) for item in range(12)])
+    vocabulary = Vocabulary.of(items)
+    corpus, sought = (vocabulary.terms(words).reshape(-1, PASSAGE_WORDS) for words in (Words.folded(topics), items))
+    texts = [topic.replace(f"{left_out} ", "") for topic in topics for left_out in topic.split()[:10]]
+    space = fit_latent_space(documents(spark, enumerate(texts)), vocabulary, sought, rank=4)
+    # A topic weighs a quarter of the corpus and an item a twelfth, so the four strongest directions are the topics'.
+    strength = np.square(space.coordinates[1:] / space.idf[1:, None]).sum(axis=1)
+    assert strength[np.unique(corpus) - 1].sum() > 0.95 * strength.sum()
+
+
 def test_copies_and_paraphrases_are_found_among_more_items_than_dimensions(spark):
     items = [(number, prose(10_000 + number, 15 + number % 70), None) for number in range(600)]
     planted = [text.upper().replace(" ", ", ") for _, text, _ in items[:100]]
