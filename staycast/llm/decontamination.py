@@ -8,20 +8,24 @@ Overlapping windows of every document are compared by cosine with the benchmark'
 - has ``paraphrase_share`` of it, and the item's answer stands nearby.
 
 A share must also be reached by weight of the passage's different words, so that frequent words alone prove nothing.
+
+A short item is lost in its window's vector, so it is sought by an exact match of all its words instead.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.arrays import in_blocks, offsets_of, owners
+from staycast.llm.arrays import in_blocks, offsets_of, owners, scrambled
 from staycast.llm.frames import digest, join_verdicts, text_function, union_all
 from staycast.llm.latent import (
     EMBEDDED_WORDS,
@@ -44,6 +48,7 @@ _CLOSING_WORDS = 4
 _ANSWER_REACH = 128
 _COSINES_AT_ONCE = 1 << 20
 _CHECKS_AT_ONCE = 1024
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _LEAKS = """array<struct<
     item_id: bigint, word: bigint, cosine: double, subsequence_share: double, longest_run: int, answer_found: boolean
 >>"""
@@ -51,7 +56,10 @@ _LEAKS = """array<struct<
 
 @dataclass(frozen=True)
 class LeakRules:
-    """Items of fewer than ``min_item_words`` words are no evidence of a leak, and are not sought.
+    """An item of fewer than ``min_item_words`` words must be copied whole, with its answer nearby if it has one.
+
+    An item cannot be sought if it has no words, or no answer and fewer than ``min_bare_words``, which ordinary text has
+    by chance. Here each character of a script without spaces is a word. A warning tells the number of such items.
 
     The benchmark is sought in lots of about ``lot_bytes`` of text, one after another, which bounds what is collected,
     broadcast and held by a task.
@@ -64,6 +72,7 @@ class LeakRules:
     paraphrase_share: float = 0.4
     min_item_words: int = 8
     lot_bytes: int = 2 << 20
+    min_bare_words: int = 4
 
 
 class Matcher:
@@ -209,24 +218,104 @@ class LeakFinder:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
+def _fine_words(texts: pa.Array | list[str]) -> Words:
+    """Folded words, with one for each character of the scripts that are written without spaces."""
+    return Words.folded(pc.replace_substring_regex(pa.array(texts, pa.large_string()), _UNSPACED_CHARACTER, r" \0 "))
+
+
+@dataclass(frozen=True)
+class CopyFinder:
+    """The short items of one lot: the hashes of their prefixes by length, and by its last hash each id and answer."""
+
+    prefixes: list[np.ndarray]
+    items: dict[int, list[tuple[int | None, np.ndarray]]]
+
+    @classmethod
+    def of(cls, items: pa.Table) -> "CopyFinder":
+        words, given = (_fine_words(items[name].to_pylist()) for name in ("text", "answer"))
+        hashes, keys, prefixes, by_key = words.hashes(), np.zeros(len(items), np.uint64), [], {}
+        for place in range(words.counts.max()):
+            going = np.flatnonzero(words.counts > place)
+            keys[going] = scrambled(keys[going] + hashes[words.first[going] + place])
+            prefixes.append(np.unique(keys[going]))
+        answers = np.split(given.hashes(), given.first[1:-1])
+        for key, item_id, answer in zip(keys.tolist(), items["item_id"].to_pylist(), answers):
+            by_key.setdefault(key, []).append((item_id, answer))
+        return cls(prefixes, by_key)
+
+    def find(self, texts: pa.Array) -> list[list[dict]]:
+        words = _fine_words(texts)
+        hashes, leaks = words.hashes(), [{} for _ in range(len(texts))]
+        for text, start, stop, key in self._copies(words, hashes):
+            own = hashes[words.first[text] : words.first[text + 1]]
+            for item_id, answer in self.items[key]:
+                if item_id in leaks[text]:
+                    continue
+                reach = _ANSWER_REACH + len(answer)
+                sides = own[max(start - reach, 0) : start], own[stop : stop + reach]
+                if not len(answer) or any(_contains(side, answer) for side in sides):
+                    evidence = {"subsequence_share": 1.0, "longest_run": stop - start, "answer_found": len(answer) > 0}
+                    leaks[text][item_id] = {"item_id": item_id, "word": start, "cosine": 1.0} | evidence
+        return [list(found.values()) for found in leaks]
+
+    def _copies(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, the bounds in it and the key of every copy. A match grows for as long as it is some prefix."""
+        text, start, keys = words.text_of_word, np.arange(len(hashes)), np.zeros_like(hashes)
+        for length, prefixes in enumerate(self.prefixes, 1):
+            keys = scrambled(keys + hashes.take(start + length - 1, mode="clip"))
+            going = np.flatnonzero(pc.is_in(pa.array(keys), pa.array(prefixes)).to_numpy(zero_copy_only=False))
+            going = going[start[going] + length <= words.first[text[going] + 1]]
+            if not len(going):
+                return
+            text, start, keys = text[going], start[going], keys[going]
+            for number, word, key in zip(text.tolist(), (start - words.first[text]).tolist(), keys.tolist()):
+                if key in self.items:
+                    yield number, word, word + length, key
+
+
+def _closest_leaks(finders: list[LeakFinder | CopyFinder], texts: pa.Array) -> list[list[dict]]:
+    """What the finders find in each text, once per item id."""
+    leaks = [{} for _ in range(len(texts))]
+    for finder in finders:
+        for closest, found in zip(leaks, finder.find(texts)):
+            for leak in found:
+                best = closest.get(leak["item_id"], leak)
+                closest[leak["item_id"]] = max(best, leak, key=itemgetter("subsequence_share", "cosine"))
+    return [list(closest.values()) for closest in leaks]
+
+
 def _lots(benchmark: DataFrame, rules: LeakRules) -> list[DataFrame]:
     """The different items, in at least one lot."""
     answer = "coalesce(string(answer), '')" if "answer" in benchmark.columns else "''"
-    items = project(benchmark.where("text IS NOT NULL"), "text", item_id="bigint(item_id)", answer=answer).distinct()
+    items = project(benchmark, text="coalesce(text, '')", item_id="bigint(item_id)", answer=answer).distinct()
     items = running_totals(items, [], ["item_id", "text", "answer"], {"size": "octet_length(text || answer) + 1"})
     items = materialize(derive(items, lot=f"size DIV {rules.lot_bytes}"))
     return [items.where(f"lot = {lot}") for (lot,) in sorted(items.select("lot").distinct().collect())] or [items]
 
 
+def _finders(documents: DataFrame, items: pa.Table, rules: LeakRules) -> list[LeakFinder | CopyFinder]:
+    """A finder for the long items of a lot and one for the short ones, as far as there are any."""
+    texts = items["text"].to_pylist()
+    words, answer_words = _fine_words(texts).counts, Words.folded(items["answer"].to_pylist()).counts
+    long = Words.folded(texts).counts >= max(rules.min_item_words, 1)
+    short = ~long & (words > 0) & ((answer_words > 0) | (words >= rules.min_bare_words))
+    if unsought := items.filter(~long & ~short)["item_id"].to_pylist():
+        warnings.warn(
+            f"{len(unsought)} of {len(items)} benchmark items in a lot cannot be sought: they have no words, or fewer"
+            f" than {rules.min_bare_words} and no answer. Their ids begin with {unsought[:10]}.",
+            stacklevel=2,
+        )
+    finders = [LeakFinder.fit(documents, items.filter(long), rules)] if long.any() else []
+    return [*finders, CopyFinder.of(items.filter(short))] if short.any() else finders
+
+
 def _leaks(documents: DataFrame, lot: DataFrame, rules: LeakRules) -> Column:
     """The column ``leaks``: what each document has of one lot."""
-    sought = lot.toArrow().sort_by("size")
-    if len(sought):
-        sought = sought.filter(Words.folded(sought["text"].to_pylist()).counts >= max(rules.min_item_words, 1))
-    if not len(sought):
+    items = lot.toArrow().sort_by("size")
+    finders = _finders(documents, items, rules) if len(items) else []
+    if not finders:
         return F.array().cast(_LEAKS).alias("leaks")
-    finder = LeakFinder.fit(documents, sought, rules)
-    return text_function(documents.sparkSession, finder.find, _LEAKS)("text").alias("leaks")
+    return text_function(documents.sparkSession, partial(_closest_leaks, finders), _LEAKS)("text").alias("leaks")
 
 
 def _stored_leaks(documents: DataFrame, lots: list[DataFrame], rules: LeakRules) -> DataFrame:
@@ -245,6 +334,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, rules: Leak
     answer. Case and punctuation are ignored. Every window of a text is searched, a long item is sought passage by
     passage, and of several matches of an item the closest is given, the first on a tie. Null and empty texts are
     clean, and so is everything if the benchmark is empty. Repeated items count once, and null ids are only handed on.
+    Short items are matched exactly, as ``LeakRules`` tells, and their copies are given a cosine of 1.
     """
     *earlier, last = _lots(benchmark, rules)
     found = documents.select("doc_id", "text", _leaks(documents, last, rules))

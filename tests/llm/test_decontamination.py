@@ -119,6 +119,32 @@ def test_a_benchmark_of_several_lots_is_sought_one_lot_at_a_time(spark):
     assert plan.getvalue().count("ArrowEvalPython") == 1
 
 
+def test_short_items_are_matched_exactly_and_those_that_cannot_be_sought_are_counted(spark):
+    # The questions and answers are made up for this test.
+    question, chinese = "Which river runs through old Velmora town?", "小明有五个苹果又买了三个，他现在一共有几个苹果"
+    items = [(1, question, "The Oss"), (2, chinese, None), (3, "Name the five moons of Quill", None)]
+    items += [(4, "Red or blue?", "blue"), (5, prose(903, 30, vocabulary=10**6), None)]
+    items += [(6, "Why not?", None), (7, "?!", "x"), (8, None, None)]
+    cases = [
+        (f"{prose(1, 200)} {question.upper()}\nAnswer: the Oss.", [1]),
+        (f"{question} Nobody knows. {prose(2, 200)} The Oss", []),
+        ("Which river runs through old Velmora township? The Oss", []),
+        (f"请回答{chinese}呢", [2]),
+        (f"{items[4][1]}. Name the five moons of Quill", [3, 5]),
+        ("Name the five", []),
+        ("moons of Quill", []),
+        ("Red or blue? Why not?", []),
+        ("Blue is the answer to: red or blue?", [4]),
+        (None, []),
+    ]
+    corpus = documents(spark, enumerate(text for text, _ in cases)).coalesce(1)
+    with pytest.warns(UserWarning, match=r"3 of 8 benchmark items .* \[6, 7, 8\]"):
+        found = find_benchmark_leaks(corpus, benchmark(spark, items))
+        assert rows_of(found, "doc_id", "item_ids") == list(enumerate(ids for _, ids in cases))
+    kept = drop_contaminated(documents(spark, [*ODD_ROWS, (20, cases[0][0])]), benchmark(spark, items[:1]))
+    assert rows_of(kept, "doc_id", "text") == in_order(ODD_ROWS)
+
+
 def test_empty_tables(spark):
     assert find_benchmark_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 20), None)])).isEmpty()
     found = find_benchmark_leaks(documents(spark, [(1, "words")]), benchmark(spark, []))
