@@ -5,9 +5,10 @@ A multinomial logistic regression over the presence of word 1- to 3-grams tells
 calibrated on held-out examples. A prediction counts once a template of that family confirms it.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +95,14 @@ class Templates:
         return cls(list(families), vocabulary, keys, family_of_template, shares / shares.sum(axis=0))
 
     def features(self, paragraphs: pa.Array | Sequence[str]) -> Presence:
-        paragraph, key = _ngram_keys(_words(paragraphs), self.vocabulary)
+        return self.features_of(_words(paragraphs))
+
+    def features_of(self, words: Words) -> Presence:
+        paragraph, key = _ngram_keys(words, self.vocabulary)
         feature = pc.index_in(pa.array(key), pa.array(self.keys)).fill_null(-1).to_numpy()
         cells = np.sort((paragraph << 32 | feature)[feature >= 0])
         cells = cells[np.diff(cells, prepend=-1) > 0]
-        return Presence(cells >> 32, cells & 0xFFFFFFFF, (len(paragraphs), len(self.keys)))
+        return Presence(cells >> 32, cells & 0xFFFFFFFF, (len(words.counts), len(self.keys)))
 
     def unlike(self, paragraphs: Sequence[str], similarity: float) -> list[str]:
         """The paragraphs that come this close to no template."""
@@ -119,15 +123,27 @@ class LicenceModel:
     bias: np.ndarray
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
-        paragraphs = pc.split_pattern(texts, "\n")
-        features = self.templates.features(paragraphs.flatten())
-        suspects = np.flatnonzero(1 - softmax(features @ self.weights + self.bias)[:, -1] >= MIN_PROBABILITY)
-        first = paragraphs.offsets.to_numpy()
+        lines = pc.split_pattern(texts, "\n")
+        words, first = _words(lines.flatten()), lines.offsets.to_numpy()
+        blank = np.flatnonzero(words.counts == 0)
+        cuts = np.unique(np.concatenate([first, blank, blank + 1]))
+        text_of_line, paragraph_of_line = owners(np.diff(first)), owners(np.diff(cuts))
+        found = list(self._classify(words))
+        known = {(paragraph_of_line[line], each["family"]) for line, each in found if each["confirmed"]}
+        for paragraph, each in self._classify(replace(words, first=words.first[cuts])):
+            if each["confirmed"] and (paragraph, each["family"]) not in known:
+                found.append((cuts[paragraph], each))
         findings = [[] for _ in range(len(texts))]
-        for row, text in zip(suspects, np.searchsorted(first, suspects, side="right") - 1):
-            findings[text] += [{"paragraph": row - first[text]} | each for each in self._name(features.row(row))]
+        for line, each in sorted(found, key=itemgetter(0)):
+            findings[text_of_line[line]].append({"paragraph": line - first[text_of_line[line]]} | each)
         return findings
 
+    def _classify(self, words: Words) -> Iterator[tuple[int, dict]]:
+        """Every prediction for some lines or paragraphs, with the number of the one it is for."""
+        features = self.templates.features_of(words)
+        for row in np.flatnonzero(1 - softmax(features @ self.weights + self.bias)[:, -1] >= MIN_PROBABILITY):
+            yield from ((row, each) for each in self._name(features.row(row)))
+
     def _name(self, features: np.ndarray) -> list[dict]:
         """A paragraph may name several licences, so it is classified again without the n-grams of each one found."""
         findings, rest = {}, features
@@ -215,10 +231,11 @@ def fit_licence_model(
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per input row, in one scan: ``doc_id``, ``licence``, ``families`` and ``findings``.
 
-    A paragraph is a line, of any length. ``findings`` has every prediction with its paragraph (from 0), calibrated
-    probability, template similarity and whether that confirms it. ``families`` are the confirmed ones in the order of
-    the model, which by default puts a reservation of rights last; ``licence`` is the first. A null or empty text, and
-    one without a confirmed finding, is ``unknown``.
+    Each line is classified, and so is each paragraph between lines without words, of any length, since a notice may be
+    wrapped. ``findings`` has every prediction for a line, and those that only a whole paragraph confirms. Each has its
+    first line (``paragraph``, from 0), calibrated probability, template similarity and whether that confirms it.
+    ``families`` are the confirmed ones in the order of the model, which by default puts a reservation of rights last;
+    ``licence`` is the first. A null or empty text, and one without a confirmed finding, is ``unknown``.
     """
     scan = text_function(documents.sparkSession, model.scan, _FINDINGS)
     listed = F.lit(model.templates.families).alias("listed")

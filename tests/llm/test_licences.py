@@ -1,5 +1,7 @@
 """The notices in these tests are made up, in wordings that the templates do not have."""
 
+import textwrap
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,6 +52,21 @@ def test_every_template_is_found_inside_a_long_paragraph(model):
             assert confirmed(model, f"{prose(1, 300)}. {template}. {prose(2, 300)}") == {name}, template
 
 
+@pytest.mark.parametrize(("width", "margin"), [(80, ""), (72, " * "), (40, "# ")])
+def test_wrapped_notices_are_found(model, width, margin):
+    for name, family in FAMILIES.items():
+        for notice in family.notices:
+            wrapped = textwrap.fill(notice, width, initial_indent=margin, subsequent_indent=margin)
+            assert confirmed(model, f"{prose(1, 12)}\n{wrapped}\n\n{prose(2, 12)}") == {name}, wrapped
+
+
+def test_a_paragraph_ends_at_a_blank_line_and_with_its_text(model):
+    halves = FAMILIES["BSD"].notices[0].replace("without ", "without\n").splitlines()
+    texts = ["Title\n\n" + "\r\n".join(halves), "\n \n".join(halves), *halves]
+    found = [[each["paragraph"] for each in own if each["confirmed"]] for own in model.scan(pa.array(texts))]
+    assert found == [[2], [], [], []]
+
+
 def test_calibration_corrects_overconfidence_and_a_rare_unknown_class():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, (20_000, 3))
