@@ -83,6 +83,13 @@ class Problem:
         by_column = [np.bincount(column, terms, size) for terms in (value * slope[row], value**2 * bend[row])]
         return np.rint(np.concatenate([loss, *by_column, (block.T @ block)[:-1, :-1].ravel()]) / _SUM_UNIT) * _SUM_UNIT
 
+    def solved_on(self, batches: Sequence[pa.RecordBatch]) -> LinearModel:
+        """Take all steps in one task, for a fit whose rows are few enough to be held there."""
+        problem = self
+        while not problem.solved:
+            problem = problem.advanced(sum(map(problem.sums, batches)))
+        return problem.model
+
     def advanced(self, sums: np.ndarray) -> Self:
         """The problem after one step, given the ``sums`` of all rows. A step that went too far is halved."""
         settings: Logistic = self.fit.learner

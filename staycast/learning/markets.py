@@ -5,18 +5,24 @@ are numbered across all markets; a market's own features are the ones that its a
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from staycast.functions.scalars import text
 from staycast.learning.examples import ROWS_PER_PARTITION, class_weights
 from staycast.learning.fitting import SYNTHETIC_PART_OF_ALL, on_all_accounts, without_fold
 from staycast.learning.logistic import Problem, solve
 from staycast.learning.settings import Logistic
+from staycast.models.classifiers import LinearModel
 from staycast.models.feature_index import Indicators, sparse_cells
 from staycast.models.preprocessor import MAX_MODEL_PARAMETERS
 from staycast.operators.frames import aggregate, derive, over, project, stack
@@ -25,13 +31,16 @@ from staycast.operators.ordered import row_numbers
 from staycast.operators.oversampling import LabelCounts, interpolate
 from staycast.operators.quantiles import grouped_medians
 from staycast.operators.sampling import FOLDS, random_bits
-from staycast.runtime import SEED, concurrently, materialize, shuffle_partitions
+from staycast.runtime import SEED, concurrently, materialize, ship_package, shuffle_partitions
 from staycast.schema import NUMERIC_INPUTS
 from staycast.sources.tables import collect_bounded, local_table
 
 # The ``fold`` of the model that holds out none.
 REFIT = -1
 
+_FITTED = "market_no int, fold int, intercept double, feature_nos array<int>, weights array<double>"
+_ROWS_PER_BATCH = 10_000
+
 
 def _scaling(name: str) -> str:
     """The aggregate of an input's center and spread. They scale a constant or absent input to exactly zero."""
@@ -86,31 +95,26 @@ class MarketFeatures:
         return derive(self.features, feature_no=f"row_number() {over(['market_no'], ['feature_no'])} - 1")
 
     def fit_models(self, learner: Logistic, seed: int = SEED) -> DataFrame:
-        """Per market, a model without each ``fold`` and an oversampled refit: ``intercept`` and ``weights``."""
-        spark = self.rows.sparkSession
-        used = collect_bounded(self.features.select("market_no", "feature_no"), MAX_MODEL_PARAMETERS, "weights")
-        used = used.group_by("market_no").aggregate([("feature_no", "list")]).to_pydict()
-        feature_nos = {market: np.sort(own) for market, own in zip(used["market_no"], used["feature_no_list"])}
-        counts = defaultdict(lambda: np.zeros((FOLDS, 2), np.int64))
-        sizes = aggregate(self.rows, ["market_no", "fold", "label"], size="count(*)")
-        for market, fold, label, size in sizes.collect():
-            counts[market][fold, label] = size
-        problems = {market: _problems(learner, own, feature_nos[market]) for market, own in counts.items()}
-        totals = {market: LabelCounts(*own.sum(axis=0).tolist()) for market, own in counts.items()}
-        fitted = [
-            (market, fold, model.intercept, list(zip(feature_nos[market].tolist(), model.weights.tolist())))
-            for market, models in solve(self._examples(totals, seed), problems).items()
-            for fold, model in zip((*range(FOLDS), REFIT), models)
-        ]
-        return local_table(spark, fitted, "market_no int, fold int, intercept double, weights map<int, double>")
+        """Per market, a model without each ``fold`` and an oversampled refit: ``intercept`` and ``weights``.
+
+        A market that fits one partition is solved by the task that holds it, and its models go straight to storage.
+        Only the larger ones, of which there are few, are solved scan by scan.
+        """
+        sizes = aggregate(self.rows, ["market_no"], stayed="count_if(label = 0)", churned="count_if(label = 1)")
+        counts = {market: LabelCounts(*labels) for market, *labels in zip(*sizes.toArrow().to_pydict().values())}
+        examples = self._examples(counts, seed)
+        fitted = _fit_small_markets(examples.where("slices = 1"), learner, _tasks(examples, counts))
+        if large := {market: own for market, own in counts.items() if _slices(own) > 1}:
+            rows = examples.where("slices > 1")
+            fitted = fitted.union(self._fit_large_markets(rows, learner, _tasks(examples, large)))
+        weights = "map_from_arrays(feature_nos, weights)"
+        return materialize(project(fitted, "market_no", "fold", "intercept", weights=weights))
 
     def _examples(self, counts: dict[int, LabelCounts], seed: int) -> DataFrame:
-        """The accounts and their synthetic rows, stored market by market in slices of bounded size."""
-        markets = [
-            (market, own.minority_label if own.shortfall else -1, (own.stayed + own.churned) // ROWS_PER_PARTITION + 1)
-            for market, own in counts.items()
-        ]
-        markets = F.broadcast(local_table(self.rows.sparkSession, markets, "market_no int, rarer int, slices bigint"))
+        """The accounts and their stored synthetic rows, with the number of bounded ``slices`` that their market has."""
+        markets = [(key, own.minority_label if own.shortfall else -1, _slices(own)) for key, own in counts.items()]
+        markets = local_table(self.rows.sparkSession, markets, "market_no int, rarer int, slices bigint")
+        markets = F.broadcast(materialize(markets))
         members = derive(self.rows.join(markets, "market_no").where("label = rarer"), training_set="market_no")
         synthetic = project(
             interpolate(members, counts, seed=seed),
@@ -120,10 +124,57 @@ class MarketFeatures:
             fold=str(SYNTHETIC_PART_OF_ALL),
             draw=random_bits("row", seed, "base_id", "copy_no"),
         )
-        rows = self.rows.drop("customer_id").unionByName(synthetic).join(markets, "market_no")
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "market_no", F.expr("pmod(draw, slices)"))
-        rows = rows.sortWithinPartitions("market_no", "draw")
-        return materialize(project(rows, "label", "cells", group_no="market_no", part="fold"))
+        rows = self.rows.drop("customer_id").unionByName(materialize(synthetic)).join(markets, "market_no")
+        return project(rows, "market_no", "slices", "label", "cells", "draw", part="fold")
+
+    def _fit_large_markets(self, rows: DataFrame, learner: Logistic, tasks: int) -> DataFrame:
+        counts = defaultdict(lambda: np.zeros((FOLDS, 2), np.int64))
+        sizes = aggregate(rows.where(f"part < {FOLDS}"), ["market_no", "part", "label"], size="count(*)")
+        for market, fold, label, size in sizes.collect():
+            counts[market][fold, label] = size
+        used = self.features.where(F.col("market_no").isin(list(counts))).select("market_no", "feature_no")
+        used = collect_bounded(used, MAX_MODEL_PARAMETERS, "weights")
+        used = used.group_by("market_no").aggregate([("feature_no", "list")]).to_pydict()
+        feature_nos = {market: np.sort(own) for market, own in zip(used["market_no"], used["feature_no_list"])}
+        problems = {market: _problems(learner, own, feature_nos[market]) for market, own in counts.items()}
+        rows = rows.repartition(tasks, "market_no", F.expr("pmod(draw, slices)"))
+        rows = project(rows.sortWithinPartitions("market_no", "draw"), "label", "cells", "part", group_no="market_no")
+        solved = solve(materialize(rows), problems)
+        fitted = [row for market, models in solved.items() for row in _model_rows(market, feature_nos[market], models)]
+        return local_table(rows.sparkSession, fitted, _FITTED)
+
+
+def _slices(counts: LabelCounts) -> int:
+    return (counts.stayed + counts.churned) // ROWS_PER_PARTITION + 1
+
+
+def _tasks(rows: DataFrame, counts: dict[int, LabelCounts]) -> int:
+    n_rows = sum(own.stayed + own.churned + own.shortfall for own in counts.values())
+    return max(shuffle_partitions(rows.sparkSession), n_rows // ROWS_PER_PARTITION)
+
+
+def _fit_small_markets(rows: DataFrame, learner: Logistic, tasks: int) -> DataFrame:
+    ship_package(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(_FITTED))
+
+    def fit_market(market: pa.Table) -> pa.Table:
+        part, label = market["part"].to_numpy(), market["label"].to_numpy()
+        counts = np.bincount((2 * part + label)[part < FOLDS], minlength=2 * FOLDS).reshape(FOLDS, 2)
+        feature_nos = np.unique(pc.list_flatten(market["numbers"]).to_numpy())
+        batches = market.sort_by("draw").combine_chunks().to_batches(_ROWS_PER_BATCH)
+        models = [problem.solved_on(batches) for problem in _problems(learner, counts, feature_nos)]
+        fitted = _model_rows(market["market_no"][0].as_py(), feature_nos, models)
+        return pa.table([list(column) for column in zip(*fitted)], schema=schema)
+
+    rows = project(rows, "market_no", "part", "label", "draw", numbers="map_keys(cells)", values="map_values(cells)")
+    return rows.repartition(tasks, "market_no").groupBy("market_no").applyInArrow(fit_market, _FITTED)
+
+
+def _model_rows(market: int, feature_nos: np.ndarray, models: Sequence[LinearModel]) -> list[tuple]:
+    return [
+        (market, fold, model.intercept, feature_nos.tolist(), model.weights.tolist())
+        for fold, model in zip((*range(FOLDS), REFIT), models)
+    ]
 
 
 def _problems(learner: Logistic, counts: np.ndarray, feature_nos: np.ndarray) -> list[Problem]:
@@ -135,7 +186,7 @@ def _problems(learner: Logistic, counts: np.ndarray, feature_nos: np.ndarray) ->
 
 
 def market_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the ``probability`` from the model of each row's market and ``fold``. The models' size has been checked."""
+    """Add the ``probability`` from the model of each row's market and ``fold``."""
     log_odds = "aggregate(map_entries(cells), intercept, (total, cell) -> total + cell.value * weights[cell.key])"
-    scored = derive(rows.join(F.broadcast(models), ["market_no", "fold"]), probability=f"1 / (1 + exp(-{log_odds}))")
+    scored = derive(rows.join(models, ["market_no", "fold"]), probability=f"1 / (1 + exp(-{log_odds}))")
     return scored.select("market_no", "customer_id", "label", "fold", "probability")

@@ -96,3 +96,12 @@ def test_a_request_reports_the_first_link_that_is_missing(spark, make_dir):
         *[(None, None, None, None, "no_market")] * 2,
     ]
     assert [row.risk_tier is not None for row in found] == [True, False, False, False, False]
+
+
+def test_small_markets_are_solved_in_their_tasks_as_large_ones_are_in_scans(spark, odd_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(market_learning, "ROWS_PER_PARTITION", 10)
+        in_scans = retrain_markets(spark, odd_dir)
+    monkeypatch.setattr(market_learning, "MAX_MODEL_PARAMETERS", 0)
+    monkeypatch.delattr(market_learning, "solve")
+    assert_same_rows(retrain_markets(spark, odd_dir), in_scans, tolerance=1e-6)
