@@ -8,6 +8,9 @@ import pyarrow as pa
 from staycast.operators import neighbours
 from staycast.operators.cells import CellTree
 from staycast.operators.vectors import to_arrays
+from staycast.plans.preparation import encode_accounts
+from staycast.sources.tables import read_table
+from tests.test_oversampling import features_in, share_exact
 
 
 def test_a_row_travels_once_to_another_region_and_never_within_its_own():
@@ -22,3 +25,11 @@ def test_a_row_travels_once_to_another_region_and_never_within_its_own():
     assert visitors.id.is_unique and set(visitors.region) == {1} and visitors.cells.map(len).max() == 4
     distances = np.sort(np.linalg.norm(points[:, None, :6] - points[:, :6], axis=2))[:, 1:6]
     np.testing.assert_allclose([[each["distance"] for each in found] for found in hosts.found], distances, atol=1e-9)
+
+
+def test_neighbours_stay_exact_across_many_small_regions(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ROWS_PER_REGION", 30)
+    _, encoded = encode_accounts(read_table(spark, tiny_dir, "accounts"))
+    rows = encoded.selectExpr("0 AS search_group", "customer_id AS id", "cells")
+    found = neighbours.nearest_neighbours(rows, search=neighbours.Search(cell_rows=8)).toPandas()
+    assert share_exact(found.rename(columns={"id": "customer_id"}), features_in(tiny_dir)) == 1
