@@ -33,3 +33,15 @@ def test_neighbours_stay_exact_across_many_small_regions(spark, tiny_dir, monkey
     rows = encoded.selectExpr("0 AS search_group", "customer_id AS id", "cells")
     found = neighbours.nearest_neighbours(rows, search=neighbours.Search(cell_rows=8)).toPandas()
     assert share_exact(found.rename(columns={"id": "customer_id"}), features_in(tiny_dir)) == 1
+
+
+def test_a_region_is_searched_a_few_rows_at_a_time(monkeypatch):
+    tree = CellTree(np.array([0, -1, -1]), np.zeros(3), np.array([1, 0, 0]))
+    points = np.column_stack([np.random.default_rng(1).normal(size=(90, 6)), np.full(90, 6), np.arange(90)])
+    rows = {"search_group": [0] * 90, "id": list(map(str, range(90))), "point": to_arrays(points), "region": [0] * 90}
+    layout = SimpleNamespace(value=(tree, tree.regions(2)))
+    [whole] = neighbours._search_at_home([pa.record_batch(rows)], layout, 5, 12)
+    monkeypatch.setattr(neighbours, "_ROWS_AT_ONCE", 16)
+    parts = list(neighbours._search_at_home([pa.record_batch(rows)], layout, 5, 12))
+    assert max(map(len, parts)) == 16
+    assert pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
