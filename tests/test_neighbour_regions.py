@@ -23,7 +23,7 @@ def test_a_row_travels_once_to_another_region_and_never_within_its_own():
     sent = pa.Table.from_batches(neighbours._search_at_home([pa.record_batch(rows)], layout, 5, None)).to_pandas()
     visitors, hosts = sent[sent.is_visitor], sent[~sent.is_visitor]
     assert visitors.id.is_unique and set(visitors.region) == {1} and visitors.cells.map(len).max() == 4
-    distances = np.sort(np.linalg.norm(points[:, None, :6] - points[:, :6], axis=2))[:, 1:6]
+    distances = np.sort(np.linalg.norm(points[:, None, :6] - points[:, :6], axis=2))[hosts.id.astype(int), 1:6]
     np.testing.assert_allclose([[each["distance"] for each in found] for found in hosts.found], distances, atol=1e-9)
 
 
