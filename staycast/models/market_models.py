@@ -19,7 +19,8 @@ def _one_row_per_market(features: DataFrame, models: DataFrame) -> DataFrame:
         else:
             terms[f"{name}_term"] = f"map_from_entries(collect_list(struct(category, weight)) {own})"
     weights = models.selectExpr(*model, "posexplode(weights.weight) AS (feature_no, weight)")
-    return aggregate(features.join(weights, ["experiment", "feature_no"]), model, **terms)
+    # Every market repeats the same names, so these tables look small as files but are far too large to broadcast.
+    return aggregate(features.join(weights.hint("merge"), ["experiment", "feature_no"]), model, **terms)
 
 
 def score_by_market(inputs: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:

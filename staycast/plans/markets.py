@@ -138,8 +138,9 @@ def _routed_requests(data_dir: str, routes: DataFrame) -> DataFrame:
 def _saved_models(runs: DataFrame, features: DataFrame, refits: DataFrame) -> DataFrame:
     """Each market's row of ``saved_models``, after its experiment and run."""
     entries = "sort_array(collect_list(struct(feature_no, struct(feature, weights[feature_no] AS weight) AS entry)))"
-    named = features.join(refits, "market_no")
-    named = aggregate(named, ["market_no", "intercept"], weights=f"{entries}.entry").join(runs, "market_no")
+    named = features.join(refits.hint("merge"), "market_no")
+    named = aggregate(named, ["market_no", "intercept"], weights=f"{entries}.entry")
+    named = named.join(runs.hint("merge"), "market_no")
     return named.selectExpr("experiment", "run_id", "model_name", "'linear' AS model_family", "intercept", "weights")
 
 
