@@ -1,6 +1,7 @@
 """Partitioned tables are written as they come, also in a session that the library did not start."""
 
 from contextlib import ExitStack
+from pathlib import Path
 
 from staycast.runtime import OPEN_FILES_SETTING, session_settings, unsorted_writes
 from staycast.sources.tables import write_table
@@ -24,3 +25,14 @@ def test_the_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
             first.close()
             assert spark.conf.get(OPEN_FILES_SETTING) != "0"
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def bytes_per_value(spark, out_dir: str, value_no: str, size: int = 500_000) -> float:
+    """Write a column of random-looking numbers, equal where ``value_no`` is, and check that they are kept exactly."""
+    rows = spark.range(size, numPartitions=1).selectExpr(f"xxhash64({value_no}) / 1E19D AS phi", "'a' AS model_name")
+    assert write_table(rows, out_dir, "rows", ["model_name"]).exceptAll(rows).isEmpty()
+    return sum(path.stat().st_size for path in Path(out_dir).rglob("part-*.parquet")) / size
+
+
+def test_stretches_that_recur_far_apart_are_stored_once(spark, out_dir):
+    assert bytes_per_value(spark, out_dir, "id % 50000") < 2
