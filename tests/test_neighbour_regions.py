@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from staycast.operators import neighbours
 from staycast.operators.cells import CellTree
+from staycast.operators.parcels import packed, unpacked
 from staycast.operators.vectors import to_arrays
 from staycast.plans.preparation import encode_accounts
 from staycast.sources.tables import read_table
@@ -45,3 +46,20 @@ def test_a_region_is_searched_a_few_rows_at_a_time(monkeypatch):
     parts = list(neighbours._search_at_home([pa.record_batch(rows)], layout, 5, 12))
     assert max(map(len, parts)) == 16
     assert pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
+
+
+def test_more_rows_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ROWS_PER_RANKING", 10)
+    cells = "map_from_arrays(sequence(0, 6), array(double(id), 0, 0, 0, 0, 0, 1)) AS cells"
+    rows = spark.range(200).selectExpr("0 AS search_group", "string(id) AS id", cells)
+    found = neighbours.nearest_neighbours(rows, search=neighbours.Search(cell_rows=16))
+    assert found.rdd.getNumPartitions() == 20
+    assert [row.distance for row in found.collect() if row.id == "100"] == [1, 1, 2, 2, 3]
+
+
+def test_a_parcel_holds_the_rows_of_one_region_in_little_space():
+    rows = pa.record_batch({"region": np.arange(3000) % 3, "id": np.arange(3000), "point": [[1.0] * 23] * 3000})
+    parcels = list(packed([rows[:1000], rows[:0], rows[1000:]], "region"))
+    assert [parcel["region"].to_pylist() for parcel in parcels] == [[0], [1], [2]]
+    assert sum(parcel.nbytes for parcel in parcels) < rows.nbytes / 4
+    assert pa.Table.from_batches(unpacked(parcels)).equals(pa.table(rows).sort_by("region"))
