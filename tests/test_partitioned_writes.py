@@ -36,3 +36,7 @@ def bytes_per_value(spark, out_dir: str, value_no: str, size: int = 500_000) ->
 
 def test_stretches_that_recur_far_apart_are_stored_once(spark, out_dir):
     assert bytes_per_value(spark, out_dir, "id % 50000") < 2
+
+
+def test_single_values_that_recur_are_found_too(spark, out_dir):
+    assert bytes_per_value(spark, out_dir, "pmod(hash(id), 60000)") < 3.9
